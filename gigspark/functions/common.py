@@ -121,3 +121,20 @@ def stable_id(*cols: ColumnOrName) -> Column:
     h = F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")) for c in cols]), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def global_rank(df: DataFrame, bucket: Column, order_by: Sequence[str], rank_col: str = "seq") -> DataFrame:
+    """Dense 1-based rank of every row by ``order_by`` without a single-partition window.
+
+    Rows are grouped into coarse, ordered buckets (``bucket`` must be monotone in the order,
+    e.g. the arrival second). Bucket sizes are counted, their running offsets computed over the
+    small bucket table, and each row's rank is its bucket offset plus its rank inside the bucket.
+    """
+    b = df.withColumn("_bucket", bucket)
+    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_bucket", (F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+    return (b.withColumn("_in", within).join(F.broadcast(offsets), "_bucket")
+            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).cast("bigint"))
+            .drop("_bucket", "_in", "_off"))
