@@ -1,6 +1,6 @@
 """Shift ingest: single-shift submissions and uploaded CSV files, validated set-wise.
 
-CSV bodies are split into lines and parsed with ``from_csv`` in the JVM; columns are bound by
+CSV bodies are split into lines and fields with quote-aware expressions in the JVM; columns are bound by
 the header's names, so column order and extra columns do not matter.
 """
 
@@ -16,7 +16,6 @@ from gigspark.sources.schemas import SCHEMAS
 REQUIRED_CSV = ("platform", "shift_date", "hours_worked", "gross_earned", "platform_deductions")
 OPTIONAL_CSV = ("net_received", "notes")
 MONEY = ("gross_earned", "platform_deductions", "net_received")
-MAX_CSV_COLUMNS = 64
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
@@ -79,26 +78,31 @@ def _parse_csv_date(t: Column) -> Column:
                F.coalesce(F.try_to_date(t, "M/d/yyyy"), F.try_to_date(t, "d/M/yyyy"))))
 
 
+def csv_cells(line: Column) -> Column:
+    """The fields of one CSV line: split on commas outside double quotes, then surrounding
+    quotes removed and doubled quotes undone. Empty fields are null."""
+    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    return F.transform(parts, lambda x: F.nullif(
+        F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"'), F.lit("")))
+
+
 def csv_rows(api_requests: DataFrame) -> DataFrame:
     """Every CSV upload as (request_id, actor, arrival, refused flag) and its data rows with the
     text of each named column; row = data index + 2 over non-blank lines."""
     reqs = requests_of(api_requests, "/shifts/import-csv")
     lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_COLUMNS))
     f = reqs.select("request_id", "actor_id", "received_at", "file_name",
                     F.posexplode(lines).alias("line_no", "line"))
     f = f.filter(F.trim("line") != "")
     w = Window.partitionBy("request_id").orderBy("line_no")
     f = f.withColumn("k", F.row_number().over(w) - 1)
-    parsed = F.from_csv(F.col("line"), schema)
-    as_array = F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
-    f = f.withColumn("cells", as_array)
+    f = f.withColumn("cells", csv_cells(F.col("line")))
     header = f.filter(F.col("k") == 0).select("request_id", F.col("cells").alias("header"))
     data = f.filter(F.col("k") > 0).join(header, "request_id")
     cols = {}
     for name in REQUIRED_CSV + OPTIONAL_CSV:
         pos = F.array_position(F.col("header"), F.lit(name))
-        cols[name] = F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int")))
+        cols[name] = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
     return data.select("request_id", "actor_id", "received_at", (F.col("k") + 1).cast("int").alias("row"),
                        *[c.alias(n) for n, c in cols.items()])
 
@@ -108,9 +112,8 @@ def import_shift_csv(api_requests: DataFrame, shifts: DataFrame) -> tuple[DataFr
     imported_count and errors, new shifts state with imported rows appended)."""
     reqs = requests_of(api_requests, "/shifts/import-csv")
     lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
-    first_line = F.filter(lines, lambda x: F.trim(x) != F.lit(""))[0]
-    header = F.transform(F.split(F.coalesce(first_line, F.lit("")), ","),
-                         lambda x: F.regexp_replace(x, r'^"|"$', ""))
+    first_line = F.try_element_at(F.filter(lines, lambda x: F.trim(x) != F.lit("")), F.lit(1))
+    header = csv_cells(F.coalesce(first_line, F.lit("")))
     has_all = F.lit(True)
     for name in REQUIRED_CSV:
         has_all = has_all & F.array_contains(header, F.lit(name))

@@ -36,7 +36,8 @@ SELECT request_id,
        CAST(row_number() OVER (ORDER BY received_at, request_id) AS BIGINT) AS seq,
        actor_id, method, route, path_id, received_at,
        CASE WHEN lower(content_type) LIKE 'text/csv%' THEN coalesce(length(body) > 0, false)
-            ELSE coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
+            ELSE coalesce(json_valid(body) AND starts_with(ltrim(body, ' 	
+'), '{'), false)
                  OR (method = 'DELETE' AND coalesce(length(body), 0) = 0) END AS body_ok,
        CASE WHEN sent_at IS NOT NULL THEN
             CAST(trunc((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) END AS lag_seconds

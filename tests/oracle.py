@@ -25,8 +25,9 @@ def _norm_value(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
+    if isinstance(v, (float, decimal.Decimal, int)) and not isinstance(v, bool):
+        x = round(float(v), 6)
+        return int(x) if x == int(x) else x
     if hasattr(v, "year"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
