@@ -32,4 +32,4 @@ def request(rid, route, body, actor="u1", method="POST", path_id=None, minute=No
     text = body if isinstance(body, str) or body is None else json.dumps(body)
     return {"request_id": rid, "actor_id": actor, "method": method, "route": route, "path_id": path_id,
             "content_type": content_type, "file_name": file_name, "body": text,
-            "sent_at": None, "received_at": dt.datetime(2024, 4, 29, 9, 0) + dt.timedelta(minutes=minute or rid)}
+            "sent_at": None, "received_at": dt.datetime(2024, 4, 29, 9, 0) + dt.timedelta(minutes=rid if minute is None else minute)}
