@@ -1,11 +1,12 @@
 """Structured Streaming versions of the incremental reports.
 
 Counting reports use additive micro-batch partials: each micro-batch is aggregated on its own
-and written by ``foreachBatch`` to a folder named by its batch id (an idempotent overwrite, so a
+(a plain batch aggregation inside ``foreachBatch``) and written to a folder named by its batch id (an idempotent overwrite, so a
 batch replayed after a failure replaces its own output). The current result is the sum of all
 partials, which counts late rows in their own day or hour however late they arrive and keeps no
 ever-growing state in the stream. The unusual-deduction alert keeps per-worker statistics in
-Spark's checkpointed state store, so the baseline survives a restart.
+Spark's checkpointed state store (a streaming aggregation in update mode; each batch writes the
+workers it changed), so the baseline survives a restart and the latest row per worker is current.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, files_per_batc
     return reader.parquet(source_dir)
 
 
-def _write_partials(partials: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
+def _write_partials(stream: DataFrame, aggregate, checkpoint: str, sink: str, available_now: bool = True,
+                    output_mode: str = "append"):
+    """Run ``stream`` through ``foreachBatch``: each micro-batch is turned into rows by
+    ``aggregate`` (a plain batch aggregation) and written to its own batch-id folder."""
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        aggregate(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = (partials.writeStream.outputMode("update").foreachBatch(write)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -50,7 +54,7 @@ def complaint_day_partials(stream: DataFrame) -> DataFrame:
 
 def stream_top_complaints(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch=None,
                           wait: bool = True):
-    q = _write_partials(complaint_day_partials(table_stream(spark, source_dir, "grievances", files_per_batch)),
+    q = _write_partials(table_stream(spark, source_dir, "grievances", files_per_batch), complaint_day_partials,
                         f"{state_dir}/checkpoint", f"{state_dir}/partials")
     return _run(q, wait)
 
@@ -68,7 +72,7 @@ def tag_hour_partials(stream: DataFrame) -> DataFrame:
 
 def stream_trending_tag_volume(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch=None,
                                wait: bool = True):
-    q = _write_partials(tag_hour_partials(table_stream(spark, source_dir, "grievance_tags", files_per_batch)),
+    q = _write_partials(table_stream(spark, source_dir, "grievance_tags", files_per_batch), tag_hour_partials,
                         f"{state_dir}/checkpoint", f"{state_dir}/partials")
     return _run(q, wait)
 
@@ -87,7 +91,7 @@ def commission_partials(stream: DataFrame) -> DataFrame:
 
 def stream_commission_trends(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch=None,
                              wait: bool = True):
-    q = _write_partials(commission_partials(table_stream(spark, source_dir, "shifts", files_per_batch)),
+    q = _write_partials(table_stream(spark, source_dir, "shifts", files_per_batch), commission_partials,
                         f"{state_dir}/checkpoint", f"{state_dir}/partials")
     return _run(q, wait)
 
@@ -112,7 +116,8 @@ def stream_unusual_deduction(spark: SparkSession, source_dir: str, state_dir: st
     stats = (stream.groupBy("worker_id")
              .agg(F.count(F.lit(1)).alias("n_all"), F.count("rate").alias("n_rates"),
                   F.avg("rate").alias("mean"), F.stddev_samp("rate").alias("sd")))
-    q1 = _write_partials(stats, f"{state_dir}/checkpoint_stats", f"{state_dir}/stats")
+    q1 = _write_partials(stats, lambda batch: batch, f"{state_dir}/checkpoint_stats", f"{state_dir}/stats",
+                         output_mode="update")
     rated = stream.filter(F.col("rate").isNotNull()).select(
         "worker_id", F.col("id").alias("shift_id"), "shift_date", "platform", "rate")
     w2 = (rated.writeStream.format("parquet").option("path", f"{state_dir}/rated")
