@@ -1,13 +1,15 @@
 """Dice similarity of complaint descriptions on character bigrams, as column expressions.
 
 A description is normalised by removing all Unicode white space (case kept). Its bigrams are
-the adjacent code-point pairs; repeats are numbered (``ab#1``, ``ab#2``) so that the size of an
-array intersection is the size of the multiset intersection.
+the adjacent code-point pairs. Each occurrence of a bigram becomes one 64-bit token, the hash
+of (bigram, occurrence number), so that the size of the intersection of two token arrays is the
+size of the multiset intersection of their bigrams. Token arrays hold primitive longs, which
+keeps pair comparisons free of string copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,29 +17,31 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\s", "")
 
 
+def code_points(norm: Column) -> Column:
+    """The text as an array of code points (a regex ``.`` never splits a surrogate pair)."""
+    return F.regexp_extract_all(norm, F.lit(r"(?s)."), 0)
+
+
+def bigram_array(chars: Column) -> Column:
+    """Adjacent code-point pairs of a code-point array column. Pass a column reference (not an
+    expression) so that the split runs once per text and the pairs are built in linear time."""
+    n = F.size(chars)
+    return F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
+                                      lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1))))
+
+
 def numbered_bigrams(df: DataFrame, id_col: str = "id", text_col: str = "norm") -> DataFrame:
-    """(id, tokens, n_bigrams) per row: the numbered bigram multiset of ``text_col``.
-
-    Bigrams are exploded, numbered per (id, bigram) and collected back, all in the JVM; a row
-    with fewer than two characters has no bigrams.
-    """
-    n = F.length(F.col(text_col))
-    exploded = (df.select(id_col, text_col)
-                .filter(n >= 2)
-                .select(id_col, F.explode(F.sequence(F.lit(1), n - 1)).alias("i"), text_col)
-                .select(id_col, F.substring(F.col(text_col), F.col("i"), 2).alias("bg"), "i"))
-    w = Window.partitionBy(id_col, "bg").orderBy("i")
-    numbered = exploded.select(id_col, F.concat(F.col("bg"), F.lit("#"),
-                                                F.row_number().over(w).cast("string")).alias("tok"))
-    return numbered.groupBy(id_col).agg(F.collect_list("tok").alias("tokens"),
-                                        F.count(F.lit(1)).alias("n_bigrams"))
-
-
-def dice(norm_a: Column, norm_b: Column, tokens_a: Column, tokens_b: Column,
-         n_a: Column, n_b: Column) -> Column:
-    """Dice coefficient: 1 for equal texts, 0 when either has under two characters, else
-    2·|A ∩ B| / (|A| + |B|) over bigram multisets."""
-    inter = F.size(F.array_intersect(tokens_a, tokens_b))
-    return (F.when(norm_a == norm_b, F.lit(1.0))
-            .when((F.length(norm_a) < 2) | (F.length(norm_b) < 2), F.lit(0.0))
-            .otherwise(2.0 * inter / (n_a + n_b)))
+    """(id, tokens, n_bigrams) per row with at least two characters: the bigram multiset as
+    hashed (bigram, occurrence) tokens. Repeats are counted with a hash aggregation."""
+    chars = df.select(id_col, code_points(F.col(text_col)).alias("chars"))
+    exploded = chars.select(id_col, F.explode(bigram_array(F.col("chars"))).alias("bg"))
+    counts = exploded.groupBy(id_col, "bg").agg(F.count(F.lit(1)).alias("k"))
+    tokens = counts.select(id_col, "k", F.transform(F.sequence(F.lit(1), F.col("k").cast("int")),
+                                                    lambda j: F.xxhash64(F.col("bg"), j)).alias("t"))
+    return tokens.groupBy(id_col).agg(F.flatten(F.collect_list("t")).alias("tokens"),
+                                      F.sum("k").alias("n_bigrams"))
+
+
+def dice_from_tokens(tokens_a: Column, tokens_b: Column, n_a: Column, n_b: Column) -> Column:
+    """2·|A ∩ B| / (|A| + |B|) for texts that both have bigrams."""
+    return 2.0 * F.size(F.array_intersect(tokens_a, tokens_b)) / (n_a + n_b)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import stable_id
-from gigspark.functions.similarity import dice, normalized, numbered_bigrams
+from gigspark.functions.similarity import (bigram_array, code_points, dice_from_tokens, normalized,
+                                           numbered_bigrams)
 
 BLOCK = ["platform", "category"]
 
@@ -26,68 +27,71 @@ def candidates(grievances: DataFrame) -> DataFrame:
 
 
 def _with_tokens(cand: DataFrame) -> DataFrame:
-    toks = numbered_bigrams(cand)
-    return (cand.join(toks, "id", "left")
-            .withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
-            .withColumn("n_bigrams", F.coalesce("n_bigrams", F.lit(0))))
+    """Candidates that have bigrams, with their token arrays (no text carried on)."""
+    return cand.select("id", *BLOCK).join(numbered_bigrams(cand), "id")
+
+
+def _equal_short_pairs(cand: DataFrame) -> DataFrame:
+    """Texts under two characters have no bigrams; they are similar only to an equal text."""
+    short = cand.filter(F.length("norm") < 2).select("id", *BLOCK, "norm")
+    a = short.select(*BLOCK, "norm", F.col("id").alias("id_a"))
+    b = short.select(*BLOCK, "norm", F.col("id").alias("id_b"))
+    return (a.join(b, BLOCK + ["norm"]).filter(F.col("id_a") < F.col("id_b"))
+            .select(*BLOCK, "id_a", "id_b", F.lit(1.0).alias("similarity")))
 
 
 def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
                        pairs_per_cell: int = 250_000) -> DataFrame:
     """All unordered candidate pairs of one block whose Dice similarity exceeds ``threshold``,
     with ``id_a < id_b``. A lossless length filter, 2·min(a, b) > threshold·(a + b), skips pairs
-    that cannot reach the threshold before their bigrams are intersected."""
-    cand = _with_tokens(candidates(grievances))
+    that cannot reach the threshold before their tokens are intersected. Equal texts with
+    bigrams score 1 through their identical token multisets."""
+    cand = candidates(grievances)
+    tok = _with_tokens(cand)
     per_cell = max(int(pairs_per_cell ** 0.5), 1)
-    sizes = cand.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("block_n"))
-    salted = (cand.join(sizes, BLOCK)
+    sizes = tok.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("block_n"))
+    salted = (tok.join(F.broadcast(sizes), BLOCK)
               .withColumn("S", F.greatest(F.lit(1), F.ceil(F.col("block_n") / per_cell)).cast("int"))
               .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("S")).cast("int")))
-    cols = ["id", "norm", "tokens", "n_bigrams"]
+    cols = ["id", "tokens", "n_bigrams"]
     left = salted.select(*BLOCK, F.col("bucket").alias("row"),
                          F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("col"),
                          *[F.col(c).alias(f"{c}_a") for c in cols])
     right = salted.select(*BLOCK, F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("row"),
                           F.col("bucket").alias("col"), *[F.col(c).alias(f"{c}_b") for c in cols])
     na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
-    cond = ((F.col("id_a") < F.col("id_b"))
-            & ((F.col("norm_a") == F.col("norm_b"))
-               | (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))))
+    cond = (F.col("id_a") < F.col("id_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
     pairs = left.join(right, BLOCK + ["row", "col"]).filter(cond)
-    sim = dice(F.col("norm_a"), F.col("norm_b"), F.col("tokens_a"), F.col("tokens_b"), na, nb)
-    return (pairs.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
-            .filter(F.col("similarity") > F.lit(threshold)))
+    sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb)
+    scored = (pairs.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
+              .filter(F.col("similarity") > F.lit(threshold)))
+    return scored.unionByName(_equal_short_pairs(cand))
 
 
 def similar_grievances_approx(grievances: DataFrame, threshold: float = 0.35,
                               hashes: int = 24) -> DataFrame:
     """Candidate pairs from MinHash signatures over bigram sets (a pair is a candidate when any
     of ``hashes`` min-hashes agree), then verified exactly: no false pairs; misses only pairs
-    whose signatures never collide. Equal texts are paired by an equality join on the block."""
-    cand = _with_tokens(candidates(grievances))
-    n = F.length("norm")
-    bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
-                                         lambda i: F.substring(F.col("norm"), i, 2)))
-    sig = cand.withColumn("bg", bigrams).select(
-        "id", *BLOCK, F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
-                                               lambda s: F.array_min(F.transform(
-                                                   F.col("bg"), lambda x: F.xxhash64(s, x))))
-                                   ).alias("h", "mh")).filter(F.col("mh").isNotNull())
+    whose signatures never collide. Equal short texts are paired by an equality join."""
+    cand = candidates(grievances)
+    bigrams = (cand.select("id", *BLOCK, code_points(F.col("norm")).alias("chars"))
+               .select("id", *BLOCK, bigram_array(F.col("chars")).alias("bg")))
+    sig = bigrams.select("id", *BLOCK, F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(hashes - 1)),
+        lambda s: F.array_min(F.transform(F.col("bg"), lambda x: F.xxhash64(s, x))))).alias("h", "mh"))
+    sig = sig.filter(F.col("mh").isNotNull())
     a = sig.select(*BLOCK, "h", "mh", F.col("id").alias("id_a"))
     b = sig.select(*BLOCK, "h", "mh", F.col("id").alias("id_b"))
-    lsh = a.join(b, BLOCK + ["h", "mh"]).filter(F.col("id_a") < F.col("id_b")).select(*BLOCK, "id_a", "id_b")
-    ea = cand.select(*BLOCK, "norm", F.col("id").alias("id_a"))
-    eb = cand.select(*BLOCK, "norm", F.col("id").alias("id_b"))
-    equal = ea.join(eb, BLOCK + ["norm"]).filter(F.col("id_a") < F.col("id_b")).select(*BLOCK, "id_a", "id_b")
-    pairs = lsh.unionByName(equal).distinct()
-    feats = cand.select("id", "norm", "tokens", "n_bigrams")
+    pairs = (a.join(b, BLOCK + ["h", "mh"]).filter(F.col("id_a") < F.col("id_b"))
+             .select(*BLOCK, "id_a", "id_b").distinct())
+    feats = numbered_bigrams(cand)
     fa = feats.select(*[F.col(c).alias(f"{c}_a") for c in feats.columns])
     fb = feats.select(*[F.col(c).alias(f"{c}_b") for c in feats.columns])
     j = pairs.join(fa, "id_a").join(fb, "id_b")
-    sim = dice(F.col("norm_a"), F.col("norm_b"), F.col("tokens_a"), F.col("tokens_b"),
-               F.col("n_bigrams_a"), F.col("n_bigrams_b"))
-    return (j.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
-            .filter(F.col("similarity") > F.lit(threshold)))
+    sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), F.col("n_bigrams_a"), F.col("n_bigrams_b"))
+    verified = (j.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
+                .filter(F.col("similarity") > F.lit(threshold)))
+    return verified.unionByName(_equal_short_pairs(cand))
 
 
 def _sweep_block(min_size: int):

@@ -85,10 +85,10 @@ def pending_queue(screenshots: DataFrame, shifts: DataFrame, limit: int = 50,
     pending = screenshots.filter(F.col("status") == F.lit("Pending"))
     s = shifts.select(F.col("id").alias("shift_id"), F.struct(*shifts.columns).alias("shift"))
     joined = pending.join(s, "shift_id")
-    total = joined.agg(F.count(F.lit(1)).alias("total_pending"))
+    total = pending.count()
     page = global_page(joined, [F.col("created_at"), F.col("id")], offset, limit)
-    return page.crossJoin(F.broadcast(total)).select(
-        "position", "id", "shift_id", "image_url", "status", "created_at", "shift", "total_pending")
+    return page.select("position", "id", "shift_id", "image_url", "status", "created_at", "shift",
+                       F.lit(total).cast("bigint").alias("total_pending"))
 
 
 SHIFT_HISTORY_SQL = """

@@ -170,17 +170,17 @@ def trending_tags_approx(tags: DataFrame, support: float = 0.01, counters: int =
 
     partial = tags.select("tag_name").mapInPandas(summarize, "tag_name string, n long")
     merged = partial.groupBy("tag_name").agg(F.sum("n").alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col("tag_name"))
-    ranked = merged.withColumn("r", F.row_number().over(w))
-    cut = ranked.agg(F.coalesce(F.max(F.when(F.col("r") == k + 1, F.col("n"))), F.lit(0)).alias("cut"))
-    total = tags.agg(F.count(F.lit(1)).alias("total_rows"))
-    est = (ranked.filter(F.col("r") <= k).crossJoin(F.broadcast(cut))
-           .withColumn("approx_count", F.col("n") - F.col("cut")))
-    threshold = F.col("total_rows") * support - F.col("total_rows") / (k + 1)
-    return (est.crossJoin(F.broadcast(total)).filter(F.col("approx_count") > threshold)
+    # The merged summary has at most ``counters`` rows per task, so its (k+1)-th largest count
+    # and the row total are small scalars read once.
+    ranked = merged.withColumn("r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("tag_name"))))
+    cut = ranked.filter(F.col("r") == k + 1).select("n").first()
+    cut = cut[0] if cut else 0
+    total = tags.count()
+    threshold = total * support - total / (k + 1)
+    return (ranked.filter(F.col("r") <= k).withColumn("approx_count", F.col("n") - F.lit(cut))
+            .filter(F.col("approx_count") > F.lit(threshold))
             .select("tag_name", F.col("approx_count").cast("bigint")))
 
-
 GRIEVANCE_FEED_SQL = """
 WITH p AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id) AS position FROM grievances),
 pg AS (SELECT * FROM p WHERE position <= 50),

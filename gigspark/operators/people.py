@@ -188,25 +188,27 @@ def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame) -> tuple[Data
         "grievance_comments": keep(keep(comments, "grievance_id", gone_gr), "worker_id", gone),
     }
     remaining_shots = keep(shots, "shift_id", gone_shifts)
-    verifier_gone = remaining_shots.join(gone.select(F.col("uid").alias("verifier_id")), "verifier_id", "left_semi")
     flagged = gone.select(F.col("uid").alias("verifier_id"), F.lit(True).alias("erased_verifier"))
     new["screenshots"] = (remaining_shots.join(flagged, "verifier_id", "left")
                           .withColumn("verifier_id", F.when(F.col("erased_verifier"), F.lit(None).cast("string"))
                                       .otherwise(F.col("verifier_id")))
                           .select(*shots.columns))
-    rows = []
-    for name, before in (("users", users), ("user_roles", user_roles), ("shifts", shifts),
-                         ("screenshots", shots), ("grievances", grievances), ("grievance_tags", tags),
-                         ("grievance_comments", comments)):
-        nulled = verifier_gone.agg(F.count(F.lit(1)).alias("n")) if name == "screenshots" else None
-        removed = before.agg(F.count(F.lit(1)).alias("b")).crossJoin(new[name].agg(F.count(F.lit(1)).alias("a")))
-        row = removed.select(F.lit(name).alias("table_name"), (F.col("b") - F.col("a")).cast("bigint").alias("removed_rows"))
-        if nulled is not None:
-            row = row.crossJoin(nulled).withColumn("nulled_rows", F.col("n").cast("bigint")).drop("n")
-        else:
-            row = row.withColumn("nulled_rows", F.lit(0).cast("bigint"))
-        rows.append(row)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out, new
+    return erasure_counts(tables, new, user_ids), new
+
+
+def erasure_counts(before: dict[str, DataFrame], after: dict[str, DataFrame], user_ids: DataFrame) -> DataFrame:
+    """Rows removed per table, and verifier ids cleared in screenshots."""
+    gone = user_ids.select(F.col("id").alias("verifier_id")).distinct()
+    parts = []
+    for name in ("users", "user_roles", "shifts", "screenshots", "grievances", "grievance_tags",
+                 "grievance_comments"):
+        parts.append(before[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("removed"), F.lit(0).alias("nulled")))
+        parts.append(after[name].select(F.lit(name).alias("table_name"), F.lit(-1).alias("removed"), F.lit(0).alias("nulled")))
+    kept = before["screenshots"].join(after["screenshots"].select("id").distinct(), "id", "left_semi")
+    parts.append(kept.join(gone, "verifier_id", "left_semi")
+                 .select(F.lit("screenshots").alias("table_name"), F.lit(0).alias("removed"), F.lit(1).alias("nulled")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(F.sum("removed").cast("bigint").alias("removed_rows"),
+                                         F.sum("nulled").cast("bigint").alias("nulled_rows"))

@@ -49,11 +49,11 @@ def load_tables(spark: SparkSession, tables_dir: str, names=None, register: bool
             df.createOrReplaceTempView(name)
         key = KEYS[name]
         first = F.col(SCHEMAS[name].fieldNames()[0])
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-        dup = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("duplicate_key_rows"))
-        base = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(first.isNull()).alias("null_key_rows"))
-        row = base.crossJoin(dup).select(F.lit(name).alias("table_name"),
-                                         *[F.col(c).cast("bigint") for c in ("row_count", "null_key_rows", "duplicate_key_rows")])
+        per_key = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.count_if(first.isNull()).alias("nulls")))
+        row = per_key.agg(F.sum("n").cast("bigint").alias("row_count"),
+                          F.sum("nulls").cast("bigint").alias("null_key_rows"),
+                          F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).cast("bigint")
+                          .alias("duplicate_key_rows")).select(F.lit(name).alias("table_name"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 

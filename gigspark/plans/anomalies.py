@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gigspark.operators import anomalies as an
 from gigspark.sources import payloads
+from gigspark.session import checkpoint_root
 from gigspark.sources.tables import Tables
 
 
@@ -32,9 +33,11 @@ def shift_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report per posted scoring request; rejected bodies get status 'rejected'."""
-    parsed = payloads.parse_payloads(Tables(spark, tables_dir).api_requests)
-    rows, _ = payloads.read_shift_payloads(Tables(spark, tables_dir).api_requests)
+    """One report per posted scoring request; rejected bodies get status 'rejected'. Bodies are
+    parsed once and materialised, since both the typed rows and the status read them."""
+    checkpoint_root(spark)
+    parsed = payloads.parse_payloads(Tables(spark, tables_dir).api_requests).checkpoint(eager=True)
+    rows, _ = payloads.read_shift_payloads(None, parsed)
     shaped = rows.select("request_id", F.col("id").alias("shift_id"), "platform", "shift_date",
                          "hours_worked", "gross_earned", "platform_deductions", "net_received",
                          "position")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gigspark.operators import jobs, people, quality
 from gigspark.session import output_dir
-from gigspark.sources.tables import Tables, write_table
+from gigspark.sources.tables import Tables, read_written_table, write_table
 
 
 def users_with_role_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +42,12 @@ def erase_users_job(spark: SparkSession, tables_dir: str, user_ids: DataFrame |
     if user_ids is None:
         user_ids = t.users.join(t.user_roles.select(F.col("user_id").alias("id")), "id", "left_anti").select("id")
     names = ["users", "user_roles", "shifts", "screenshots", "grievances", "grievance_tags", "grievance_comments"]
-    counts, new = people.erase_users({n: t[n] for n in names}, user_ids)
+    _, new = people.erase_users({n: t[n] for n in names}, user_ids)
     out = out_dir or output_dir(spark, "erase_users")
     for name, df in new.items():
         write_table(df, f"{out}/{name}", name)
+    written = {n: read_written_table(spark, f"{out}/{n}", n) for n in names}
+    counts = people.erasure_counts({n: t[n] for n in names}, written, user_ids)
     counts.write.mode("errorifexists").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 

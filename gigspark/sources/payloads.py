@@ -40,10 +40,10 @@ def parse_payloads(api_requests: DataFrame) -> DataFrame:
                        J.str("worker_id").alias("worker_id"), items.alias("items"))
 
 
-def read_shift_payloads(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_shift_payloads(api_requests: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted bodies as one typed row per array element (with its 0-based position), and the
-    rejected request ids apart."""
-    parsed = parse_payloads(api_requests)
+    rejected request ids apart. ``parsed`` reuses an earlier ``parse_payloads`` result."""
+    parsed = parsed if parsed is not None else parse_payloads(api_requests)
     rows = (parsed.filter("ok")
             .select("request_id", "worker_id", F.posexplode("items").alias("position", "e"))
             .select("request_id", "worker_id", F.col("position").cast("int"),
