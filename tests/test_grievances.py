@@ -60,8 +60,9 @@ def test_repeated_bigrams_count_as_multiset(spark):
 
 
 def test_equal_short_texts_pair_and_blocks_do_not_mix(spark):
-    g = _complaints(spark, ["x", " x "]).unionByName(_complaints(spark, ["x"], platform="Q")
-                                                         .withColumn("id", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("q1")))
+    # No-break spaces around the x are removed like any other white space.
+    g = _complaints(spark, ["x", "\u00a0x\u00a0"]).unionByName(
+        _complaints(spark, ["x"], platform="Q").withColumn("id", F.lit("q1")))
     got = clustering.similar_grievances(g).collect()
     assert [(r.id_a, r.id_b, r.similarity) for r in got] == [("g000", "g001", 1.0)]
 
