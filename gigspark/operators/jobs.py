@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gigspark.functions.common import global_page, stable_id
 from gigspark.operators.people import _apply_patch, _patch
 from gigspark.sources.requests import J, first_reason, outcome_cols, requests_of
+from gigspark.sources.schemas import SCHEMAS
 
 JOB_FIELDS = ["title", "description", "budget", "skills", "status"]
 
@@ -33,9 +34,9 @@ def _title_ok(c):
     return (F.length(c) >= 5) & (F.length(c) <= 255)
 
 
-def post_jobs(api_requests: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def post_jobs(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept job posts whose title, description and budget pass the field rules.
-    Returns (outcomes, new jobs state)."""
+    Returns (outcomes, job rows to append)."""
     reqs = requests_of(api_requests, "/jobs/")
     skills_t = J.type_of("skills")
     ok = (J.is_object() & J.is_str("title") & J.is_str("description") & J.is_num("budget")
@@ -53,7 +54,7 @@ def post_jobs(api_requests: DataFrame, jobs: DataFrame) -> tuple[DataFrame, Data
         F.col("actor_id").alias("owner_id"), "title", "description", "budget", "skills",
         F.lit("open").alias("status"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
-    return outcomes, jobs.unionByName(new.select(*jobs.columns))
+    return outcomes, new.select(*SCHEMAS["jobs"].fieldNames())
 
 
 def patch_jobs(api_requests: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -113,10 +114,9 @@ def delete_jobs(api_requests: DataFrame, jobs: DataFrame,
             applications.join(deleted.withColumnRenamed("id", "job_id"), "job_id", "left_anti"))
 
 
-def apply_to_jobs(api_requests: DataFrame, jobs: DataFrame,
-                  applications: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_to_jobs(api_requests: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store applications; rejects a non-positive proposed rate, unknown jobs and the
-    applicant's own job. Returns (outcomes, new applications state)."""
+    applicant's own job. Returns (outcomes, application rows to append)."""
     reqs = requests_of(api_requests, "/jobs/{id}/apply")
     rate_t = J.type_of("proposed_rate")
     letter_t = J.type_of("cover_letter")
@@ -135,7 +135,7 @@ def apply_to_jobs(api_requests: DataFrame, jobs: DataFrame,
         stable_id(F.lit("application"), F.col("request_id").cast("string")).alias("id"), "job_id",
         F.col("actor_id").alias("applicant_id"), "cover_letter", "proposed_rate",
         F.lit("pending").alias("status"), F.col("received_at").alias("applied_at"))
-    return outcomes, applications.unionByName(new.select(*applications.columns))
+    return outcomes, new.select(*SCHEMAS["applications"].fieldNames())
 
 
 def list_applicants(applications: DataFrame, jobs: DataFrame, requests: DataFrame) -> DataFrame:

@@ -11,11 +11,10 @@ from gigspark.sources.requests import J, first_reason, outcome_cols, requests_of
 ROLE_NAMES = ("Worker", "Verifier", "Advocate")
 
 
-def register_users(api_requests: DataFrame, users: DataFrame, roles: DataFrame,
-                   user_roles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def register_users(api_requests: DataFrame, users: DataFrame, roles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Create users with one role link each. An e-mail is taken when an existing user or an
     earlier accepted registration holds it exactly. Passwords are never kept.
-    Returns (outcomes, new users, new user_roles)."""
+    Returns (outcomes, user rows to append, user_roles rows to append)."""
     reqs = requests_of(api_requests, "/auth/register")
     opt_ok = F.lit(True)
     for k in ("phone", "city_zone"):
@@ -46,8 +45,7 @@ def register_users(api_requests: DataFrame, users: DataFrame, roles: DataFrame,
     new_users = acc.select(F.col("user_id").alias("id"), "email", "full_name", "phone", "city_zone",
                            F.col("received_at").alias("created_at"))
     links = acc.select("user_id", "role_id")
-    return (outcomes, users.unionByName(new_users.select(*users.columns)),
-            user_roles.unionByName(links.select(*user_roles.columns)))
+    return outcomes, new_users.select(*users.columns), links.select("user_id", "role_id")
 
 
 def users_with_role(users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:

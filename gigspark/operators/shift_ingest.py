@@ -24,9 +24,9 @@ def _to_money(c: Column, precision: int = 10) -> Column:
     return F.round(c.try_cast("decimal(38,9)"), 2).try_cast(f"decimal({precision},2)")
 
 
-def record_shifts(api_requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def record_shifts(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply single-shift submissions: the owner is the caller, today is the arrival date.
-    Returns (outcomes, new shifts state)."""
+    Returns (outcomes, the new shift rows to append)."""
     reqs = requests_of(api_requests, "/shifts")
     date_txt = J.str("shift_date")
     sd = F.when(date_txt.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(date_txt, "yyyy-MM-dd"))
@@ -64,7 +64,7 @@ def record_shifts(api_requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame
         F.col("hours").cast("decimal(6,2)").alias("hours_worked"),
         *[F.col(k).cast("decimal(10,2)").alias(k) for k in MONEY], "notes",
         F.col("received_at").alias("created_at"))
-    return outcomes, shifts.unionByName(new)
+    return outcomes, new
 
 
 def _parse_csv_date(t: Column) -> Column:
@@ -107,9 +107,9 @@ def csv_rows(api_requests: DataFrame) -> DataFrame:
                        *[c.alias(n) for n, c in cols.items()])
 
 
-def import_shift_csv(api_requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validate every row of every uploaded file. Returns (row results, per-file report with
-    imported_count and errors, new shifts state with imported rows appended)."""
+    imported_count and errors, the imported shift rows to append; no de-duplication)."""
     reqs = requests_of(api_requests, "/shifts/import-csv")
     lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
     first_line = F.try_element_at(F.filter(lines, lambda x: F.trim(x) != F.lit("")), F.lit(1))
@@ -168,6 +168,6 @@ def import_shift_csv(api_requests: DataFrame, shifts: DataFrame) -> tuple[DataFr
         stable_id(F.lit("shift"), F.col("request_id").cast("string"), F.col("row").cast("string")).alias("id"),
         "worker_id", "platform", "shift_date", "hours_worked", "gross_earned", "platform_deductions",
         "net_received", "notes", F.col("received_at").alias("created_at"))
-    return results, report, shifts.unionByName(new.select(*SCHEMAS["shifts"].fieldNames()))
+    return results, report, new.select(*SCHEMAS["shifts"].fieldNames())
 
 

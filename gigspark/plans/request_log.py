@@ -49,15 +49,19 @@ def apply_log(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[Da
         dict.__setitem__(t, name, df)
     api_requests = _cut(api_requests.dropDuplicates(["request_id"]))
     out = []
-    o, t["users"], t["user_roles"] = people.register_users(api_requests, t["users"], t["roles"], t["user_roles"])
+    o, new_users, new_links = people.register_users(api_requests, t["users"], t["roles"])
+    t["users"] = t["users"].unionByName(new_users)
+    t["user_roles"] = t["user_roles"].unionByName(new_links)
     out.append(_tag(o, "/auth/register"))
     o, _, t["users"] = people.patch_users(api_requests, t["users"])
     out.append(_tag(o, "/auth/me"))
     o, _, t["user_profiles"] = people.upsert_profiles(api_requests, t["user_profiles"])
     out.append(_tag(o, "/users/me"))
-    o, t["shifts"] = shift_ingest.record_shifts(api_requests, t["shifts"])
+    o, new_shifts = shift_ingest.record_shifts(api_requests)
+    t["shifts"] = t["shifts"].unionByName(new_shifts)
     out.append(_tag(o, "/shifts"))
-    rows, _, t["shifts"] = shift_ingest.import_shift_csv(api_requests, t["shifts"])
+    rows, _, imported = shift_ingest.import_shift_csv(api_requests)
+    t["shifts"] = t["shifts"].unionByName(imported)
     per_file = rows.groupBy("request_id").agg(
         F.max(F.col("status") == "refused").alias("refused"), F.count_if(F.col("status") == "imported").alias("n"))
     out.append(per_file.select("request_id", F.lit("/shifts/import-csv").alias("route"),
@@ -67,19 +71,24 @@ def apply_log(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[Da
     out.append(_tag(o, "/screenshots"))
     o, t["screenshots"] = evidence_writes.apply_verifications(t["screenshots"], api_requests)
     out.append(_tag(o, "/screenshots/{id}/verify"))
-    o, t["grievances"], t["grievance_tags"] = grievance_writes.ingest_grievances(
-        api_requests, t["users"], t["grievances"], t["grievance_tags"])
+    o, new_g, new_t = grievance_writes.ingest_grievances(api_requests, t["users"])
+    t["grievances"] = t["grievances"].unionByName(new_g)
+    t["grievance_tags"] = t["grievance_tags"].unionByName(new_t)
     out.append(_tag(o, "/grievances"))
-    o, t["grievance_comments"] = grievance_writes.ingest_comments(api_requests, t["grievances"], t["grievance_comments"])
+    o, new_c = grievance_writes.ingest_comments(api_requests, t["grievances"])
+    t["grievance_comments"] = t["grievance_comments"].unionByName(new_c)
     out.append(_tag(o, "/grievances/{id}/comments"))
-    o, t["grievance_tags"] = grievance_writes.add_advocate_tags(api_requests, t["grievances"], t["grievance_tags"],
-                                                                t["user_roles"], t["roles"])
+    o, new_t = grievance_writes.add_advocate_tags(api_requests, t["grievances"], t["grievance_tags"],
+                                                  t["user_roles"], t["roles"])
+    t["grievance_tags"] = t["grievance_tags"].unionByName(new_t)
     out.append(_tag(o, "/grievances/{id}/tag"))
-    o, t["jobs"] = jobs.post_jobs(api_requests, t["jobs"])
+    o, new_jobs = jobs.post_jobs(api_requests)
+    t["jobs"] = t["jobs"].unionByName(new_jobs)
     out.append(_tag(o, "/jobs/"))
     o, _, t["jobs"] = jobs.patch_jobs(api_requests, t["jobs"])
     out.append(_tag(o, "/jobs/{id}"))
-    o, t["applications"] = jobs.apply_to_jobs(api_requests, t["jobs"], t["applications"])
+    o, new_apps = jobs.apply_to_jobs(api_requests, t["jobs"])
+    t["applications"] = t["applications"].unionByName(new_apps)
     out.append(_tag(o, "/jobs/{id}/apply"))
     o, t["jobs"], t["applications"] = jobs.delete_jobs(api_requests, t["jobs"], t["applications"])
     out.append(_tag(o, "/jobs/{id}"))

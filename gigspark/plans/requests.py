@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from gigspark.operators import evidence_writes, grievance_writes, jobs, people, shift_ingest
 from gigspark.session import output_dir
 from gigspark.sources.intake import request_log_intake
-from gigspark.sources.tables import Tables, write_table
+from gigspark.sources.tables import Tables, write_added_rows, write_table
 
 
-def _publish(spark: SparkSession, out: str, outcomes: DataFrame, states: dict[str, DataFrame]) -> DataFrame:
+def _publish(spark: SparkSession, out: str, outcomes: DataFrame, states: dict[str, DataFrame],
+             added: dict[str, DataFrame] | None = None, base_dir: str | None = None) -> DataFrame:
+    """Write full new states (``states``) and, for append-only changes, only the added rows
+    (``added``) with a manifest naming the base table; then the outcomes and the rejects."""
     for name, df in states.items():
         write_table(df, f"{out}/{name}", name)
+    for name, df in (added or {}).items():
+        write_added_rows(spark, df, f"{out}/{name}", name, base_dir)
     outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
     result = spark.read.parquet(f"{out}/outcomes")
     if "outcome" in result.columns:
@@ -40,36 +45,39 @@ def apply_verifications_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def ingest_grievances_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, g, tags = grievance_writes.ingest_grievances(t.api_requests, t.users, t.grievances, t.grievance_tags)
-    return _publish(spark, out_dir or output_dir(spark, "ingest_grievances"), outcomes,
-                    {"grievances": g, "grievance_tags": tags})
+    outcomes, g, tags = grievance_writes.ingest_grievances(t.api_requests, t.users)
+    return _publish(spark, out_dir or output_dir(spark, "ingest_grievances"), outcomes, {},
+                    {"grievances": g, "grievance_tags": tags}, tables_dir)
 
 
 def ingest_comments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, c = grievance_writes.ingest_comments(t.api_requests, t.grievances, t.grievance_comments)
-    return _publish(spark, out_dir or output_dir(spark, "ingest_comments"), outcomes, {"grievance_comments": c})
+    outcomes, c = grievance_writes.ingest_comments(t.api_requests, t.grievances)
+    return _publish(spark, out_dir or output_dir(spark, "ingest_comments"), outcomes, {},
+                    {"grievance_comments": c}, tables_dir)
 
 
 def add_advocate_tags_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     outcomes, tags = grievance_writes.add_advocate_tags(t.api_requests, t.grievances, t.grievance_tags,
                                                         t.user_roles, t.roles)
-    return _publish(spark, out_dir or output_dir(spark, "add_advocate_tags"), outcomes, {"grievance_tags": tags})
+    return _publish(spark, out_dir or output_dir(spark, "add_advocate_tags"), outcomes, {},
+                    {"grievance_tags": tags}, tables_dir)
 
 
 def record_shifts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, shifts = shift_ingest.record_shifts(t.api_requests, t.shifts)
-    return _publish(spark, out_dir or output_dir(spark, "record_shifts"), outcomes, {"shifts": shifts})
+    outcomes, shifts = shift_ingest.record_shifts(t.api_requests)
+    return _publish(spark, out_dir or output_dir(spark, "record_shifts"), outcomes, {},
+                    {"shifts": shifts}, tables_dir)
 
 
 def import_shift_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "import_shift_csv")
-    rows, report, shifts = shift_ingest.import_shift_csv(t.api_requests, t.shifts)
+    rows, report, shifts = shift_ingest.import_shift_csv(t.api_requests)
     report.write.mode("errorifexists").json(f"{out}/report")
-    write_table(shifts, f"{out}/shifts", "shifts")
+    write_added_rows(spark, shifts, f"{out}/shifts", "shifts", tables_dir)
     rows.write.mode("errorifexists").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows").select(
         "request_id", "worker_id", "row", "status", "reason", "platform", "shift_date", "hours_worked",
@@ -78,9 +86,9 @@ def import_shift_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def register_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, users, links = people.register_users(t.api_requests, t.users, t.roles, t.user_roles)
-    return _publish(spark, out_dir or output_dir(spark, "register_users"), outcomes,
-                    {"users": users, "user_roles": links})
+    outcomes, users, links = people.register_users(t.api_requests, t.users, t.roles)
+    return _publish(spark, out_dir or output_dir(spark, "register_users"), outcomes, {},
+                    {"users": users, "user_roles": links}, tables_dir)
 
 
 def patch_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +111,8 @@ def upsert_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def post_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, state = jobs.post_jobs(t.api_requests, t.jobs)
-    return _publish(spark, out_dir or output_dir(spark, "post_jobs"), outcomes, {"jobs": state})
+    outcomes, new = jobs.post_jobs(t.api_requests)
+    return _publish(spark, out_dir or output_dir(spark, "post_jobs"), outcomes, {}, {"jobs": new}, tables_dir)
 
 
 def patch_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,8 +133,9 @@ def delete_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def apply_to_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, apps = jobs.apply_to_jobs(t.api_requests, t.jobs, t.applications)
-    return _publish(spark, out_dir or output_dir(spark, "apply_to_jobs"), outcomes, {"applications": apps})
+    outcomes, apps = jobs.apply_to_jobs(t.api_requests, t.jobs)
+    return _publish(spark, out_dir or output_dir(spark, "apply_to_jobs"), outcomes, {},
+                    {"applications": apps}, tables_dir)
 
 
 def request_log_intake_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -85,3 +85,23 @@ def read_written_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read back a state written by ``write_table`` with the declared column order."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+
+def write_added_rows(spark: SparkSession, rows: DataFrame, out_path: str, name: str, base_dir: str) -> str:
+    """Write only the rows an append-only job adds, in the table's layout, with a manifest that
+    names the base table they extend. The table's new state is the base plus these files."""
+    write_table(rows, out_path, name)
+    spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
+        .write.mode("errorifexists").json(f"{out_path}/_base")
+    return out_path
+
+
+def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
+    """A table state written by ``write_added_rows`` (base plus added rows) or ``write_table``."""
+    added = read_written_table(spark, out_path, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{out_path}/_base")
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return added
+    base = spark.read.json(f"{out_path}/_base").first()["base"]
+    return load_table(spark, base.rsplit("/", 1)[0], name).unionByName(added)

@@ -38,7 +38,7 @@ def test_record_shifts_reasons(spark):
     rows = [request(1, "/shifts", body), request(2, "/shifts", {**body, "shift_date": "2024-04-30"}),
             request(3, "/shifts", {**body, "hours_worked": 0}), request(4, "/shifts", {**body, "net_received": None}),
             request(5, "/shifts", {**body, "platform": "x" * 101}), request(6, "/shifts", "not json")]
-    outcomes, state = shift_ingest.record_shifts(log(spark, rows), table(spark, "shifts", []))
+    outcomes, state = shift_ingest.record_shifts(log(spark, rows))
     o = _outcomes(outcomes)
     assert o == {1: ("accepted", None), 2: ("rejected", "future date"), 3: ("rejected", "constraint"),
                  4: ("rejected", "invalid body"), 5: ("rejected", "constraint"), 6: ("rejected", "invalid body")}
@@ -66,7 +66,7 @@ def test_csv_import_binds_by_header_and_reports_rows(spark):
             request(2, "/shifts/import-csv", CSV_OK, content_type="text/csv", file_name="week.CSV"),
             request(3, "/shifts/import-csv", "platform,shift_date\nP,2024-01-01\n", content_type="text/csv",
                     file_name="a.csv")]
-    results, report, state = shift_ingest.import_shift_csv(log(spark, rows), table(spark, "shifts", []))
+    results, report, state = shift_ingest.import_shift_csv(log(spark, rows))
     r1 = {r.row: r for r in results.filter("request_id = 1").collect()}
     assert r1[2].status == "imported" and r1[2].net_received == Decimal("90.50")
     assert r1[3].shift_date == dt.date(2024, 1, 7) and r1[3].net_received == Decimal("75.00")
@@ -138,10 +138,10 @@ def test_advocate_tags_duplicates_within_batch(spark):
             request(3, r, {"tag_name": "Pay"}, actor="adv", path_id="g1"),
             request(4, r, {"tag_name": "x"}, actor="worker", path_id="g1"),
             request(5, r, {"tag_name": "x"}, actor="adv", path_id="g9")]
-    outcomes, state = grievance_writes.add_advocate_tags(log(spark, rows), g, tags, links, roles)
+    outcomes, added = grievance_writes.add_advocate_tags(log(spark, rows), g, tags, links, roles)
     assert _outcomes(outcomes) == {1: ("rejected", "duplicate"), 2: ("accepted", None), 3: ("rejected", "duplicate"),
                                    4: ("rejected", "forbidden"), 5: ("rejected", "not found")}
-    assert state.count() == 2
+    assert [r.tag_name for r in added.collect()] == ["Pay"] and added.collect()[0].is_advocate_tag
 
 
 def test_register_users_email_taken_in_batch(spark):
@@ -154,11 +154,11 @@ def test_register_users_email_taken_in_batch(spark):
             request(4, "/auth/register", {**b, "email": "b@example.test"}, actor=None),
             request(5, "/auth/register", {**b, "email": "B@example.test"}, actor=None),
             request(6, "/auth/register", {"email": "c@example.test"}, actor=None)]
-    outcomes, new_users, links = people.register_users(log(spark, rows), users, roles, table(spark, "user_roles", []))
+    outcomes, new_users, links = people.register_users(log(spark, rows), users, roles)
     assert _outcomes(outcomes) == {1: ("rejected", "email taken"), 2: ("rejected", "invalid role"),
                                    3: ("accepted", None), 4: ("rejected", "email taken"),
                                    5: ("accepted", None), 6: ("rejected", "invalid body")}
-    assert new_users.count() == 3 and links.count() == 2
+    assert new_users.count() == 2 and links.count() == 2
     assert "password" not in new_users.columns
 
 
@@ -201,10 +201,10 @@ def test_jobs_delete_then_not_found_and_apply_rules(spark):
             request(2, "/jobs/{id}/apply", {}, actor="o", path_id="j1"),
             request(3, "/jobs/{id}/apply", {"proposed_rate": None}, actor="x", path_id="j1"),
             request(4, "/jobs/{id}/apply", {"cover_letter": "hi"}, actor="x", path_id="j1")]
-    outcomes, new_apps = jobs.apply_to_jobs(log(spark, rows), j, apps)
+    outcomes, new_apps = jobs.apply_to_jobs(log(spark, rows), j)
     assert _outcomes(outcomes) == {1: ("rejected", "invalid body"), 2: ("rejected", "own job"),
                                    3: ("accepted", None), 4: ("accepted", None)}
-    assert new_apps.count() == 3
+    assert new_apps.count() == 2
 
 
 def test_intake_ranks_and_flags_bodies(spark):
@@ -214,3 +214,13 @@ def test_intake_ranks_and_flags_bodies(spark):
     out = {r.request_id: r for r in request_log_intake(log(spark, rows)).collect()}
     assert [out[i].seq for i in (3, 1, 2)] == [1, 2, 3]
     assert (out[1].body_ok, out[2].body_ok, out[3].body_ok) == (False, True, False)
+
+
+def test_added_rows_extend_the_base_table(spark, sf01, scratch):
+    from gigspark.plans import requests as pr
+    from gigspark.sources.tables import Tables, read_state
+    outcomes = pr.record_shifts_job(spark, sf01, out_dir=scratch)
+    accepted = outcomes.filter("outcome = 'accepted'").count()
+    state = read_state(spark, f"{scratch}/shifts", "shifts")
+    assert state.count() == Tables(spark, sf01).shifts.count() + accepted
+    assert state.columns == Tables(spark, sf01).shifts.columns
