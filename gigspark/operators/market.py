@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gigspark.functions.common import (clamp_days, python_date, python_ts, round_half_up,
                                        since_date)
+from gigspark.functions.quantiles import exact_median
 
 NOT_ENOUGH_DATA = "Not enough data in this zone for a reliable median"
 
@@ -37,9 +38,9 @@ def city_median(shifts: DataFrame, users: DataFrame, as_of=None, city_zone: str
     """Exact interpolated median of per-shift hourly pay per zone over the last ``days`` days.
 
     ``sample_size`` counts distinct workers; below ``min_workers`` the median is withheld and a
-    note is set. Shifts are first counted per (worker, rate), so the median is computed from
-    weighted distinct values (``percentile`` with a frequency) and the join sees one row per
-    distinct worker rate.
+    note is set. Shifts are first counted per (worker, rate) so the join with users sees one row
+    per distinct worker rate; the median is found by a two-pass bin search
+    (``functions.quantiles.exact_median``), so no zone's rates are gathered in one task.
     """
     per_worker_rate = (_window_shifts(shifts, as_of, days)
                        .select("worker_id", _hourly_rate().alias("rate"))
@@ -48,9 +49,9 @@ def city_median(shifts: DataFrame, users: DataFrame, as_of=None, city_zone: str
     if city_zone is not None:
         zones = zones.filter(F.col("city_zone") == F.lit(city_zone))
     joined = per_worker_rate.join(zones, "worker_id")
-    by_zone = joined.groupBy("city_zone").agg(
-        F.expr("percentile(rate, 0.5, n)").alias("median"),
-        F.count_distinct("worker_id").alias("sample_size"))
+    workers = joined.groupBy("city_zone").agg(F.count_distinct("worker_id").alias("sample_size"))
+    medians = exact_median(joined, ["city_zone"], "rate", weight="n").select("city_zone", "median")
+    by_zone = workers.join(medians, "city_zone", "left")
     if city_zone is not None:
         spark = shifts.sparkSession
         wanted = spark.createDataFrame([(city_zone,)], "city_zone string")
