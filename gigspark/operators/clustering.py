@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import stable_id
+from gigspark.session import checkpoint_root
 from gigspark.functions.similarity import (bigram_array, code_points, dice_from_tokens, normalized,
                                            numbered_bigrams)
 
@@ -111,15 +112,37 @@ def _sweep_block(min_size: int):
     return sweep
 
 
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(id, component) for every node of an undirected edge list: the smallest id reachable,
+    found by min-label propagation. Each round is a join and an aggregation; labels are
+    checkpointed in the shared checkpoint folder and rounds repeat until no label changes."""
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
+    labels = (both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
+              .withColumnRenamed("a", "id").checkpoint(eager=True))
+    while True:
+        proposed = (both.join(labels.withColumnRenamed("id", "b"), "b")
+                    .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("p")))
+        new = (labels.join(proposed, "id", "left")
+               .select("id", F.least("label", F.coalesce("p", "label")).alias("label"))
+               .checkpoint(eager=True))
+        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels.withColumnRenamed("label", "component")
+
+
 def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size: int = 3) -> DataFrame:
     """Greedy seed clustering per block in (created_at, id) order.
 
     Each unassigned candidate is a seed and gathers the later unassigned candidates similar to
     it; a group of at least ``min_size`` becomes a cluster, otherwise nobody is assigned. Text
     comparison stays in the distributed pair join; the ordered sweep (the only sequential step)
-    runs per block over each candidate's list of later neighbours, and only candidates with at
-    least one similar partner take part. ``cluster_id`` is hashed from the seed id, so reruns
-    agree.
+    runs per connected component of the similarity graph (a seed only gathers its own
+    neighbours, so components are independent and the split does not change the result) over
+    each candidate's list of later neighbours; only candidates with a similar partner take part.
+    ``cluster_id`` is hashed from the seed id, so reruns agree.
     """
     pairs = similar_grievances(grievances, threshold)
     order = grievances.select("id", "created_at")
@@ -132,9 +155,10 @@ def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size:
     later = directed.groupBy(*BLOCK, "src").agg(F.collect_list("dst").alias("later"))
     nodes = (directed.select(*BLOCK, F.col("src").alias("id"))
              .unionByName(directed.select(*BLOCK, F.col("dst").alias("id"))).distinct())
+    comps = connected_components(directed)
     nodes = (nodes.join(later.withColumnRenamed("src", "id"), BLOCK + ["id"], "left")
-             .join(order, "id"))
-    swept = nodes.groupBy(*BLOCK).applyInPandas(
+             .join(order, "id").join(comps, "id"))
+    swept = nodes.groupBy("component").applyInPandas(
         _sweep_block(min_size), "id string, cluster_seed string, cluster_size int")
     return swept.withColumn("cluster_id", stable_id(F.lit("cluster"), F.col("cluster_seed")))
 
