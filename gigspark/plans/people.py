@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gigspark.operators import jobs, people, quality
 from gigspark.session import output_dir
+from gigspark.sources.schemas import KEYS, SCHEMAS, SNAPSHOT_TABLES
 from gigspark.sources.tables import Tables, read_written_table, write_table
 
 
@@ -94,3 +95,58 @@ def check_constraints_job(spark: SparkSession, tables_dir: str, out_dir: str | N
         write_table(clean, f"{out}/clean/{name}", name)
         bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
     return written
+
+
+# Reference SQL (DuckDB dialect) for the reads above with their default keys and pages.
+
+USERS_WITH_ROLE_SQL = """
+WITH r AS (SELECT ur.user_id, list_sort(list(DISTINCT ro.name)) AS roles
+           FROM user_roles ur JOIN roles ro ON ro.id = ur.role_id GROUP BY ur.user_id)
+SELECT u.id, u.email, u.full_name, u.phone, u.city_zone, u.created_at,
+       coalesce(r.roles, []::VARCHAR[]) AS roles, r.roles[1] AS role
+FROM users u LEFT JOIN r ON r.user_id = u.id
+"""
+
+LOOKUP_USERS_SQL = """
+WITH k AS (SELECT DISTINCT actor_id AS lookup_key FROM api_requests WHERE actor_id IS NOT NULL),
+r AS (SELECT ur.user_id, min(ro.name) AS role FROM user_roles ur JOIN roles ro ON ro.id = ur.role_id
+      GROUP BY ur.user_id)
+SELECT k.lookup_key, u.id IS NOT NULL AS found, u.id, u.full_name, u.city_zone, r.role,
+       CAST(NULL AS VARCHAR) AS email, CAST(NULL AS VARCHAR) AS phone,
+       CAST(NULL AS TIMESTAMPTZ) AS created_at
+FROM k LEFT JOIN users u ON u.id = k.lookup_key LEFT JOIN r ON r.user_id = u.id
+"""
+
+LIST_PROFILES_SQL = """
+SELECT * FROM user_profiles ORDER BY id LIMIT 20
+"""
+
+LOOKUP_JOBS_SQL = """
+WITH k AS (SELECT DISTINCT path_id AS lookup_id FROM api_requests
+           WHERE starts_with(route, '/jobs/{id}') AND path_id IS NOT NULL)
+SELECT k.lookup_id, j.owner_id IS NOT NULL AS found, j.owner_id, j.title, j.budget, j.status,
+       j.created_at
+FROM k LEFT JOIN jobs j ON j.id = k.lookup_id
+"""
+
+LIST_APPLICANTS_SQL = """
+WITH req AS (SELECT path_id AS job_id, actor_id FROM api_requests
+             WHERE starts_with(route, '/jobs/{id}') AND path_id IS NOT NULL
+             UNION SELECT id, owner_id FROM jobs),
+owned AS (SELECT DISTINCT r.job_id FROM req r JOIN jobs j ON j.id = r.job_id AND j.owner_id = r.actor_id)
+SELECT a.job_id, a.id, a.applicant_id, a.cover_letter, a.proposed_rate, a.status, a.applied_at
+FROM applications a WHERE a.job_id IN (SELECT job_id FROM owned)
+"""
+
+
+def _table_counts_sql(name: str, key: list[str], first: str) -> str:
+    k = ", ".join(key)
+    return (f"SELECT '{name}' AS table_name, CAST(sum(n) AS BIGINT) AS row_count, "
+            f"CAST(sum(nulls) AS BIGINT) AS null_key_rows, "
+            f"CAST(coalesce(sum(CASE WHEN n > 1 THEN n - 1 END), 0) AS BIGINT) AS duplicate_key_rows "
+            f"FROM (SELECT {k}, count(*) AS n, count(*) FILTER (WHERE {first} IS NULL) AS nulls "
+            f"FROM {name} GROUP BY {k})")
+
+
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    _table_counts_sql(n, KEYS[n], SCHEMAS[n].fieldNames()[0]) for n in SNAPSHOT_TABLES + ["api_requests"])
