@@ -6,7 +6,7 @@ the header's names, so column order and extra columns do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import stable_id
@@ -86,19 +86,22 @@ def csv_cells(line: Column) -> Column:
         F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"'), F.lit("")))
 
 
-def csv_rows(api_requests: DataFrame) -> DataFrame:
-    """Every CSV upload as (request_id, actor, arrival, refused flag) and its data rows with the
-    text of each named column; row = data index + 2 over non-blank lines."""
+def csv_files(api_requests: DataFrame) -> DataFrame:
+    """Every CSV upload once, with its non-blank lines and the header's field names."""
     reqs = requests_of(api_requests, "/shifts/import-csv")
     lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
-    f = reqs.select("request_id", "actor_id", "received_at", "file_name",
-                    F.posexplode(lines).alias("line_no", "line"))
-    f = f.filter(F.trim("line") != "")
-    w = Window.partitionBy("request_id").orderBy("line_no")
-    f = f.withColumn("k", F.row_number().over(w) - 1)
-    f = f.withColumn("cells", csv_cells(F.col("line")))
-    header = f.filter(F.col("k") == 0).select("request_id", F.col("cells").alias("header"))
-    data = f.filter(F.col("k") > 0).join(header, "request_id")
+    nonblank = F.filter(lines, lambda x: F.trim(x) != F.lit(""))
+    files = reqs.select("request_id", "actor_id", "received_at", "file_name", nonblank.alias("lines"))
+    return files.withColumn("header", csv_cells(F.coalesce(F.try_element_at(F.col("lines"), F.lit(1)), F.lit(""))))
+
+
+def csv_rows(files: DataFrame) -> DataFrame:
+    """Data rows of the files with the text of each named column; row = data index + 2 over
+    non-blank lines. Lines are exploded with their position, so no shuffle is needed."""
+    data = (files.select("request_id", "actor_id", "received_at", "header",
+                         F.posexplode("lines").alias("k", "line"))
+            .filter(F.col("k") > 0)
+            .withColumn("cells", csv_cells(F.col("line"))))
     cols = {}
     for name in REQUIRED_CSV + OPTIONAL_CSV:
         pos = F.array_position(F.col("header"), F.lit(name))
@@ -110,22 +113,18 @@ def csv_rows(api_requests: DataFrame) -> DataFrame:
 def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validate every row of every uploaded file. Returns (row results, per-file report with
     imported_count and errors, the imported shift rows to append; no de-duplication)."""
-    reqs = requests_of(api_requests, "/shifts/import-csv")
-    lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
-    first_line = F.try_element_at(F.filter(lines, lambda x: F.trim(x) != F.lit("")), F.lit(1))
-    header = csv_cells(F.coalesce(first_line, F.lit("")))
+    parsed = csv_files(api_requests)
     has_all = F.lit(True)
     for name in REQUIRED_CSV:
-        has_all = has_all & F.array_contains(header, F.lit(name))
+        has_all = has_all & F.array_contains(F.col("header"), F.lit(name))
     csv_name = F.coalesce(F.col("file_name").endswith(".csv"), F.lit(False))
-    files = reqs.select("request_id", "actor_id", "received_at", csv_name.alias("csv_name"),
-                        has_all.alias("has_all"), (csv_name & has_all).alias("accepted"))
+    files = parsed.withColumn("csv_name", csv_name).withColumn("accepted", csv_name & has_all)
     refused = files.filter(~F.col("accepted")).select(
         "request_id", F.col("actor_id").alias("worker_id"), F.lit(None).cast("int").alias("row"),
         F.lit("refused").alias("status"),
         F.when(~F.col("csv_name"), F.lit("not a .csv file"))
         .otherwise(F.lit("missing required column")).alias("reason"))
-    rows = csv_rows(api_requests).join(files.filter("accepted").select("request_id"), "request_id", "left_semi")
+    rows = csv_rows(files.filter("accepted"))
 
     def blank(c):
         return F.col(c).isNull() | (F.trim(F.col(c)) == "")
