@@ -112,15 +112,15 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def split_clean(tables: dict[str, DataFrame], violations: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table (clean rows, quarantined rows with their rule list)."""
+def mark_violations(tables: dict[str, DataFrame], violations: DataFrame) -> dict[str, DataFrame]:
+    """Per table, every row with ``violations`` (its sorted "rule:column" list, null when clean)
+    and ``quarantined``, ready to be written once, partitioned by ``quarantined``."""
     out = {}
     for name in CHECKED_TABLES:
         df = tables[name].withColumn("_rid", _row_id(name))
         v = (violations.filter(F.col("table_name") == name)
              .groupBy(F.col("row_id").alias("_rid"))
              .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("violations")))
-        bad = df.join(v, "_rid").drop("_rid")
-        clean = df.join(v, "_rid", "left_anti").drop("_rid")
-        out[name] = (clean, bad)
+        out[name] = (df.join(v, "_rid", "left").drop("_rid")
+                     .withColumn("quarantined", F.col("violations").isNotNull()))
     return out

@@ -157,16 +157,26 @@ def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, Dat
         F.when(ok, _to_money(net)).alias("net_received"),
         F.when(ok & ~blank("notes"), F.col("notes")).alias("notes"),
         "received_at")
-    results = typed.drop("received_at").unionByName(refused, allowMissingColumns=True)
-    report = (results.groupBy("request_id")
-              .agg(F.count_if(F.col("status") == "imported").alias("imported_count"),
-                   F.max(F.col("status") == "refused").alias("refused"),
-                   F.array_sort(F.collect_list(F.when(F.col("status") == "error",
-                                                      F.struct("row", "reason")))).alias("errors")))
-    new = typed.filter(F.col("status") == "imported").select(
+    results = typed.unionByName(refused, allowMissingColumns=True)
+    return results.drop("received_at"), csv_report(results), csv_new_shifts(results)
+
+
+def csv_report(results: DataFrame) -> DataFrame:
+    """Per file: imported_count, whether it was refused, and the (row, reason) errors."""
+    return (results.groupBy("request_id")
+            .agg(F.count_if(F.col("status") == "imported").alias("imported_count"),
+                 F.max(F.col("status") == "refused").alias("refused"),
+                 F.array_sort(F.collect_list(F.when(F.col("status") == "error",
+                                                    F.struct("row", "reason")))).alias("errors")))
+
+
+def csv_new_shifts(results: DataFrame) -> DataFrame:
+    """Imported rows as new shifts (results must carry received_at); ids hashed from the
+    request and row, created at arrival."""
+    new = results.filter(F.col("status") == "imported").select(
         stable_id(F.lit("shift"), F.col("request_id").cast("string"), F.col("row").cast("string")).alias("id"),
         "worker_id", "platform", "shift_date", "hours_worked", "gross_earned", "platform_deductions",
         "net_received", "notes", F.col("received_at").alias("created_at"))
-    return results, report, new.select(*SCHEMAS["shifts"].fieldNames())
+    return new.select(*SCHEMAS["shifts"].fieldNames())
 
 

@@ -84,16 +84,16 @@ def load_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_constraints_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List violations, then write clean rows and quarantined rows per table."""
+    """List violations, then write each table once with its rows split into clean
+    (``quarantined=false``) and quarantined (``quarantined=true``, with their rule list)."""
     t = Tables(spark, tables_dir)
     tables = {n: t[n] for n in quality.CHECKED_TABLES}
     out = out_dir or output_dir(spark, "check_constraints")
     violations = quality.check_constraints(tables)
     violations.write.mode("errorifexists").parquet(f"{out}/violations")
     written = spark.read.parquet(f"{out}/violations")
-    for name, (clean, bad) in quality.split_clean(tables, written).items():
-        write_table(clean, f"{out}/clean/{name}", name)
-        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+    for name, marked in quality.mark_violations(tables, written).items():
+        marked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/tables/{name}")
     return written
 
 

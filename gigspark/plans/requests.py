@@ -75,11 +75,13 @@ def record_shifts_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def import_shift_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "import_shift_csv")
-    rows, report, shifts = shift_ingest.import_shift_csv(t.api_requests)
-    report.write.mode("errorifexists").json(f"{out}/report")
-    write_added_rows(spark, shifts, f"{out}/shifts", "shifts", tables_dir)
-    rows.write.mode("errorifexists").parquet(f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows").select(
+    rows, _, _ = shift_ingest.import_shift_csv(t.api_requests)
+    received = shift_ingest.csv_files(t.api_requests).select("request_id", "received_at")
+    rows.join(received, "request_id").write.mode("errorifexists").parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    shift_ingest.csv_report(written).write.mode("errorifexists").json(f"{out}/report")
+    write_added_rows(spark, shift_ingest.csv_new_shifts(written), f"{out}/shifts", "shifts", tables_dir)
+    return written.select(
         "request_id", "worker_id", "row", "status", "reason", "platform", "shift_date", "hours_worked",
         "gross_earned", "platform_deductions", "net_received", "notes")
 
