@@ -86,6 +86,26 @@ def csv_cells(line: Column) -> Column:
         F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"'), F.lit("")))
 
 
+def shift_csv_uploads(spark, path: str, worker_id: str | None = None, as_of=None) -> DataFrame:
+    """Shift CSV files in storage as upload requests for ``import_shift_csv``.
+
+    Each file is read whole (one row per file, so a file's lines stay in order). The owner is
+    ``worker_id`` when given, else taken from a ``worker_id=<id>`` folder in the file's path;
+    today is the date of ``as_of``. Files are found recursively under ``path``.
+    """
+    from gigspark.functions.common import as_of_ts
+
+    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+             .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path")))
+    owner = F.lit(worker_id) if worker_id is not None else F.regexp_extract("file_path", r"worker_id=([^/]+)", 1)
+    return files.select(
+        F.xxhash64("file_path").alias("request_id"), F.nullif(owner, F.lit("")).alias("actor_id"),
+        F.lit("POST").alias("method"), F.lit("/shifts/import-csv").alias("route"),
+        F.lit(None).cast("string").alias("path_id"), F.lit("text/csv").alias("content_type"),
+        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "body",
+        F.lit(None).cast("timestamp").alias("sent_at"), as_of_ts(as_of).alias("received_at"))
+
+
 def csv_files(api_requests: DataFrame) -> DataFrame:
     """Every CSV upload once, with its non-blank lines and the header's field names."""
     reqs = requests_of(api_requests, "/shifts/import-csv")

@@ -24,14 +24,11 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return isinstance(found, T.TimestampNTZType) and isinstance(declared, T.TimestampType)
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; raise SchemaMismatch if the file disagrees.
-
-    Only the declared columns are selected, in declared order, so later projections prune the
-    Parquet scan down to what each query reads.
-    """
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Bind any source's frame (Parquet, ``spark.read.jdbc``, ...) to the declared schema of
+    ``name``: the declared columns in declared order, each with its declared type. A missing
+    column or an incompatible type raises SchemaMismatch."""
     declared = SCHEMAS[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -51,6 +48,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Scan one table with its declared schema; raise SchemaMismatch if the file disagrees.
+
+    Only the declared columns are selected, in declared order, so later projections prune the
+    Parquet scan down to what each query reads.
+    """
+    return conform_table(spark.read.parquet(table_path(tables_dir, name)), name)
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``t = Tables(spark, d); t.shifts``."""
 
@@ -105,3 +111,10 @@ def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
         return added
     base = spark.read.json(f"{out_path}/_base").first()["base"]
     return load_table(spark, base.rsplit("/", 1)[0], name).unionByName(added)
+
+
+def export_json(df: DataFrame, path: str) -> str:
+    """Write results as JSON Lines documents (nested structs and arrays kept), with null fields
+    written as null rather than dropped."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return path

@@ -224,3 +224,19 @@ def test_added_rows_extend_the_base_table(spark, sf01, scratch):
     state = read_state(spark, f"{scratch}/shifts", "shifts")
     assert state.count() == Tables(spark, sf01).shifts.count() + accepted
     assert state.columns == Tables(spark, sf01).shifts.columns
+
+
+def test_csv_files_from_storage(spark, scratch):
+    # Made-up upload files in a worker_id= folder layout.
+    import os
+    d = f"{scratch}/uploads/worker_id=w42"
+    os.makedirs(d)
+    with open(f"{d}/week.csv", "w") as f:
+        f.write("platform,shift_date,hours_worked,gross_earned,platform_deductions\nZipride,2024-04-01,4,50,5\n")
+    with open(f"{d}/notes.txt", "w") as f:
+        f.write("platform,shift_date,hours_worked,gross_earned,platform_deductions\n")
+    uploads = shift_ingest.shift_csv_uploads(spark, f"{scratch}/uploads", as_of="2024-04-29 12:00:00")
+    results, report, new = shift_ingest.import_shift_csv(uploads)
+    got = sorted((r.status, r.worker_id) for r in results.collect())
+    assert got == [("imported", "w42"), ("refused", "w42")]
+    assert new.collect()[0].net_received == Decimal("45.00")
