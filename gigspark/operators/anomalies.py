@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import round_half_even
+from gigspark.session import checkpoint_root
 
 ANOMALY_TYPE = ("STRUCT<type:STRING,severity:STRING,shift_id:STRING,shift_date:DATE,"
                 "metric:MAP<STRING,DOUBLE>>")
@@ -37,18 +38,24 @@ def _num(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), r"\.0$", "")
 
 
+def key_stats(df: DataFrame, key: Sequence[str] = ("worker_id",)) -> DataFrame:
+    """One pass per key: shift count, commission-rate count, mean and sample deviation, and the
+    net and hours totals. Shared by the rules so the shifts are aggregated once."""
+    return df.withColumn("rate", _rate()).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_all"), F.count("rate").alias("n_rates"),
+        F.avg("rate").alias("mean"), F.stddev_samp("rate").alias("sd"),
+        F.sum("net_received").alias("t_net"), F.sum("hours_worked").alias("t_hours"))
+
+
 def unusual_deduction(df: DataFrame, key: Sequence[str] = ("worker_id",), min_shifts: int = 5,
                       sigmas: float = 2.0, min_points: float = 5.0,
-                      carry: Sequence[str] = ()) -> DataFrame:
+                      carry: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """Shifts whose commission rate exceeds the key's mean by more than ``sigmas`` sample
     deviations and by more than ``min_points`` percentage points; the shift is part of its own
-    baseline. Thresholds are tested on unrounded values."""
+    baseline. Thresholds are tested on unrounded values. ``stats`` reuses ``key_stats``."""
     key = list(key)
     rated = df.withColumn("rate", _rate())
-    stats = rated.groupBy(*key).agg(F.count(F.lit(1)).alias("n_all"),
-                                    F.count("rate").alias("n_rates"),
-                                    F.avg("rate").alias("mean"),
-                                    F.stddev_samp("rate").alias("sd"))
+    stats = (stats if stats is not None else key_stats(df, key)).select(*key, "n_all", "n_rates", "mean", "sd")
     eligible = stats.filter((F.col("n_all") >= min_shifts) & (F.col("n_rates") >= 2)
                             & (F.col("sd") > 0))
     flagged = (rated.filter(F.col("rate").isNotNull()).join(eligible, key)
@@ -111,7 +118,7 @@ def income_drop(df: DataFrame, key: Sequence[str] = ("worker_id",), min_shifts:
 def hourly_rate_decline(df: DataFrame, key: Sequence[str] = ("worker_id",),
                         order: Sequence[str] = ("input_order",), min_shifts: int = 8,
                         recent_n: int = 3, min_drop: float = 0.15,
-                        currency: str = "Rs.") -> DataFrame:
+                        currency: str = "Rs.", stats: DataFrame | None = None) -> DataFrame:
     """Keys whose ratio-of-sums hourly rate over the last ``recent_n`` shifts (by shift date,
     ties by input order) fell more than ``min_drop`` below the rate of all earlier shifts.
 
@@ -124,9 +131,10 @@ def hourly_rate_decline(df: DataFrame, key: Sequence[str] = ("worker_id",),
     last = (df.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= recent_n)
             .groupBy(*key).agg(F.sum("net_received").alias("r_net"),
                                F.sum("hours_worked").alias("r_hours")))
-    totals = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_all"),
-                                  F.sum("net_received").alias("t_net"),
-                                  F.sum("hours_worked").alias("t_hours"))
+    totals = (stats.select(*key, "n_all", "t_net", "t_hours") if stats is not None else
+              df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_all"),
+                                   F.sum("net_received").alias("t_net"),
+                                   F.sum("hours_worked").alias("t_hours")))
     j = totals.filter(F.col("n_all") >= min_shifts).join(last, key)
     h_net = F.col("t_net") - F.col("r_net")
     h_hours = F.col("t_hours") - F.col("r_hours")
@@ -157,10 +165,10 @@ def _metric(*pairs: tuple[str, Column]) -> Column:
 
 
 def anomaly_findings(df: DataFrame, key: Sequence[str] = ("worker_id",),
-                     order: Sequence[str] = ("input_order",)) -> DataFrame:
+                     order: Sequence[str] = ("input_order",), stats: DataFrame | None = None) -> DataFrame:
     """All findings of the three rules as (key, sort keys, anomaly struct) rows."""
     key = list(key)
-    n1 = unusual_deduction(df, key, carry=order)
+    n1 = unusual_deduction(df, key, carry=order, stats=stats)
     n1 = n1.select(*key, F.lit(1).alias("rule"), F.struct(*[F.col(c) for c in order]).alias("pos"),
                    F.struct(F.lit("unusual_deduction").alias("type"), "severity", "shift_id",
                             "shift_date",
@@ -178,7 +186,7 @@ def anomaly_findings(df: DataFrame, key: Sequence[str] = ("worker_id",),
                  _metric(("recent_week_earnings", F.col("recent_week_earnings")),
                          ("historical_weekly_average", F.col("historical_weekly_average")),
                          ("drop_percentage", F.col("drop_percentage"))).alias("metric")).alias("anomaly"))
-    n3 = hourly_rate_decline(df, key, order).select(
+    n3 = hourly_rate_decline(df, key, order, stats=stats).select(
         *key, F.lit(3).alias("rule"), null_pos.alias("pos"),
         F.struct(F.lit("hourly_rate_decline").alias("type"), "severity",
                  F.lit(None).cast("string").alias("shift_id"),
@@ -202,8 +210,12 @@ def anomaly_report(df: DataFrame, key: Sequence[str] = ("worker_id",),
     """One report per key, clean keys included: the findings of the three rules in rule order
     (unusual deductions in input order), their count and a summary sentence."""
     key = list(key)
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("total_shifts_analyzed"))
-    found = (anomaly_findings(df, key, order)
+    # Per-key statistics feed the shift counts and two rules; materialised once (one row per
+    # key) so each column subset does not re-aggregate the shifts.
+    checkpoint_root(df.sparkSession)
+    stats = key_stats(df, key).checkpoint(eager=True)
+    counts = stats.select(*key, F.col("n_all").alias("total_shifts_analyzed"))
+    found = (anomaly_findings(df, key, order, stats)
              .groupBy(*key)
              .agg(F.collect_list(F.struct("rule", "pos", "anomaly")).alias("items")))
     ordered = F.transform(
