@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gigspark.operators import evidence_writes, grievance_writes, jobs, people, shift_ingest
 from gigspark.session import output_dir
 from gigspark.sources.intake import request_log_intake
-from gigspark.sources.tables import Tables, write_added_rows, write_table
+from gigspark.sources.tables import Tables, write_added_rows, write_changes, write_table
 
 
 def _publish(spark: SparkSession, out: str, outcomes: DataFrame, states: dict[str, DataFrame],
@@ -31,16 +31,37 @@ def _publish(spark: SparkSession, out: str, outcomes: DataFrame, states: dict[st
     return result
 
 
+def _changed(state: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """Whole rows of ``state`` whose key is in ``keys``."""
+    return state.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def _publish_changes(spark: SparkSession, out: str, outcomes: DataFrame, changes: dict, base_dir: str) -> DataFrame:
+    """Write, per table, only the replaced or inserted rows and the deleted keys (merged with
+    the base table on read by ``read_state``); then the outcomes and the rejects."""
+    for name, (upserts, deleted) in changes.items():
+        write_changes(spark, upserts, f"{out}/{name}", name, base_dir, deleted)
+    return _publish(spark, out, outcomes, {})
+
+
 def upsert_screenshots_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     outcomes, state = evidence_writes.upsert_screenshots(t.screenshots, t.shifts, t.api_requests)
-    return _publish(spark, out_dir or output_dir(spark, "upsert_screenshots"), outcomes, {"screenshots": state})
+    touched = outcomes.filter(F.col("outcome") == "accepted").select("shift_id")
+    changed = state.join(touched.distinct(), "shift_id", "left_semi")
+    return _publish_changes(spark, out_dir or output_dir(spark, "upsert_screenshots"), outcomes,
+                            {"screenshots": (changed, None)}, tables_dir)
 
 
 def apply_verifications_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     outcomes, state = evidence_writes.apply_verifications(t.screenshots, t.api_requests)
-    return _publish(spark, out_dir or output_dir(spark, "apply_verifications"), outcomes, {"screenshots": state})
+    decided = outcomes.filter(F.col("outcome") == "accepted").select("shift_id").distinct()
+    changed = state.join(decided, "shift_id", "left_semi").join(
+        t.screenshots.join(decided, "shift_id", "left_semi").select("id", F.col("status").alias("_old"))
+        .filter(F.col("_old") == "Pending"), "id", "left_semi")
+    return _publish_changes(spark, out_dir or output_dir(spark, "apply_verifications"), outcomes,
+                            {"screenshots": (changed.filter(F.col("status") != "Pending"), None)}, tables_dir)
 
 
 def ingest_grievances_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +118,7 @@ def patch_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "patch_users")
     outcomes, touched, users = people.patch_users(t.api_requests, t.users)
-    _publish(spark, out, outcomes, {"users": users})
+    _publish_changes(spark, out, outcomes, {"users": (_changed(users, touched), None)}, tables_dir)
     touched.write.mode("errorifexists").parquet(f"{out}/touched")
     return spark.read.parquet(f"{out}/touched")
 
@@ -106,7 +127,7 @@ def upsert_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "upsert_profiles")
     outcomes, touched, profiles = people.upsert_profiles(t.api_requests, t.user_profiles)
-    _publish(spark, out, outcomes, {"user_profiles": profiles})
+    _publish_changes(spark, out, outcomes, {"user_profiles": (touched, None)}, tables_dir)
     touched.write.mode("errorifexists").parquet(f"{out}/touched")
     return spark.read.parquet(f"{out}/touched")
 
@@ -121,16 +142,24 @@ def patch_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "patch_jobs")
     outcomes, changed, state = jobs.patch_jobs(t.api_requests, t.jobs)
-    _publish(spark, out, outcomes, {"jobs": state})
+    _publish_changes(spark, out, outcomes, {"jobs": (_changed(state, changed), None)}, tables_dir)
     changed.write.mode("errorifexists").parquet(f"{out}/changed")
     return spark.read.parquet(f"{out}/changed")
 
 
 def delete_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    outcomes, j, apps = jobs.delete_jobs(t.api_requests, t.jobs, t.applications)
-    return _publish(spark, out_dir or output_dir(spark, "delete_jobs"), outcomes,
-                    {"jobs": j, "applications": apps})
+    outcomes, _, _ = jobs.delete_jobs(t.api_requests, t.jobs, t.applications)
+    out = out_dir or output_dir(spark, "delete_jobs")
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
+    written = spark.read.parquet(f"{out}/outcomes")
+    gone = written.filter(F.col("outcome") == "accepted").select(F.col("job_id").alias("id")).distinct()
+    gone_apps = t.applications.join(gone.withColumnRenamed("id", "job_id"), "job_id", "left_semi").select("id")
+    empty_jobs = t.jobs.limit(0)
+    write_changes(spark, empty_jobs, f"{out}/jobs", "jobs", tables_dir, gone)
+    write_changes(spark, t.applications.limit(0), f"{out}/applications", "applications", tables_dir, gone_apps)
+    written.filter(F.col("outcome") == "rejected").write.mode("errorifexists").parquet(f"{out}/rejected")
+    return written
 
 
 def apply_to_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

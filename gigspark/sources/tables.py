@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gigspark.sources.schemas import SCHEMAS
+from gigspark.sources.schemas import KEYS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -102,15 +102,41 @@ def write_added_rows(spark: SparkSession, rows: DataFrame, out_path: str, name:
     return out_path
 
 
+def write_changes(spark: SparkSession, upserts: DataFrame, out_path: str, name: str, base_dir: str,
+                  deleted_keys: DataFrame | None = None) -> str:
+    """Write only the rows a job inserts or replaces (``upserts``, whole rows) and the keys it
+    deletes, with a manifest naming the base table. The table's new state is the base without
+    the replaced or deleted keys, plus the upserts (``read_state``)."""
+    key = KEYS[name]
+    write_table(upserts, out_path, name)
+    spark.createDataFrame([(name,)], "table string").write.mode("errorifexists").json(f"{out_path}/_upsert")
+    if deleted_keys is not None:
+        deleted_keys.select(*key).distinct().write.mode("errorifexists").parquet(f"{out_path}/_deleted")
+    spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
+        .write.mode("errorifexists").json(f"{out_path}/_base")
+    return out_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
-    """A table state written by ``write_added_rows`` (base plus added rows) or ``write_table``."""
-    added = read_written_table(spark, out_path, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{out_path}/_base")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return added
-    base = spark.read.json(f"{out_path}/_base").first()["base"]
-    return load_table(spark, base.rsplit("/", 1)[0], name).unionByName(added)
+    """A table state written by ``write_table`` (a full state), ``write_added_rows`` (base plus
+    added rows) or ``write_changes`` (base merged with upserts and deletions on read)."""
+    written = read_written_table(spark, out_path, name)
+    if not _exists(spark, f"{out_path}/_base"):
+        return written
+    base_path = spark.read.json(f"{out_path}/_base").first()["base"]
+    base = load_table(spark, base_path.rsplit("/", 1)[0], name)
+    key = KEYS[name]
+    if _exists(spark, f"{out_path}/_deleted") or _exists(spark, f"{out_path}/_upsert"):
+        gone = written.select(*key)
+        if _exists(spark, f"{out_path}/_deleted"):
+            gone = gone.unionByName(spark.read.parquet(f"{out_path}/_deleted").select(*key))
+        base = base.join(gone.distinct(), key, "left_anti")
+    return base.unionByName(written)
 
 
 def export_json(df: DataFrame, path: str) -> str:

@@ -240,3 +240,33 @@ def test_csv_files_from_storage(spark, scratch):
     got = sorted((r.status, r.worker_id) for r in results.collect())
     assert got == [("imported", "w42"), ("refused", "w42")]
     assert new.collect()[0].net_received == Decimal("45.00")
+
+
+def test_change_sets_merge_with_the_base(spark, sf01, scratch):
+    from gigspark.operators import evidence_writes, jobs as jobs_ops
+    from gigspark.plans import requests as pr
+    from gigspark.sources.tables import Tables, read_state
+    t = Tables(spark, sf01)
+    pr.upsert_screenshots_job(spark, sf01, out_dir=f"{scratch}/u")
+    _, full = evidence_writes.upsert_screenshots(t.screenshots, t.shifts, t.api_requests)
+    merged = read_state(spark, f"{scratch}/u/screenshots", "screenshots")
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    pr.delete_jobs_job(spark, sf01, out_dir=f"{scratch}/d")
+    _, j, apps = jobs_ops.delete_jobs(t.api_requests, t.jobs, t.applications)
+    assert read_state(spark, f"{scratch}/d/jobs", "jobs").exceptAll(j).count() == 0
+    assert read_state(spark, f"{scratch}/d/applications", "applications").count() == apps.count()
+
+
+def test_decision_and_patch_change_sets(spark, sf01, scratch):
+    from gigspark.operators import evidence_writes
+    from gigspark.plans import requests as pr
+    from gigspark.sources.tables import Tables, read_state
+    t = Tables(spark, sf01)
+    pr.apply_verifications_job(spark, sf01, out_dir=f"{scratch}/v")
+    _, full = evidence_writes.apply_verifications(t.screenshots, t.api_requests)
+    merged = read_state(spark, f"{scratch}/v/screenshots", "screenshots")
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    pr.patch_users_job(spark, sf01, out_dir=f"{scratch}/p")
+    _, _, users = people.patch_users(t.api_requests, t.users)
+    merged = read_state(spark, f"{scratch}/p/users", "users")
+    assert merged.exceptAll(users).count() == 0 and users.exceptAll(merged).count() == 0
