@@ -173,7 +173,7 @@ def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame) -> tuple[Data
     grievances, tags, comments = tables["grievances"], tables["grievance_tags"], tables["grievance_comments"]
 
     def keep(df, col, ids):
-        return df.join(ids.select(F.col(ids.columns[0]).alias(col)), col, "left_anti")
+        return df.join(ids.select(F.col(ids.columns[0]).alias(col)), col, "left_anti").select(*df.columns)
 
     gone_shifts = shifts.join(gone.select(F.col("uid").alias("worker_id")), "worker_id", "left_semi").select("id")
     gone_gr = grievances.join(gone.select(F.col("uid").alias("worker_id")), "worker_id", "left_semi").select("id")
@@ -210,3 +210,34 @@ def erasure_counts(before: dict[str, DataFrame], after: dict[str, DataFrame], us
         out = out.unionByName(p)
     return out.groupBy("table_name").agg(F.sum("removed").cast("bigint").alias("removed_rows"),
                                          F.sum("nulled").cast("bigint").alias("nulled_rows"))
+
+
+def erasure_changes(tables: dict[str, DataFrame], user_ids: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per table (rows to replace, keys to delete) for erasing ``user_ids``: the same result as
+    ``erase_users`` expressed as a change set. Every deletion is a semi-join against the erased
+    ids or against rows already found, so the large tables are only read."""
+    gone = user_ids.select(F.col("id").alias("uid")).distinct()
+
+    def hit(df, col, ids):
+        return df.join(ids.select(F.col(ids.columns[0]).alias(col)).distinct(), col, "left_semi").select(*df.columns)
+
+    users, user_roles, shifts = tables["users"], tables["user_roles"], tables["shifts"]
+    shots, grievances = tables["screenshots"], tables["grievances"]
+    tags, comments = tables["grievance_tags"], tables["grievance_comments"]
+    gone_shifts = hit(shifts, "worker_id", gone).select("id")
+    gone_shots = hit(shots, "shift_id", gone_shifts).select("id")
+    gone_gr = hit(grievances, "worker_id", gone).select("id")
+    gone_comments = hit(comments, "grievance_id", gone_gr).select("id").unionByName(
+        hit(comments, "worker_id", gone).select("id")).distinct()
+    nulled = (hit(shots, "verifier_id", gone).join(gone_shots, "id", "left_anti")
+              .withColumn("verifier_id", F.lit(None).cast("string")).select(*shots.columns))
+    empty = {n: tables[n].limit(0) for n in tables}
+    return {
+        "users": (empty["users"], gone.select(F.col("uid").alias("id"))),
+        "user_roles": (empty["user_roles"], hit(user_roles, "user_id", gone).select("user_id", "role_id")),
+        "shifts": (empty["shifts"], gone_shifts),
+        "screenshots": (nulled, gone_shots),
+        "grievances": (empty["grievances"], gone_gr),
+        "grievance_tags": (empty["grievance_tags"], hit(tags, "grievance_id", gone_gr).select("id")),
+        "grievance_comments": (empty["grievance_comments"], gone_comments),
+    }

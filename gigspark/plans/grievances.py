@@ -8,7 +8,7 @@ from gigspark.functions.common import SNAPSHOT_AS_OF
 from gigspark.operators import clustering as cl
 from gigspark.operators import grievances as gr
 from gigspark.session import output_dir
-from gigspark.sources.tables import Tables, write_table
+from gigspark.sources.tables import Tables, read_state, write_changes
 
 
 def grievance_feed_page(spark: SparkSession, tables_dir: str, platform=None, category=None,
@@ -69,7 +69,8 @@ def cluster_new_grievances(spark: SparkSession, tables_dir: str, out_dir: str |
     assignments = cl.cluster_grievances(t.grievances, threshold, min_size)
     assignments.write.mode("errorifexists").parquet(f"{out}/assignments")
     written = spark.read.parquet(f"{out}/assignments")
-    write_table(cl.apply_clusters(t.grievances, written), f"{out}/grievances", "grievances")
+    updated = cl.apply_clusters(t.grievances.join(written.select("id"), "id", "left_semi"), written)
+    write_changes(spark, updated, f"{out}/grievances", "grievances", tables_dir)
     cl.clustering_counts(written).write.mode("errorifexists").json(f"{out}/report")
     return written
 
@@ -81,7 +82,7 @@ def cluster_and_summarize(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "cluster_and_summarize")
     cluster_new_grievances(spark, tables_dir, f"{out}/clustering", threshold, min_size)
-    updated = spark.read.parquet(f"{out}/clustering/grievances")
+    updated = read_state(spark, f"{out}/clustering/grievances", "grievances")
     summaries = cl.cluster_summaries(updated, t.grievance_tags)
     summaries.write.mode("errorifexists").parquet(f"{out}/summaries")
     return spark.read.parquet(f"{out}/summaries")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gigspark.operators import jobs, people, quality
 from gigspark.session import output_dir
 from gigspark.sources.schemas import KEYS, SCHEMAS, SNAPSHOT_TABLES
-from gigspark.sources.tables import Tables, read_written_table, write_table
+from gigspark.sources.tables import Tables, read_deleted_keys, read_written_table, write_changes
 
 
 def users_with_role_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +43,19 @@ def erase_users_job(spark: SparkSession, tables_dir: str, user_ids: DataFrame |
     if user_ids is None:
         user_ids = t.users.join(t.user_roles.select(F.col("user_id").alias("id")), "id", "left_anti").select("id")
     names = ["users", "user_roles", "shifts", "screenshots", "grievances", "grievance_tags", "grievance_comments"]
-    _, new = people.erase_users({n: t[n] for n in names}, user_ids)
     out = out_dir or output_dir(spark, "erase_users")
-    for name, df in new.items():
-        write_table(df, f"{out}/{name}", name)
-    written = {n: read_written_table(spark, f"{out}/{n}", n) for n in names}
-    counts = people.erasure_counts({n: t[n] for n in names}, written, user_ids)
-    counts.write.mode("errorifexists").parquet(f"{out}/counts")
+    counts = []
+    for name, (upserts, deleted) in people.erasure_changes({n: t[n] for n in names}, user_ids).items():
+        write_changes(spark, upserts, f"{out}/{name}", name, tables_dir, deleted)
+        deleted_n = read_deleted_keys(spark, f"{out}/{name}", name).select(F.lit(1).alias("d"), F.lit(0).alias("u"))
+        upserted = read_written_table(spark, f"{out}/{name}", name).select(F.lit(0).alias("d"), F.lit(1).alias("u"))
+        counts.append(deleted_n.unionByName(upserted).agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("removed_rows"),
+            F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("nulled_rows")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    result.write.mode("errorifexists").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 

@@ -88,9 +88,19 @@ def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "
 
 
 def read_written_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read back a state written by ``write_table`` with the declared column order."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+    """Read back a state written by ``write_table`` with the declared schema (an empty state,
+    written without data files, reads as an empty frame)."""
+    schema = SCHEMAS[name]
+    if name == "shifts":
+        schema = T.StructType(schema.fields + [T.StructField("shift_month", T.StringType(), True)])
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[F.col(f.name) for f in SCHEMAS[name].fields])
+
+
+def read_deleted_keys(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Keys deleted by a change set written with ``write_changes``."""
+    schema = T.StructType([SCHEMAS[name][k] for k in KEYS[name]])
+    return spark.read.schema(schema).parquet(f"{path}/_deleted")
 
 
 def write_added_rows(spark: SparkSession, rows: DataFrame, out_path: str, name: str, base_dir: str) -> str:
@@ -134,7 +144,7 @@ def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
     if _exists(spark, f"{out_path}/_deleted") or _exists(spark, f"{out_path}/_upsert"):
         gone = written.select(*key)
         if _exists(spark, f"{out_path}/_deleted"):
-            gone = gone.unionByName(spark.read.parquet(f"{out_path}/_deleted").select(*key))
+            gone = gone.unionByName(read_deleted_keys(spark, out_path, name))
         base = base.join(gone.distinct(), key, "left_anti")
     return base.unionByName(written)
 

@@ -101,3 +101,18 @@ def test_tables_schema_mismatch_fails(spark, scratch):
     from gigspark.sources.tables import SchemaMismatch
     with pytest.raises(SchemaMismatch):
         Tables(spark, scratch).roles
+
+
+def test_erasure_change_sets_match_full_erasure(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+    from gigspark.plans import people as pp
+    from gigspark.sources.tables import read_state
+    t = Tables(spark, sf01)
+    ids = t.users.join(t.user_roles.select(F.col("user_id").alias("id")), "id", "left_anti").select("id")
+    names = ["users", "user_roles", "shifts", "screenshots", "grievances", "grievance_tags", "grievance_comments"]
+    counts, new = people.erase_users({n: t[n] for n in names}, ids)
+    got = {r.table_name: (r.removed_rows, r.nulled_rows) for r in pp.erase_users_job(spark, sf01, out_dir=scratch).collect()}
+    assert got == {r.table_name: (r.removed_rows, r.nulled_rows) for r in counts.collect()}
+    for n in names:
+        merged = read_state(spark, f"{scratch}/{n}", n)
+        assert merged.exceptAll(new[n]).count() == 0 and new[n].exceptAll(merged).count() == 0
