@@ -27,7 +27,7 @@ from gigspark.session import checkpoint_root
 
 PASSAGE = 50
 ANCHOR = 24
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
 NO_ID = (1 << 63) - 1
 LEAD_BYTES, REST_BYTES = 5, 6
 SPANS = "array<struct<first:int,n:int>>"
@@ -210,7 +210,7 @@ def _compared(docs: DataFrame, stretches: Callable[..., Stretches], columns: lis
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch.column(2), 8 << 20):
+            for a, b in blocks(batch.column(2)):
                 yield _dealt(stretches(*_inputs(batch.slice(a, b - a))), shared.value)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -283,7 +283,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     unsettled = _by_document(stretches.filter("not repeated"))
     open_docs, open_passages = stretches.filter("not repeated").agg(F.count_distinct("doc", "tag"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_buckets = 1 + open_passages // (BUCKET_BYTES // 16)
+    n_buckets = 1 + open_passages // (BUCKET_BYTES // 12)
     few = F.broadcast(unsettled.filter(one_in(open_docs // (16 * n_buckets))))
     joined = source.join(unsettled, ["doc", "tag"], "left")
     passages = _compared(joined, single_passages, [*columns, "spans"], source.join(few, ["doc", "tag"]), n_buckets)
