@@ -40,11 +40,13 @@ def python_date(as_of: str | _dt.datetime | _dt.date | None = None) -> _dt.date:
 
 
 def python_ts(as_of: str | _dt.datetime | None = None) -> _dt.datetime:
+    """The reporting instant with its zone, UTC unless given, so that literals made of it do not
+    depend on the time zone of the machine."""
     if as_of is None:
         as_of = SNAPSHOT_AS_OF
-    if isinstance(as_of, _dt.datetime):
-        return as_of
-    return _dt.datetime.fromisoformat(str(as_of).strip().replace("T", " ").rstrip("Z"))
+    if not isinstance(as_of, _dt.datetime):
+        as_of = _dt.datetime.fromisoformat(str(as_of).strip())
+    return as_of if as_of.tzinfo else as_of.replace(tzinfo=_dt.timezone.utc)
 
 
 def clamp_days(days, default: int, cap: int | None = None, negative_is_default: bool = True) -> int:

@@ -40,7 +40,7 @@ def post_jobs(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     reqs = requests_of(api_requests, "/jobs/")
     skills_t = J.type_of("skills")
     ok = (J.is_object() & J.is_str("title") & J.is_str("description") & J.is_num("budget")
-          & (skills_t.isNull() | (skills_t == "VOID") | J.is_str_array("skills"))
+          & (skills_t.isNull() | J.is_str_array("skills"))
           & _title_ok(J.str("title")) & (F.length(J.str("description")) >= 20) & (J.num("budget") > 0)
           & F.col("actor_id").isNotNull())
     r = reqs.select("request_id", "actor_id", "received_at", F.coalesce(ok, F.lit(False)).alias("ok"),

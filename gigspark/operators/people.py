@@ -233,7 +233,7 @@ def erasure_changes(tables: dict[str, DataFrame], user_ids: DataFrame) -> dict[s
               .withColumn("verifier_id", F.lit(None).cast("string")).select(*shots.columns))
     empty = {n: tables[n].limit(0) for n in tables}
     return {
-        "users": (empty["users"], gone.select(F.col("uid").alias("id"))),
+        "users": (empty["users"], hit(users, "id", gone).select("id")),
         "user_roles": (empty["user_roles"], hit(user_roles, "user_id", gone).select("user_id", "role_id")),
         "shifts": (empty["shifts"], gone_shifts),
         "screenshots": (nulled, gone_shots),

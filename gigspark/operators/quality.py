@@ -119,8 +119,8 @@ def mark_violations(tables: dict[str, DataFrame], violations: DataFrame) -> dict
     for name in CHECKED_TABLES:
         df = tables[name].withColumn("_rid", _row_id(name))
         v = (violations.filter(F.col("table_name") == name)
-             .groupBy(F.col("row_id").alias("_rid"))
+             .groupBy(F.col("row_id").alias("_bad"))
              .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("violations")))
-        out[name] = (df.join(v, "_rid", "left").drop("_rid")
+        out[name] = (df.join(v, F.col("_rid").eqNullSafe(F.col("_bad")), "left").drop("_rid", "_bad")
                      .withColumn("quarantined", F.col("violations").isNotNull()))
     return out

@@ -78,12 +78,24 @@ def _parse_csv_date(t: Column) -> Column:
                F.coalesce(F.try_to_date(t, "M/d/yyyy"), F.try_to_date(t, "d/M/yyyy"))))
 
 
+#: Control characters that stand for the line ends and commas outside quotes.
+LINE_MARK, FIELD_MARK = "\x1e", "\x1f"
+
+
+def csv_lines(body: Column) -> Column:
+    """The lines of a CSV text, with ``FIELD_MARK`` between fields. Every other part between quote
+    characters is outside quotes; only there do commas and line ends count."""
+    parts = F.split(F.translate(F.coalesce(body, F.lit("")), LINE_MARK + FIELD_MARK, ""), '"')
+    marked = F.transform(parts, lambda part, i: F.when(
+        i % 2 == 0, F.translate(F.regexp_replace(part, r"\r?\n", LINE_MARK), ",", FIELD_MARK)).otherwise(part))
+    return F.split(F.array_join(marked, '"'), LINE_MARK)
+
+
 def csv_cells(line: Column) -> Column:
-    """The fields of one CSV line: split on commas outside double quotes, then surrounding
-    quotes removed and doubled quotes undone. Empty fields are null."""
-    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return F.transform(parts, lambda x: F.nullif(
-        F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"'), F.lit("")))
+    """The fields of one of the ``csv_lines``, without surrounding quotes and with doubled quotes
+    undone. Empty fields are null."""
+    return F.transform(F.split(line, FIELD_MARK), lambda x: F.nullif(
+        F.replace(F.regexp_replace(x, r'^"|"\z', ""), F.lit('""'), F.lit('"')), F.lit("")))
 
 
 def shift_csv_uploads(spark, path: str, worker_id: str | None = None, as_of=None) -> DataFrame:
@@ -109,8 +121,7 @@ def shift_csv_uploads(spark, path: str, worker_id: str | None = None, as_of=None
 def csv_files(api_requests: DataFrame) -> DataFrame:
     """Every CSV upload once, with its non-blank lines and the header's field names."""
     reqs = requests_of(api_requests, "/shifts/import-csv")
-    lines = F.split(F.coalesce(F.col("body"), F.lit("")), r"\r?\n")
-    nonblank = F.filter(lines, lambda x: F.trim(x) != F.lit(""))
+    nonblank = F.filter(csv_lines(F.col("body")), lambda x: F.trim(x) != F.lit(""))
     files = reqs.select("request_id", "actor_id", "received_at", "file_name", nonblank.alias("lines"))
     return files.withColumn("header", csv_cells(F.coalesce(F.try_element_at(F.col("lines"), F.lit(1)), F.lit(""))))
 
@@ -138,11 +149,13 @@ def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     for name in REQUIRED_CSV:
         has_all = has_all & F.array_contains(F.col("header"), F.lit(name))
     csv_name = F.coalesce(F.col("file_name").endswith(".csv"), F.lit(False))
-    files = parsed.withColumn("csv_name", csv_name).withColumn("accepted", csv_name & has_all)
+    files = parsed.withColumn("csv_name", csv_name).withColumn(
+        "accepted", csv_name & has_all & F.col("actor_id").isNotNull())
     refused = files.filter(~F.col("accepted")).select(
         "request_id", F.col("actor_id").alias("worker_id"), F.lit(None).cast("int").alias("row"),
         F.lit("refused").alias("status"),
-        F.when(~F.col("csv_name"), F.lit("not a .csv file"))
+        F.when(F.col("actor_id").isNull(), F.lit("no authenticated worker"))
+        .when(~F.col("csv_name"), F.lit("not a .csv file"))
         .otherwise(F.lit("missing required column")).alias("reason"))
     rows = csv_rows(files.filter("accepted"))
 
@@ -151,19 +164,20 @@ def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, Dat
 
     def num(c):
         t = F.trim(F.col(c))
-        return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,9)"))
+        return F.when(t.rlike(PLAIN_DECIMAL), F.round(t.try_cast("decimal(38,9)"), 2))
 
     sd = _parse_csv_date(F.trim(F.col("shift_date")))
     hours, gross, ded = num("hours_worked"), num("gross_earned"), num("platform_deductions")
     net_given = ~blank("net_received")
     net = F.when(net_given, num("net_received")).otherwise(gross - ded)
-    bad_number = (hours.isNull() | gross.isNull() | ded.isNull() | (net_given & num("net_received").isNull())
-                  | _to_money(hours, 6).isNull() | _to_money(gross).isNull() | _to_money(ded).isNull())
+    bad_number = (hours.isNull() | gross.isNull() | ded.isNull() | _to_money(hours, 6).isNull()
+                  | _to_money(gross).isNull() | _to_money(ded).isNull())
     reason = first_reason((blank("platform"), "missing platform"),
                           (sd.isNull(), "invalid date"),
                           (sd > F.to_date("received_at"), "Future date"),
                           (bad_number, "invalid number"),
                           (hours <= 0, "Invalid hours"),
+                          (net_given & _to_money(num("net_received")).isNull(), "invalid number"),
                           ((gross < 0) | (ded < 0) | (net < 0) | _to_money(net).isNull(), "negative amount"))
     checked = rows.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -178,14 +192,16 @@ def import_shift_csv(api_requests: DataFrame) -> tuple[DataFrame, DataFrame, Dat
         F.when(ok & ~blank("notes"), F.col("notes")).alias("notes"),
         "received_at")
     results = typed.unionByName(refused, allowMissingColumns=True)
-    return results.drop("received_at"), csv_report(results), csv_new_shifts(results)
+    return results.drop("received_at"), csv_report(results, parsed), csv_new_shifts(results)
 
 
-def csv_report(results: DataFrame) -> DataFrame:
-    """Per file: imported_count, whether it was refused, and the (row, reason) errors."""
-    return (results.groupBy("request_id")
+def csv_report(results: DataFrame, files: DataFrame) -> DataFrame:
+    """For every one of ``files``, also those without data rows: imported_count, whether it was
+    refused, and the (row, reason) errors."""
+    rows = files.select("request_id").join(results.select("request_id", "status", "row", "reason"), "request_id", "left")
+    return (rows.groupBy("request_id")
             .agg(F.count_if(F.col("status") == "imported").alias("imported_count"),
-                 F.max(F.col("status") == "refused").alias("refused"),
+                 F.coalesce(F.max(F.col("status") == "refused"), F.lit(False)).alias("refused"),
                  F.array_sort(F.collect_list(F.when(F.col("status") == "error",
                                                     F.struct("row", "reason")))).alias("errors")))
 

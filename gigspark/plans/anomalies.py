@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gigspark.operators import anomalies as an
 from gigspark.sources import payloads
-from gigspark.session import checkpoint_root
+from gigspark.session import checkpoint_root, output_dir
 from gigspark.sources.tables import Tables
 
 
@@ -28,7 +28,9 @@ def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shift_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _ = payloads.read_shift_payloads(Tables(spark, tables_dir).api_requests)
+    """Posted shifts as typed rows; the ids of rejected requests are written as JSON."""
+    rows, rejected = payloads.read_shift_payloads(Tables(spark, tables_dir).api_requests)
+    rejected.write.json(f"{output_dir(spark, 'read_shift_payloads')}/rejected")
     return rows
 
 
@@ -37,7 +39,9 @@ def anomaly_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed once and materialised, since both the typed rows and the status read them."""
     checkpoint_root(spark)
     parsed = payloads.parse_payloads(Tables(spark, tables_dir).api_requests).checkpoint(eager=True)
-    rows, _ = payloads.read_shift_payloads(None, parsed)
+    rows, rejected = payloads.read_shift_payloads(None, parsed)
+    bodies = Tables(spark, tables_dir).api_requests.select("request_id", "body").dropDuplicates(["request_id"])
+    rejected.join(bodies, "request_id").write.json(f"{output_dir(spark, 'anomaly_payload_report')}/quarantine")
     shaped = rows.select("request_id", F.col("id").alias("shift_id"), "platform", "shift_date",
                          "hours_worked", "gross_earned", "platform_deductions", "net_received",
                          "position")

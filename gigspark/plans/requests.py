@@ -100,7 +100,7 @@ def import_shift_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     received = shift_ingest.csv_files(t.api_requests).select("request_id", "received_at")
     rows.join(received, "request_id").write.mode("errorifexists").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
-    shift_ingest.csv_report(written).write.mode("errorifexists").json(f"{out}/report")
+    shift_ingest.csv_report(written, received).write.mode("errorifexists").json(f"{out}/report")
     write_added_rows(spark, shift_ingest.csv_new_shifts(written), f"{out}/shifts", "shifts", tables_dir)
     return written.select(
         "request_id", "worker_id", "row", "status", "reason", "platform", "shift_date", "hours_worked",

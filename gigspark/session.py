@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -32,12 +33,14 @@ def build_session(master: str | None = None, app_name: str = "gigspark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset (a
-    local session, as in tests) is a fresh local folder created and registered.
+    On a cluster this setting names storage every executor can reach, and must be set. Only a
+    local session gets a fresh local folder without it.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="gigspark-checkpoint-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -84,6 +84,31 @@ def test_csv_import_binds_by_header_and_reports_rows(spark):
     assert state.count() == 4
 
 
+def test_csv_quotes_hold_line_ends_and_files_without_rows_are_reported(spark):
+    head = "platform,shift_date,hours_worked,gross_earned,platform_deductions,notes\n"
+    rows = [request(1, "/shifts/import-csv", head + '"Zip, ""the"" ride",2024-01-05,8,100,10,"late\nshift"\n',
+                    content_type="text/csv", file_name="a.csv"),
+            request(2, "/shifts/import-csv", head + "P,2024-01-05,8,100,10," + '"' * 100_000 + "\n",
+                    content_type="text/csv", file_name="b.csv"),
+            request(3, "/shifts/import-csv", head, content_type="text/csv", file_name="c.csv"),
+            request(4, "/shifts/import-csv", head, actor=None, content_type="text/csv", file_name="d.csv")]
+    results, report, _ = shift_ingest.import_shift_csv(log(spark, rows))
+    got = {r.request_id: r for r in results.collect()}
+    assert (got[1].status, got[1].platform, got[1].notes) == ("imported", 'Zip, "the" ride', "late\nshift")
+    assert got[2].status == "imported" and 3 not in got and got[4].status == "refused"
+    assert {r.request_id: (r.imported_count, r.refused) for r in report.collect()} == {
+        1: (1, False), 2: (1, False), 3: (0, False), 4: (0, True)}
+
+
+def test_job_post_with_null_skills_is_invalid(spark):
+    body = {"title": "Night courier", "description": "Deliver parcels at night in town", "budget": 50}
+    rows = [request(1, "/jobs/", body), request(2, "/jobs/", {**body, "skills": None}),
+            request(3, "/jobs/", {**body, "skills": ["van"]})]
+    outcomes, new = jobs.post_jobs(log(spark, rows))
+    assert _outcomes(outcomes) == {1: ("accepted", None), 2: ("rejected", "invalid body"), 3: ("accepted", None)}
+    assert sorted(r.skills for r in new.collect()) == [[], ["van"]]
+
+
 def test_upsert_screenshots_insert_replace_and_last_wins(spark):
     shifts = table(spark, "shifts", [shift(1, worker="u1"), shift(2, worker="u1"), shift(3, worker="u2")])
     shots = table(spark, "screenshots", [{"id": "x", "shift_id": "s0001", "verifier_id": "v", "image_url": "old",
