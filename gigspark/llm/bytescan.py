@@ -22,7 +22,7 @@ def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def blocks(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges holding about ``max_bytes`` of text each, so that temporary arrays stay small
     whatever the batch holds. One longer text forms a range of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

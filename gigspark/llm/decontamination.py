@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from gigspark.llm.bytescan import blocks, packed
 
-GRAM = 8
+GRAM = 12
 PASSAGE = 80
-MAX_EDITS = 8
+MAX_EDITS = 4
 #: Shared q-grams that MAX_EDITS edits leave at least.
 LEAST_SHARED = PASSAGE - GRAM + 1 - GRAM * MAX_EDITS
 MATCH = "array<struct<item_id:long,start:long,length:long,edits:int>>"
@@ -41,7 +41,11 @@ class PassageIndex:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    return np.ndarray((max(0, len(data) - GRAM + 1),), "<u8", np.ascontiguousarray(data), 0, (1,))
+    """A hash of the GRAM bytes from every place: its first and last eight bytes."""
+    if len(data) < GRAM:
+        return np.zeros(0, np.uint64)
+    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
+    return words[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + words[GRAM - 8:]
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -101,8 +105,14 @@ def _search(index: PassageIndex, texts: pa.Array) -> list[list[dict]]:
     data, offsets = packed(texts)
     data = _FOLD[data]
     found: list[list[dict]] = [[] for _ in range(len(texts))]
+    seen: set[tuple[int, int]] = set()
     grams = _grams(data)
     hits = np.flatnonzero(index.present[_slot(grams)])
+    # A match has LEAST_SHARED hits within its length, so others are dropped before any look-up.
+    reach = PASSAGE + MAX_EDITS
+    many = np.searchsorted(hits, hits + reach) - np.arange(len(hits)) >= LEAST_SHARED
+    opened = np.concatenate([[0], np.cumsum(many)])
+    hits = hits[opened[1:] > opened[np.searchsorted(hits, hits - reach)]]
     wanted = grams[hits]
     low, high = np.searchsorted(index.grams, wanted, "left"), np.searchsorted(index.grams, wanted, "right")
     n = high - low
@@ -121,7 +131,7 @@ def _search(index: PassageIndex, texts: pa.Array) -> list[list[dict]]:
     likely = shared >= LEAST_SHARED
     doc, passage, band = doc[likely], passage[likely], band[likely]
     start = band // 2 * 2 * MAX_EDITS - band % 2 * MAX_EDITS - PASSAGE - MAX_EDITS
-    reach = PASSAGE + 4 * MAX_EDITS
+    reach = PASSAGE + 4 * MAX_EDITS  # with the edits that may lie before and after
     padded = np.concatenate([data, np.zeros(1, np.uint8)])
     for a in range(0, len(doc), 20_000):
         part = slice(a, a + 20_000)
@@ -130,6 +140,9 @@ def _search(index: PassageIndex, texts: pa.Array) -> list[list[dict]]:
         edits = banded_edits(index.passages[passage[part]], padded[np.where(outside, len(data), at)])
         for i in np.flatnonzero(edits <= MAX_EDITS):
             d = doc[a + i]
+            if (d, passage[a + i]) in seen:  # by the other of two overlapping bands
+                continue
+            seen.add((d, passage[a + i]))
             first = max(int(start[a + i] + 2 * MAX_EDITS), int(offsets[d])) - int(offsets[d])
             found[d].append({"item_id": int(index.items[passage[a + i]]), "start": first, "length": PASSAGE,
                              "edits": int(edits[i])})
