@@ -204,4 +204,5 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> C
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
 
-    return parse(F.col(text_col))
+    # Marked as not repeatable, so that a filter on the result does not make Spark parse every text twice.
+    return parse.asNondeterministic()(F.col(text_col))
