@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigspark.session import checkpoint_root
+
 #: Titles before a name, by the script and gender of the name that follows.
 TITLES = {
     ("latin", "male"): ["Mr", "Herr", "Monsieur", "Señor", "Don"],
@@ -140,11 +142,12 @@ def _likely(texts: pa.Array) -> list[bool]:
     return pc.fill_null(pc.match_substring_regex(texts, HINT), False).to_pylist()
 
 
-def collisions(docs: DataFrame, key: bytes, text_col: str = "text", attempts: int = 8) -> dict[tuple[str, str], int]:
+def collisions(docs: DataFrame, key: bytes, text_col: str = "text") -> dict[tuple[str, str], int]:
     """Entities that need a later attempt to get a replacement of their own.
 
-    All different entities are compared on their replacements; of those that share one, the first in
-    order keeps it. Replacements have 40 bits or more, so these are few at any size.
+    All different entities are compared on their replacements. Of those that share one, the first in
+    order keeps it and the others draw again, until no two agree. Replacements have 32 bits or more, so
+    these are few.
     """
     @F.arrow_udf("array<struct<kind:string,value:string>>")
     def entities(texts: pa.Array) -> pa.Array:
@@ -153,24 +156,24 @@ def collisions(docs: DataFrame, key: bytes, text_col: str = "text", attempts: in
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
         return pa.array([[{"kind": k, "value": v} for k, v in r if k in ("email", "secret") or k[:4] == "name"] for r in rows], kind)
 
+    checkpoint_root(docs.sparkSession)
+    found = docs.select(F.inline(entities(F.col(text_col)))).distinct().checkpoint()
     again: dict[tuple[str, str], int] = {}
-
-    @F.arrow_udf("string")
-    def drawn(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        return pa.array([surrogate(key, k, v, again.get((k, v), 0))
-                         for k, v in zip(kinds.to_pylist(), values.to_pylist(), strict=True)], pa.string())
-
-    found = docs.select(F.inline(entities(F.col(text_col)))).distinct()
-    clashes = (found.withColumn("new", drawn("kind", "value")).groupBy("kind", "new")
-               .agg(F.count("*").alias("n"), F.min("value").alias("first")).filter("n > 1"))
-    if not (shared := clashes.collect()):
-        return again
-    # Drawn again one by one until each differs from all others of the clashing group.
-    for row in shared:
-        same = found.filter(F.col("kind") == row["kind"]).withColumn("new", drawn("kind", "value"))
-        for i, r in enumerate(same.filter((F.col("new") == row["new"]) & (F.col("value") != row["first"])).orderBy("value").collect()):
-            again[r["kind"], r["value"]] = i % attempts + 1
-    return again
+    while True:
+        tried = dict(again)
+
+        @F.arrow_udf("string")
+        def drawn(kinds: pa.Array, values: pa.Array) -> pa.Array:
+            return pa.array([surrogate(key, k, v, tried.get((k, v), 0))
+                             for k, v in zip(kinds.to_pylist(), values.to_pylist(), strict=True)], pa.string())
+
+        new = found.withColumn("new", drawn("kind", "value"))
+        shared = new.groupBy("kind", "new").agg(F.count("*").alias("n"), F.min("value").alias("first")).filter("n > 1")
+        late = new.join(shared, ["kind", "new"]).filter("value != first").select("kind", "value").collect()
+        if not late:
+            return again
+        for row in late:
+            again[row["kind"], row["value"]] = again.get((row["kind"], row["value"]), 0) + 1
 
 
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
