@@ -138,6 +138,42 @@ def apply_to_jobs(api_requests: DataFrame, jobs: DataFrame) -> tuple[DataFrame,
     return outcomes, new.select(*SCHEMAS["applications"].fieldNames())
 
 
+def settle_jobs(api_requests: DataFrame, jobs: DataFrame,
+                applications: DataFrame) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
+    """Apply edits, deletions and applications in one arrival order: what comes after a job's accepted
+    deletion finds no job. Returns (outcomes with ``applications_after``, per table the inserted or
+    replaced rows and the deleted keys)."""
+    deletions, _, _ = delete_jobs(api_requests, jobs, applications)
+    edits, edited, state = patch_jobs(api_requests, jobs)
+    requests, new = apply_to_jobs(api_requests, jobs)
+    every = None
+    for kind, part in (("delete", deletions), ("edit", edits), ("apply", requests)):
+        part = part.select("request_id", "job_id", "reason", F.lit(kind).alias("kind"))
+        every = part if every is None else every.unionByName(part)
+    arrivals = api_requests.select("request_id", "received_at", "route").dropDuplicates(["request_id"])
+    stored = (jobs.select(F.col("id").alias("job_id")).distinct()
+              .join(applications.groupBy("job_id").agg(F.count("*").alias("stored")), "job_id", "left")
+              .select("job_id", F.coalesce("stored", F.lit(0)).alias("stored")))
+    own = F.coalesce("job_id", F.concat(F.lit("request "), F.col("request_id").cast("string")))
+    so_far = Window.partitionBy(own).orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    accepted = F.col("reason").isNull()
+    r = (every.dropDuplicates(["request_id"]).join(arrivals, "request_id").join(stored, "job_id", "left")
+         .withColumn("removes", accepted & (F.col("kind") == "delete"))
+         .withColumn("gone", F.max("removes").over(so_far))
+         .withColumn("applied", F.sum((accepted & (F.col("kind") == "apply")).cast("int")).over(so_far)))
+    late = F.col("gone") & ~F.col("removes") & ~F.col("reason").eqNullSafe("invalid body")
+    left = F.when(F.col("gone") | F.col("stored").isNull(), 0).otherwise(F.col("stored") + F.col("applied"))
+    outcomes = (r.withColumn("reason", F.when(late, "not found").otherwise(F.col("reason")))
+                .select("request_id", "route", *outcome_cols(F.col("reason")), "job_id",
+                        left.cast("bigint").alias("applications_after")))
+    gone = deletions.filter(accepted).select("job_id").distinct()
+    gone_ids = gone.select(F.col("job_id").alias("id"))
+    kept = state.join(edited.select("id"), "id", "left_semi").join(gone_ids, "id", "left_anti")
+    return outcomes, {"jobs": (kept.select(*jobs.columns), gone_ids),
+                      "applications": (new.join(gone, "job_id", "left_anti").select(*applications.columns),
+                                       applications.join(gone, "job_id", "left_semi").select("id"))}
+
+
 def list_applicants(applications: DataFrame, jobs: DataFrame, requests: DataFrame) -> DataFrame:
     """Applications of the requested jobs (columns job_id, actor_id) that the requester owns."""
     owned = (requests.select("job_id", F.col("actor_id").alias("owner_id")).distinct()

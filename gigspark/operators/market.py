@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gigspark.functions.common import (clamp_days, python_date, python_ts, round_half_up,
                                        since_date)
 from gigspark.functions.quantiles import exact_median
+from gigspark.session import checkpoint_root
 
 NOT_ENOUGH_DATA = "Not enough data in this zone for a reliable median"
 
@@ -182,6 +183,38 @@ def anonymized_shifts(shifts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 
+def _plain(c: str) -> Column:
+    """Lower-cased, trimmed, with inner white space as one blank."""
+    spaced = F.regexp_replace(F.col(c), r"(?U)\s+", " ")
+    return F.lower(F.trim(spaced))
+
+
+def platform_scorecard(shifts: DataFrame, grievances: DataFrame) -> DataFrame:
+    """Commission, hourly pay and complaints per platform and month, with the commission of the month
+    before, so that fee rises show beside the complaints that follow them."""
+    checkpoint_root(shifts.sparkSession)
+    key = ["platform", "first_day"]
+    gross, hours = F.col("gross_earned").cast("double"), F.col("hours_worked").cast("double")
+    pay = (shifts.withColumn("platform", _plain("platform")).withColumn("first_day", F.trunc("shift_date", "month"))
+           .groupBy(*key).agg(
+               F.count("*").alias("shifts_count"), F.count_distinct("worker_id").alias("worker_count"),
+               F.avg(F.when(gross > 0, F.col("platform_deductions").cast("double") / gross * 100)).alias("commission_pct"),
+               F.avg(F.when(hours > 0, F.col("net_received").cast("double") / hours)).alias("hourly_rate")).checkpoint())
+    complaints = (grievances.select(_plain("platform").alias("platform"), F.trunc("created_at", "month").alias("first_day"))
+                  .groupBy(*key).agg(F.count("*").alias("complaint_count")))
+    prior = pay.select("platform", F.add_months("first_day", 1).alias("first_day"),
+                       F.col("commission_pct").alias("prior_commission_pct"))
+    rows = (pay.unionByName(complaints, allowMissingColumns=True).unionByName(prior, allowMissingColumns=True)
+            .groupBy(*key).agg(*[F.max(c).alias(c) for c in (
+                "shifts_count", "worker_count", "commission_pct", "prior_commission_pct", "hourly_rate", "complaint_count")])
+            .filter("shifts_count IS NOT NULL OR complaint_count IS NOT NULL")
+            .fillna(0, ["shifts_count", "worker_count", "complaint_count"]))
+    return rows.select("platform", F.date_format("first_day", "yyyy-MM").alias("month"), "shifts_count", "worker_count",
+                       "commission_pct", "prior_commission_pct", "hourly_rate", "complaint_count",
+                       F.when(F.col("shifts_count") > 0, F.col("complaint_count") / F.col("shifts_count") * 1000)
+                       .alias("complaints_per_1000_shifts"))
+
+
 # Reference SQL (DuckDB dialect) for the reports above at the snapshot instant
 # 2024-04-29 12:00:00 UTC with default parameters; tables are views under their own names.
 

@@ -82,3 +82,8 @@ def market_report(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def platform_scorecard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return market.platform_scorecard(t.shifts, t.grievances)

@@ -1,161 +1,145 @@
 """Apply the whole request log to the snapshot, at once or resumably in arrival batches.
 
-Within a route, requests take effect in arrival order (received_at, then request_id), exactly
-as the route's own operator defines. Across routes the log is applied in dependency phases:
-registrations, user and profile edits, shift submissions and CSV imports, screenshot uploads,
-verifier decisions, complaints, comments, advocate tags, job posts, edits, applications and
-deletions; scoring requests change no table and are reported only. Every phase reads the states
-produced by the phases before it.
-
-The resumable form splits the log into batches of ``batch_hours`` arrival hours. Each batch reads the state written
-by the previous batch, writes its own state and outcomes, and then a commit marker; on restart
-batches with a marker are skipped, so every request takes effect exactly once.
+Requests take effect in arrival order (received_at, then request_id). Only two groups of routes act
+on each other's results: uploads with decisions, and job edits with deletions and applications. Each
+group is settled as one sequence; the other routes only add rows or edit their own, so their order
+among each other cannot show. One batch and many therefore give the same outcomes and tables.
+
+Only changes are written: inserted and replaced rows and deleted keys, merged with the snapshot on
+read by ``gigspark.sources.tables.read_state``.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigspark.operators import evidence_writes, grievance_writes, jobs, people, shift_ingest
 from gigspark.session import checkpoint_root, output_dir
 from gigspark.sources import payloads
-from gigspark.sources.schemas import SNAPSHOT_TABLES
-from gigspark.sources.tables import Tables, read_written_table, write_table
+from gigspark.sources.schemas import KEYS, SNAPSHOT_TABLES
+from gigspark.sources.tables import (Tables, path_exists, read_deleted_keys, read_state, read_written_table,
+                                     write_changes)
+
+#: Per table: whole rows to insert or replace, and keys to delete, if any.
+Changes = dict[str, tuple[DataFrame, DataFrame | None]]
 
 
 def _tag(outcomes: DataFrame, route: str) -> DataFrame:
     return outcomes.select("request_id", F.lit(route).alias("route"), "outcome", "reason")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a phase's result in the shared checkpoint folder so that later phases read
-    it instead of re-deriving every earlier phase."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-class _Phases(dict):
-    """Table states; every assignment is materialised."""
-
-    def __setitem__(self, name, df):
-        super().__setitem__(name, _cut(df))
-
-
-def apply_log(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """One outcome per request and the new state of every table."""
-    t = _Phases()
-    for name, df in tables.items():
-        dict.__setitem__(t, name, df)
-    api_requests = _cut(api_requests.dropDuplicates(["request_id"]))
-    out = []
-    o, new_users, new_links = people.register_users(api_requests, t["users"], t["roles"])
-    t["users"] = t["users"].unionByName(new_users)
-    t["user_roles"] = t["user_roles"].unionByName(new_links)
-    out.append(_tag(o, "/auth/register"))
-    o, _, t["users"] = people.patch_users(api_requests, t["users"])
-    out.append(_tag(o, "/auth/me"))
-    o, _, t["user_profiles"] = people.upsert_profiles(api_requests, t["user_profiles"])
-    out.append(_tag(o, "/users/me"))
-    o, new_shifts = shift_ingest.record_shifts(api_requests)
-    t["shifts"] = t["shifts"].unionByName(new_shifts)
-    out.append(_tag(o, "/shifts"))
-    rows, _, imported = shift_ingest.import_shift_csv(api_requests)
-    t["shifts"] = t["shifts"].unionByName(imported)
-    per_file = rows.groupBy("request_id").agg(
-        F.max(F.col("status") == "refused").alias("refused"), F.count_if(F.col("status") == "imported").alias("n"))
-    out.append(per_file.select("request_id", F.lit("/shifts/import-csv").alias("route"),
-                               F.when(F.col("refused"), "rejected").otherwise("accepted").alias("outcome"),
-                               F.when(F.col("refused"), F.lit("refused")).alias("reason")))
-    o, t["screenshots"] = evidence_writes.upsert_screenshots(t["screenshots"], t["shifts"], api_requests)
-    out.append(_tag(o, "/screenshots"))
-    o, t["screenshots"] = evidence_writes.apply_verifications(t["screenshots"], api_requests)
-    out.append(_tag(o, "/screenshots/{id}/verify"))
-    o, new_g, new_t = grievance_writes.ingest_grievances(api_requests, t["users"])
-    t["grievances"] = t["grievances"].unionByName(new_g)
-    t["grievance_tags"] = t["grievance_tags"].unionByName(new_t)
-    out.append(_tag(o, "/grievances"))
-    o, new_c = grievance_writes.ingest_comments(api_requests, t["grievances"])
-    t["grievance_comments"] = t["grievance_comments"].unionByName(new_c)
-    out.append(_tag(o, "/grievances/{id}/comments"))
-    o, new_t = grievance_writes.add_advocate_tags(api_requests, t["grievances"], t["grievance_tags"],
-                                                  t["user_roles"], t["roles"])
-    t["grievance_tags"] = t["grievance_tags"].unionByName(new_t)
-    out.append(_tag(o, "/grievances/{id}/tag"))
-    o, new_jobs = jobs.post_jobs(api_requests)
-    t["jobs"] = t["jobs"].unionByName(new_jobs)
-    out.append(_tag(o, "/jobs/"))
-    o, _, t["jobs"] = jobs.patch_jobs(api_requests, t["jobs"])
-    out.append(_tag(o, "/jobs/{id}"))
-    o, new_apps = jobs.apply_to_jobs(api_requests, t["jobs"])
-    t["applications"] = t["applications"].unionByName(new_apps)
-    out.append(_tag(o, "/jobs/{id}/apply"))
-    o, t["jobs"], t["applications"] = jobs.delete_jobs(api_requests, t["jobs"], t["applications"])
-    out.append(_tag(o, "/jobs/{id}"))
-    parsed = payloads.parse_payloads(api_requests)
-    out.append(parsed.select("request_id", F.lit("/anomaly/detect").alias("route"),
-                             F.when(F.col("ok"), "accepted").otherwise("rejected").alias("outcome"),
-                             F.when(~F.col("ok"), F.lit("invalid body")).alias("reason")))
-    outcomes = out[0]
-    for o in out[1:]:
-        outcomes = outcomes.unionByName(o)
-    return outcomes, dict(t)
-
-
-def _write_state(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    for name, df in tables.items():
-        write_table(df, f"{path}/{name}", name)
-    return {name: read_written_table(spark, f"{path}/{name}", name) for name in tables}
+def apply_log(t: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, Changes]:
+    """One outcome per request, and what changes in the tables ``t``."""
+    checkpoint_root(api_requests.sparkSession)
+    log = api_requests.dropDuplicates(["request_id"]).checkpoint()
+    changes: Changes = {}
+    registered, new_users, links = people.register_users(log, t["users"], t["roles"])
+    new_users = new_users.checkpoint()
+    users = t["users"].unionByName(new_users)
+    patched, touched, edited = people.patch_users(log, users)
+    touched_ids = touched.select("id").unionByName(new_users.select("id")).distinct()
+    changes["users"] = edited.join(touched_ids, "id", "left_semi"), None
+    changes["user_roles"] = links, None
+    profiled, profiles, _ = people.upsert_profiles(log, t["user_profiles"])
+    changes["user_profiles"] = profiles, None
+    recorded, shifts = shift_ingest.record_shifts(log)
+    rows, _, imported = shift_ingest.import_shift_csv(log)
+    shifts = shifts.unionByName(imported).checkpoint()
+    changes["shifts"] = shifts, None
+    files = log.filter(F.col("route") == "/shifts/import-csv").select("request_id")
+    refused = F.col("refused")
+    uploaded = shift_ingest.csv_report(rows, files).select(
+        "request_id", F.when(refused, "rejected").otherwise("accepted").alias("outcome"),
+        F.when(refused, "refused").alias("reason"))
+    evidence, screenshots = evidence_writes.settle_evidence(t["screenshots"], t["shifts"].unionByName(shifts), log)
+    changes["screenshots"] = screenshots, None
+    complained, grievances, tags = grievance_writes.ingest_grievances(log, users)
+    grievances = grievances.checkpoint()
+    changes["grievances"] = grievances, None
+    grievances = t["grievances"].unionByName(grievances)
+    commented, comments = grievance_writes.ingest_comments(log, grievances)
+    changes["grievance_comments"] = comments, None
+    tagged, more_tags = grievance_writes.add_advocate_tags(
+        log, grievances, t["grievance_tags"].unionByName(tags), t["user_roles"].unionByName(links), t["roles"])
+    changes["grievance_tags"] = tags.unionByName(more_tags), None
+    posted, new_jobs = jobs.post_jobs(log)
+    new_jobs = new_jobs.checkpoint()
+    board, board_changes = jobs.settle_jobs(log, t["jobs"].unionByName(new_jobs), t["applications"])
+    edited_jobs, gone = board_changes["jobs"]
+    unedited = new_jobs.join(edited_jobs.select("id").unionByName(gone), "id", "left_anti")
+    changes |= board_changes | {"jobs": (edited_jobs.unionByName(unedited.select(*edited_jobs.columns)), gone)}
+    scored = payloads.parse_payloads(log).select(
+        "request_id", F.when(F.col("ok"), "accepted").otherwise("rejected").alias("outcome"),
+        F.when(~F.col("ok"), "invalid body").alias("reason"))
+    outcomes = (evidence.select("request_id", "route", "outcome", "reason")
+                .unionByName(board.select("request_id", "route", "outcome", "reason")))
+    for route, part in {"/auth/register": registered, "/auth/me": patched, "/users/me": profiled, "/shifts": recorded,
+                        "/shifts/import-csv": uploaded, "/grievances": complained, "/grievances/{id}/comments": commented,
+                        "/grievances/{id}/tag": tagged, "/jobs/": posted, "/anomaly/detect": scored}.items():
+        outcomes = outcomes.unionByName(_tag(part, route))
+    return outcomes, changes
 
 
 def apply_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the whole log; write every new table state and the outcomes; return the outcomes."""
+    """Apply the whole log; write the changes of every table and the outcomes; return the outcomes."""
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "apply_request_log")
-    outcomes, new = apply_log({n: t[n] for n in SNAPSHOT_TABLES}, t.api_requests)
-    _write_state(spark, new, f"{out}/state")
-    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
+    outcomes, changes = apply_log({n: t[n] for n in SNAPSHOT_TABLES}, t.api_requests)
+    for name, (rows, deleted) in changes.items():
+        write_changes(spark, rows, f"{out}/state/{name}", name, tables_dir, deleted)
+    outcomes.write.parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def _with_earlier(spark: SparkSession, earlier: str, name: str, rows: DataFrame,
+                  deleted: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Changes since the snapshot: those of the batches before, written in ``earlier``, and new ones."""
+    key = KEYS[name]
+    before = read_written_table(spark, f"{earlier}/{name}", name)
+    replaced = rows.select(*key)
+    if deleted is not None:
+        replaced = replaced.unionByName(deleted.select(*key))
+        deleted = deleted.select(*key).unionByName(read_deleted_keys(spark, f"{earlier}/{name}", name))
+    return before.join(replaced.distinct(), key, "left_anti").select(*rows.columns).unionByName(rows), deleted
 
 
 def resume_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           stop_after: int | None = None, batch_hours: int = 4) -> DataFrame:
-    """Apply the log in arrival-hour batches, resuming after the last committed batch.
+                           stop_after: int | None = None, batch_hours: int = 6) -> DataFrame:
+    """Apply the log in batches of ``batch_hours`` arrival hours, after the last finished batch.
 
-    ``stop_after`` stops after that many newly applied batches (an interrupted run); calling
-    again with the same ``out_dir`` resumes. Returns the outcomes of all committed batches.
+    ``stop_after`` stops after that many newly applied batches; calling again with the same
+    ``out_dir`` goes on. Every attempt at a batch writes to a folder of its own and ends with a
+    marker, so one that was cut short is passed over and the batch applied anew. Returns the outcomes
+    of all finished batches.
     """
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "resume_request_log")
     start = F.unix_seconds("received_at") - F.unix_seconds("received_at") % (batch_hours * 3600)
     log = t.api_requests.withColumn("batch", F.date_format(F.timestamp_seconds(start), "yyyyMMddHH"))
-    batches = [r["batch"] for r in log.select("batch").distinct().orderBy("batch").collect()]
     state = {n: t[n] for n in SNAPSHOT_TABLES}
-    applied = 0
-    for b in batches:
-        base = f"{out}/batch={b}"
-        if _committed(spark, f"{base}/_COMMITTED"):
-            state = {n: read_written_table(spark, f"{base}/state/{n}", n) for n in SNAPSHOT_TABLES}
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        outcomes, new = apply_log(state, log.filter(F.col("batch") == b).drop("batch"))
-        state = _write_state(spark, {n: new[n] for n in SNAPSHOT_TABLES}, f"{base}/state")
-        outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
-        spark.createDataFrame([(b,)], "batch string").write.mode("overwrite").json(f"{base}/_COMMITTED")
-        applied += 1
-    done = [b for b in batches if _committed(spark, f"{out}/batch={b}/_COMMITTED")]
-    if not done:
-        return spark.createDataFrame([], "request_id bigint, route string, outcome string, reason string, batch string")
-    parts = [spark.read.parquet(f"{out}/batch={b}/outcomes").withColumn("batch", F.lit(b)) for b in done]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    result = spark.createDataFrame([], "request_id bigint, route string, outcome string, reason string, batch string")
+    earlier, applied = None, 0
+    for batch in [r["batch"] for r in log.select("batch").distinct().orderBy("batch").collect()]:
+        for n in count():
+            attempt = f"{out}/batch={batch}/attempt={n}"
+            done = path_exists(spark, f"{attempt}/finished/_SUCCESS")
+            if done or not path_exists(spark, attempt):
+                break
+        if not done:
+            if stop_after is not None and applied >= stop_after:
+                break
+            outcomes, changes = apply_log(state, log.filter(F.col("batch") == batch).drop("batch"))
+            outcomes.write.parquet(f"{attempt}/outcomes")
+            for name, (rows, deleted) in changes.items():
+                if earlier:
+                    rows, deleted = _with_earlier(spark, earlier, name, rows, deleted)
+                write_changes(spark, rows, f"{attempt}/{name}", name, tables_dir, deleted)
+            spark.createDataFrame([(batch,)], "batch string").write.json(f"{attempt}/finished")
+            applied += 1
+        earlier = attempt
+        state |= {n: read_state(spark, f"{attempt}/{n}", n) for n in SNAPSHOT_TABLES if n != "roles"}
+        result = result.unionByName(spark.read.parquet(f"{attempt}/outcomes").withColumn("batch", F.lit(batch)))
     return result

@@ -169,6 +169,22 @@ def apply_to_jobs_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                     {"applications": apps}, tables_dir)
 
 
+def settle_evidence_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Uploads and decisions in one arrival order; writes the changed screenshots."""
+    t = Tables(spark, tables_dir)
+    outcomes, changed = evidence_writes.settle_evidence(t.screenshots, t.shifts, t.api_requests)
+    return _publish_changes(spark, out_dir or output_dir(spark, "settle_evidence_log"), outcomes.drop("route"),
+                            {"screenshots": (changed, None)}, tables_dir)
+
+
+def settle_job_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job edits, deletions and applications in one arrival order; writes the changes of both tables."""
+    t = Tables(spark, tables_dir)
+    outcomes, changes = jobs.settle_jobs(t.api_requests, t.jobs, t.applications)
+    return _publish_changes(spark, out_dir or output_dir(spark, "settle_job_log"), outcomes.drop("route"),
+                            changes, tables_dir)
+
+
 def request_log_intake_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated, ranked log and quarantine requests whose body is unusable."""
     t = Tables(spark, tables_dir)

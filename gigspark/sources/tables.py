@@ -127,7 +127,7 @@ def write_changes(spark: SparkSession, upserts: DataFrame, out_path: str, name:
     return out_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
@@ -136,14 +136,14 @@ def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
     """A table state written by ``write_table`` (a full state), ``write_added_rows`` (base plus
     added rows) or ``write_changes`` (base merged with upserts and deletions on read)."""
     written = read_written_table(spark, out_path, name)
-    if not _exists(spark, f"{out_path}/_base"):
+    if not path_exists(spark, f"{out_path}/_base"):
         return written
     base_path = spark.read.json(f"{out_path}/_base").first()["base"]
     base = load_table(spark, base_path.rsplit("/", 1)[0], name)
     key = KEYS[name]
-    if _exists(spark, f"{out_path}/_deleted") or _exists(spark, f"{out_path}/_upsert"):
+    if path_exists(spark, f"{out_path}/_deleted") or path_exists(spark, f"{out_path}/_upsert"):
         gone = written.select(*key)
-        if _exists(spark, f"{out_path}/_deleted"):
+        if path_exists(spark, f"{out_path}/_deleted"):
             gone = gone.unionByName(read_deleted_keys(spark, out_path, name))
         base = base.join(gone.distinct(), key, "left_anti")
     return base.unionByName(written)
