@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from gigspark.llm.bytescan import blocks, packed
 
-GRAM = 12
+GRAM = 8
 PASSAGE = 80
-MAX_EDITS = 4
+MAX_EDITS = 8
 #: Shared q-grams that MAX_EDITS edits leave at least.
 LEAST_SHARED = PASSAGE - GRAM + 1 - GRAM * MAX_EDITS
 MATCH = "array<struct<item_id:long,start:long,length:long,edits:int>>"
@@ -41,11 +41,8 @@ class PassageIndex:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the GRAM bytes from every place: its first and last eight bytes."""
-    if len(data) < GRAM:
-        return np.zeros(0, np.uint64)
-    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
-    return words[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + words[GRAM - 8:]
+    """The GRAM bytes from every place, as one number."""
+    return np.ndarray((max(0, len(data) - GRAM + 1),), "<u8", np.ascontiguousarray(data), 0, (1,))
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:

@@ -81,6 +81,15 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(frame, benchmark).collect()} == {3, 4, 6, 7}
 
 
+def test_benchmark_passages_are_found_with_a_changed_word_in_each(spark):
+    item = words(60, 1)[:200]
+    changed = "".join("#####" + item[i + 5:i + 40] if i % 80 == 40 else item[i:i + 40] for i in range(0, 200, 40))
+    changed = changed[:60] + "##" + changed[62:140] + "##" + changed[142:]
+    frame = spark.createDataFrame([(1, f"{words(40, 2)} {changed} {words(40, 3)}"), (2, words(90, 4))], DOCS)
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.contaminated_documents(frame, benchmark).collect()} == {1}
+
+
 def test_banded_edits_match_the_full_table():
     rng = np.random.default_rng(1)
     passages = rng.integers(97, 100, (20, decontamination.PASSAGE), np.uint8)
