@@ -15,8 +15,9 @@ from gigspark.sources.tables import table_path
 #: Hosts with their subdomains and paths, and what is decided for them.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block")]
-#: Sites of unwanted pages, for addresses that no rule fits.
-LISTED_SITES = ["casino-win.example.org", "cheap-pills.example.com", "spam-farm.example.org"]
+#: Sites of unwanted pages, each listed under every ending, for addresses that no rule fits.
+UNWANTED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+SITE_ENDINGS = ["example.com", "example.net", "example.org"]
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,11 +56,15 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contaminated_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
 
 
+def listed_urls(spark: SparkSession) -> DataFrame:
+    """The table of listed URLs: the rules, and below them every unwanted site under each ending."""
+    sites = [(f"{site}.{ending}", "block", 1) for site in UNWANTED_SITES for ending in SITE_ENDINGS]
+    return spark.createDataFrame([(e, v, 2) for e, v in URL_RULES] + sites, "entry string, verdict string, priority int")
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed: by the longest rule that fits, else by listed sites."""
-    listed = spark.createDataFrame([(e, v, 2) for e, v in URL_RULES] + [(s, "block", 1) for s in LISTED_SITES],
-                                   "entry string, verdict string, priority int")
-    judged = url_filter.judge_urls(_read(spark, tables_dir, "pages"), listed)
+    judged = url_filter.judge_urls(_read(spark, tables_dir, "pages"), listed_urls(spark))
     return judged.select("page_id", "host", "path", F.when(F.col("priority") == 2, F.col("listed")).alias("rule"),
                          F.coalesce("verdict", F.lit("allow")).alias("verdict"))
 

@@ -165,6 +165,17 @@ def test_longest_listed_url_decides(spark):
                    3: ("notbad.org", "/x/", "org/", "allow"), 4: ("", "", None, None), 5: ("", "", None, None)}
 
 
+def test_unwanted_sites_are_blocked_under_every_ending(spark, scratch):
+    sites = ["casino-win", "cheap-pills", "spam-farm", "free-bets", "ads-track", "adult-x", "fine"]
+    urls = [f"https://www.{site}.example.{ending}/en/7" for site in sites for ending in ("com", "net", "org")]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/sites/pages.parquet")
+    got = queries.page_verdicts(spark, f"{scratch}/sites").collect()
+    assert {r.rule for r in got if r.host.endswith(".org")} == {"org/"}  # rules go before the listed sites
+    assert {urls[r.page_id] for r in got if r.verdict == "block"} == {u for u in urls if "fine" not in u and ".org/" not in u}
+    listed = {r.entry for r in queries.listed_urls(spark).collect()}
+    assert all(f"{site}.example.org" in listed for site in sites[:-1])
+
+
 def test_quality_counts_match_brute_force(spark):
     phrase = words(11, 3)
     rows = [(1, f"{phrase} x {phrase}\n{phrase}\n\n{phrase}"), (2, words(40, 1) + " # $$"), (3, None), (4, "\n \n"), (5, "a " * 30)]
