@@ -90,6 +90,30 @@ def test_benchmark_passages_are_found_with_a_changed_word_in_each(spark):
     assert {r.doc_id for r in decontamination.contaminated_documents(frame, benchmark).collect()} == {1}
 
 
+def test_benchmark_passages_are_found_wherever_they_begin():
+    rng = random.Random(5)
+    items = [(i, words(60, i)[:n]) for i, n in enumerate([80, 119, 150, 230])]
+    index = decontamination.build_index(items)
+    copies = []
+    for item, text in items:
+        for at in range(len(text) - decontamination.PASSAGE + 1):
+            copy = list(text[at:at + decontamination.PASSAGE])
+            for _ in range(at % 9):
+                i = rng.randrange(len(copy))
+                copy[i:i + 1] = rng.choice(["", "#", copy[i] + "#"])
+            copies.append((item, "".join(copy)))
+    found = decontamination._search(index, pa.array([f"{words(9, 50 + i)} {c}" for i, (_, c) in enumerate(copies)]))
+    assert all(item in {m["item_id"] for m in matches} for (item, _), matches in zip(copies, found, strict=True))
+
+
+def test_short_benchmark_texts_are_found(spark):
+    rows = [(1, "What is the capital of Peru?"), (2, "7 x 8 =?"), (3, "2+2=?"), (4, " "), (5, ""), (6, words(40, 1))]
+    docs = [(1, "Asked: what is the capitol of Peru? Lima."), (2, "so 7 x 8 =? 56"), (3, "2+2=?"), (4, "What is the cost of a pear?"), (5, " ")]
+    frame, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(rows, "item_id long, text string")
+    found = decontamination.contaminated_documents(frame, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 1), (2, 2, 0), (3, 3, 0)}
+
+
 def test_banded_edits_match_the_full_table():
     rng = np.random.default_rng(1)
     passages = rng.integers(97, 100, (20, decontamination.PASSAGE), np.uint8)
