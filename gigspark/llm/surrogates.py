@@ -41,7 +41,8 @@ ENTITY = re.compile(
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     rf"|(?:\b(?P<title>{'|'.join(sorted(_TITLE_OF, key=len, reverse=True))})\.? )(?P<name>(?=[A-ZÀ-ÞА-Я]){_NAME}(?: (?=[A-ZÀ-ÞА-Я]){_NAME})?)")
 #: What every entity has; texts without it are not searched.
-HINT = r"\d{3}|@|\d\.\d|" + "|".join(sorted(_TITLE_OF))
+HINT = (r"\p{Nd}{3}|@|\p{Nd}\.\p{Nd}|\p{Nd}(?:[ -]?\p{Nd}){12}|[0-9a-f]{32}|[0-9A-F]{32}|"
+        + "|".join(sorted(_TITLE_OF)))
 
 
 def _number(key: bytes, *parts: object) -> int:

@@ -149,6 +149,15 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert surrogates._luhn(card[:-1]) == int(card[-1])
 
 
+def test_each_kind_of_personal_data_is_found_alone(spark):
+    # All personal data here is made up for the test.
+    alone = ["ann@mail.example.com", "10.0.0.7", "555 01 234 5678", "(20) 555-0142", "4111111111111111", "41 11 11 11 11 11 11 11",
+             "4-1-1-1-1-1-1-1-1-1-1-1-1", "٤١ ١١ ١١ ١١ ١١ ١١ ١١ ١١", "ab12" * 8, "AB12" * 10, "Mrs. Smith", "Госпожа Иванова"]
+    rows = [(i, f"see {text} there") for i, text in enumerate(alone)]
+    got = surrogates.with_surrogates(spark.createDataFrame(rows, DOCS), "k", count_col="n").collect()
+    assert [alone[r.doc_id] for r in got if r.n == 0 or alone[r.doc_id] in r.text] == []
+
+
 def test_permutation_is_one_to_one():
     assert sorted(surrogates.permuted(b"k", "ip", i, 1000) for i in range(1000)) == list(range(1000))
 
