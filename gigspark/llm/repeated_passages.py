@@ -27,6 +27,9 @@ from gigspark.session import checkpoint_root
 
 PASSAGE = 50
 ANCHOR = 24
+#: Most passages in a stretch, so that GRAMS grams of ANCHOR bytes cover all of it.
+GRAMS = 5
+LONGEST = GRAMS * ANCHOR - PASSAGE + 1
 BUCKET_BYTES = 12 << 20
 NO_ID = (1 << 63) - 1
 LEAD_BYTES, REST_BYTES = 5, 6
@@ -62,6 +65,9 @@ def anchored_stretches(texts: pa.Array, doc: np.ndarray, tag: np.ndarray) -> Str
     whole = np.arange(count) + PASSAGE <= offsets[owner + 1]
     fresh = np.ones(count, bool)
     fresh[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+    # An anchor that repeats can go on for longer than the grams below reach.
+    place = np.arange(count)
+    fresh |= (place - np.maximum.accumulate(np.where(fresh, place, 0))) % LONGEST == 0
     first = np.flatnonzero(fresh & whole)
     ends = np.ones(count, bool)
     ends[:-1] = fresh[1:] | ~whole[1:]
@@ -70,7 +76,7 @@ def anchored_stretches(texts: pa.Array, doc: np.ndarray, tag: np.ndarray) -> Str
     grams = gram_hashes(data, ANCHOR)
     last = first + n + PASSAGE - 1 - ANCHOR
     rest = mix(n.astype(np.uint64))
-    for at in range(0, 2 * PASSAGE, ANCHOR):
+    for at in range(0, GRAMS * ANCHOR, ANCHOR):
         rest = mix(rest * np.uint64(0x9E3779B97F4A7C15) + grams[np.minimum(first + at, last)])
     return Stretches(_high(least[first], LEAD_BYTES), _high(rest, REST_BYTES), doc[owner[first]], tag[owner[first]],
                      first - offsets[owner[first]], n)

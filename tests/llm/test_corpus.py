@@ -54,6 +54,14 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_bytes):
     assert all(r.n_bytes - r.n_removed == len(want[i]) for i, r in got.items())
 
 
+def test_long_rules_of_one_character_are_compared_to_their_end(spark):
+    docs = []
+    for c in map(chr, range(33, 127)):
+        docs += [(len(docs), c * 200), (len(docs) + 1, c * 150 + " " + c * 49)]
+    got = repeated_passages.without_repeats(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == without_earlier(docs)
+
+
 def test_near_duplicates_form_classes(spark):
     base = [words(150, i) for i in range(4)]
     edited = base[0].split()
