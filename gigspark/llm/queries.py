@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigspark.llm import (decontamination, language, near_duplicates, packing, quality_model, quality_rules,
-                          repeated_passages, sharding, surrogates, url_filter)
+from gigspark.llm import (chat_format, collocations, decontamination, language, near_duplicates, packing, periodic_runs,
+                          quality_model, quality_rules, repeated_passages, sharding, surrogates, url_filter)
 from gigspark.session import output_dir
 from gigspark.sources.tables import table_path
 
@@ -96,3 +96,29 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of earlier ones: counts and a digest."""
     left = repeated_passages.without_repeats(_read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations of plain texts formatted for training, as digests of what can be read back."""
+    parts = conversations.withColumn("parts", chat_format.text_part(F.col("text")))
+    return chat_format.conversation_digests(chat_format.format_turns(parts))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with most repetitions, and
+    digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+    # Runs come by start, then period, so the first of equals stays. Fractions are compared crosswise.
+    most = F.reduce("runs", F.col("runs")[0], lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return (found.withColumn("most", F.when(F.size("runs") > 0, most))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in every language."""
+    return collocations.collocations(_read(spark, tables_dir, "documents"))

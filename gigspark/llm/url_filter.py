@@ -62,6 +62,12 @@ def bloom_words(keys: DataFrame, blocks: int) -> np.ndarray:
     return words
 
 
+def in_bloom(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether the filter may hold each of the hashes."""
+    mask = _bits(hashes)
+    return words[_block(hashes, len(words))] & mask == mask
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url_col: str = "url",
                max_filter_mb: int = 32) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``listed`` (the deciding URL or null) and
