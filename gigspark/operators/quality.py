@@ -81,46 +81,52 @@ def _row_id(name: str) -> Column:
     return F.col("user_id") if name == "user_roles" else F.col("id")
 
 
-def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every distinct (table, row id, rule, column) that breaks a declared rule: not null,
-    length, hours > 0, money >= 0, screenshot status values, repeated keys and dangling
-    references."""
+def _broken(name: str, rows: DataFrame, rule: str, column: str) -> DataFrame:
+    """``rows`` of a table as breaches of one rule."""
+    return rows.select(F.lit(name).alias("table_name"), _row_id(name).alias("row_id"), F.array(*KEYS[name]).alias("row_key"),
+                       F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+
+def constraint_breaches(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row that breaks a declared rule, with its whole key ``row_key``: not null, length,
+    hours > 0, money >= 0, screenshot status values, repeated keys and dangling references."""
     parts = []
     for name in CHECKED_TABLES:
         df = tables[name]
-        rid = _row_id(name)
-        parts.append(df.select(rid.alias("row_id"), F.explode(_row_rules(name)).alias("v"))
-                     .select(F.lit(name).alias("table_name"), "row_id", "v.rule", "v.column_name"))
+        parts.append(df.select("*", F.explode(_row_rules(name)).alias("v"))
+                     .select(F.lit(name).alias("table_name"), _row_id(name).alias("row_id"),
+                             F.array(*KEYS[name]).alias("row_key"), "v.rule", "v.column_name"))
         unique_cols = {"user_roles": [["user_id", "role_id"]], "users": [["id"], ["email"]],
                        "screenshots": [["id"], ["shift_id"]]}.get(name, [["id"]])
         for cols in unique_cols:
             repeated = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-            label = "user_id" if name == "user_roles" else cols[0]
-            hit = df.join(repeated, cols, "left_semi")
-            parts.append(hit.select(F.lit(name).alias("table_name"), rid.alias("row_id"),
-                                    F.lit("unique_key").alias("rule"),
-                                    F.lit(",".join(cols) if name == "user_roles" else label).alias("column_name")))
+            parts.append(_broken(name, df.join(repeated, cols, "left_semi"), "unique_key", ",".join(cols)))
     for (name, col), (ref, ref_col) in FOREIGN_KEYS.items():
         df = tables[name]
         refs = tables[ref].select(F.col(ref_col).alias(col)).distinct()
         orphans = df.filter(F.col(col).isNotNull()).join(refs, col, "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("table_name"), _row_id(name).alias("row_id"),
-                                    F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name")))
+        parts.append(_broken(name, orphans, "foreign_key", col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
-def mark_violations(tables: dict[str, DataFrame], violations: DataFrame) -> dict[str, DataFrame]:
+def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct (table, row id, rule, column) that breaks a declared rule."""
+    return constraint_breaches(tables).drop("row_key").distinct()
+
+
+def mark_violations(tables: dict[str, DataFrame], breaches: DataFrame) -> dict[str, DataFrame]:
     """Per table, every row with ``violations`` (its sorted "rule:column" list, null when clean)
-    and ``quarantined``, ready to be written once, partitioned by ``quarantined``."""
+    and ``quarantined``, ready to be written once, partitioned by ``quarantined``. Rows are matched by
+    their whole key, so one bad role link leaves the user's other links clean."""
     out = {}
     for name in CHECKED_TABLES:
-        df = tables[name].withColumn("_rid", _row_id(name))
-        v = (violations.filter(F.col("table_name") == name)
-             .groupBy(F.col("row_id").alias("_bad"))
+        df = tables[name].withColumn("_key", F.array(*KEYS[name]))
+        v = (breaches.filter(F.col("table_name") == name)
+             .groupBy(F.col("row_key").alias("_bad"))
              .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("violations")))
-        out[name] = (df.join(v, F.col("_rid").eqNullSafe(F.col("_bad")), "left").drop("_rid", "_bad")
+        out[name] = (df.join(v, F.col("_key").eqNullSafe(F.col("_bad")), "left").drop("_key", "_bad")
                      .withColumn("quarantined", F.col("violations").isNotNull()))
     return out

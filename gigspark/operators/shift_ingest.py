@@ -34,7 +34,7 @@ def record_shifts(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     body_ok = (J.is_object() & J.is_str("platform") & sd.isNotNull()
                & J.is_num("hours_worked") & J.is_num("gross_earned")
                & J.is_num("platform_deductions") & J.is_num("net_received")
-               & (notes_t.isNull() | notes_t.isin("STRING", "VOID")) & F.col("actor_id").isNotNull())
+               & (notes_t.isNull() | notes_t.isin("STRING", "VOID")))
     hours = F.round(F.expr("try_variant_get(v, '$.hours_worked', 'decimal(38,9)')"), 2)
     money = {k: F.round(F.expr(f"try_variant_get(v, '$.{k}', 'decimal(38,9)')"), 2) for k in MONEY}
     r = reqs.select("request_id", "actor_id", "received_at", F.coalesce(body_ok, F.lit(False)).alias("ok"),
@@ -46,7 +46,8 @@ def record_shifts(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
             & F.col("platform_deductions").try_cast("decimal(10,2)").isNotNull()
             & F.col("net_received").try_cast("decimal(10,2)").isNotNull())
     bad = ((F.col("hours") <= 0) | (F.col("gross_earned") < 0) | (F.col("platform_deductions") < 0)
-           | (F.col("net_received") < 0) | (F.length("platform") > 100) | ~fits)
+           | (F.col("net_received") < 0) | (F.length("platform") > 100) | ~fits
+           | F.col("actor_id").isNull())
     reason = first_reason((~F.col("ok"), "invalid body"),
                           (F.col("shift_date") > F.to_date("received_at"), "future date"),
                           (bad, "constraint"))

@@ -95,12 +95,11 @@ def check_constraints_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = Tables(spark, tables_dir)
     tables = {n: t[n] for n in quality.CHECKED_TABLES}
     out = out_dir or output_dir(spark, "check_constraints")
-    violations = quality.check_constraints(tables)
-    violations.write.mode("errorifexists").parquet(f"{out}/violations")
+    quality.constraint_breaches(tables).write.mode("errorifexists").parquet(f"{out}/violations")
     written = spark.read.parquet(f"{out}/violations")
     for name, marked in quality.mark_violations(tables, written).items():
         marked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/tables/{name}")
-    return written
+    return written.drop("row_key").distinct()
 
 
 # Reference SQL (DuckDB dialect) for the reads above with their default keys and pages.

@@ -56,7 +56,12 @@ class J:
     @staticmethod
     def is_null(key: str, v: str = "v") -> Column:
         """Absent or JSON null."""
-        return F.coalesce(F.expr(f"is_variant_null(variant_get({v}, '$.{key}'))"), F.lit(True))
+        return ~J.present(key, v) | J.is_json_null(key, v)
+
+    @staticmethod
+    def is_json_null(key: str, v: str = "v") -> Column:
+        """The key exists with a JSON null."""
+        return F.expr(f"is_variant_null(variant_get({v}, '$.{key}'))")
 
     @staticmethod
     def type_of(key: str, v: str = "v") -> Column:

@@ -96,6 +96,19 @@ def test_check_constraints_finds_made_up_violations(spark):
     assert ("screenshots", "x", "unique_key", "id") in v and ("screenshots", "x", "unique_key", "shift_id") in v
 
 
+def test_one_bad_role_link_leaves_the_others_clean(spark):
+    t = {n: table(spark, n, []) for n in quality.CHECKED_TABLES}
+    t["users"] = _users(spark, ["a", "b"])
+    t["roles"] = table(spark, "roles", [{"id": "r1", "name": "Worker"}, {"id": "r2", "name": "Verifier"}])
+    links = [("a", "r1"), ("a", "gone"), ("a", None), ("b", "r2"), ("b", "r2"), ("b", "r1")]
+    t["user_roles"] = table(spark, "user_roles", [{"user_id": u, "role_id": r} for u, r in links])
+    marked = quality.mark_violations(t, quality.constraint_breaches(t))["user_roles"].collect()
+    assert {(r.user_id, r.role_id): r.violations for r in marked} == {
+        ("a", "r1"): None, ("a", "gone"): ["foreign_key:role_id"], ("a", None): ["not_null:role_id"],
+        ("b", "r2"): ["unique_key:user_id,role_id"], ("b", "r1"): None}
+    assert len(marked) == len(links)
+
+
 def test_tables_schema_mismatch_fails(spark, scratch):
     spark.createDataFrame([(1,)], "id int").write.parquet(f"{scratch}/roles.parquet")
     from gigspark.sources.tables import SchemaMismatch

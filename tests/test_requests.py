@@ -295,3 +295,70 @@ def test_decision_and_patch_change_sets(spark, sf01, scratch):
     _, _, users = people.patch_users(t.api_requests, t.users)
     merged = read_state(spark, f"{scratch}/p/users", "users")
     assert merged.exceptAll(users).count() == 0 and users.exceptAll(merged).count() == 0
+
+
+def test_complaint_reasons(spark):
+    body = {"platform": "P", "category": "C", "description": "D"}
+    cases = {
+        1: (body, None), 2: ({**body, "tags": []}, None), 3: ({**body, "tags": ["a", "a"], "is_anonymous": True}, None),
+        4: ("{cut", "invalid body"), 5: ('"text"', "invalid body"), 6: (None, "invalid body"),
+        7: ("[1]", "missing field"), 8: ({**body, "platform": ""}, "missing field"), 9: ({**body, "category": None}, "missing field"),
+        10: ({**body, "description": 0}, "missing field"), 11: ({**body, "description": False}, "missing field"),
+        12: ({"platform": "P", "category": "C"}, "missing field"), 13: ({**body, "tags": "a"}, "invalid tags"),
+        14: ({**body, "tags": None}, "invalid tags"), 15: ({**body, "tags": ["a", None]}, "constraint"),
+        16: ({**body, "is_anonymous": None}, "constraint"), 17: ({**body, "description": 12, "platform": [1]}, None)}
+    rows = [request(i, "/grievances", b) for i, (b, _) in cases.items()] + [
+        request(20, "/grievances", body, actor="ghost"), request(21, "/grievances", {**body, "tags": [None]}, actor=None),
+        request(1, "/grievances", body)]  # a logged copy
+    users = table(spark, "users", [{"id": "u1", "email": "e", "full_name": "n"}])
+    outcomes, complaints, tags = grievance_writes.ingest_grievances(log(spark, rows), users)
+    want = {i: ("rejected" if r else "accepted", r) for i, (_, r) in cases.items()}
+    assert _outcomes(outcomes) == want | {20: ("rejected", "unknown worker"), 21: ("rejected", "unknown worker")}
+    assert {r.request_id: r.tag_count for r in outcomes.collect() if r.tag_count} == {3: 2}
+    stored = {r.created_at.minute: r for r in complaints.collect()}
+    assert sorted(stored) == [1, 2, 3, 17] and stored[3].is_anonymous and not stored[1].is_anonymous
+    assert (stored[17].platform, stored[17].description, stored[17].status, stored[17].worker_id) == ("[1]", "12", "Open", "u1")
+    assert [(r.grievance_id, r.tag_name, r.is_advocate_tag) for r in tags.collect()] == [(stored[3].id, "a", False)] * 2
+
+
+def test_comment_reasons_and_names(spark):
+    complaints = table(spark, "grievances", [
+        {"id": "open", "worker_id": "author1", "is_anonymous": False}, {"id": "hidden", "worker_id": "author1", "is_anonymous": True}])
+    route = "/grievances/{id}/comments"
+    rows = [request(1, route, {"comment_text": "a"}, "author1", path_id="open"),
+            request(2, route, {"comment_text": ""}, "author1", path_id="hidden"),
+            request(3, route, {"comment_text": "b"}, "another", path_id="hidden"),
+            request(4, route, {"comment_text": None}, path_id="open"), request(5, route, "[]", path_id="open"),
+            request(6, route, "{", path_id="none"), request(7, route, {}, path_id="none"),
+            request(8, route, {"comment_text": "c"}, path_id=None)]
+    outcomes, comments = grievance_writes.ingest_comments(log(spark, rows), complaints)
+    got = {r.request_id: (r.reason, r.grievance_id, r.display_name, r.shown_worker_id) for r in outcomes.collect()}
+    assert got == {
+        1: (None, "open", "Worker autho", "author1"), 2: (None, "hidden", "Anonymous (Author)", None),
+        3: (None, "hidden", "Worker anoth", "another"), 4: ("missing text", "open", None, None),
+        5: ("missing text", "open", None, None), 6: ("invalid body", "none", None, None),
+        7: ("not found", "none", None, None), 8: ("not found", None, None, None)}
+    assert sorted((r.worker_id, r.comment_text) for r in comments.collect()) == [("another", "b"), ("author1", ""), ("author1", "a")]
+
+
+def test_shift_without_a_caller_breaks_a_constraint(spark):
+    body = {"platform": "P", "shift_date": "2024-04-28", "hours_worked": 8, "gross_earned": 1, "platform_deductions": 0, "net_received": 1}
+    rows = [request(1, "/shifts", body, actor=None), request(2, "/shifts", {**body, "shift_date": "2024-05-01"}, actor=None)]
+    outcomes, _ = shift_ingest.record_shifts(log(spark, rows))
+    assert _outcomes(outcomes) == {1: ("rejected", "constraint"), 2: ("rejected", "future date")}
+
+
+def test_job_patches(spark):
+    T = dt.datetime(2024, 1, 1)
+    old = [{"id": i, "owner_id": "u1", "title": "Old title", "description": "old", "budget": 5.0, "skills": ["a"], "status": "open",
+            "created_at": T, "updated_at": T} for i in ("j1", "j2", "j3")]
+    bodies = [("j1", {"title": "New title", "budget": 9}, "u1"), ("j1", {"title": "Last title", "other": 1}, "u1"),
+              ("j1", {"title": "Stolen"}, "u2"), ("j2", {"title": "Four"}, "u1"), ("j2", {"budget": 0}, "u1"),
+              ("j2", {"skills": None}, "u1"), ("j2", "{", "u1"), ("none", {"status": "closed"}, "u1"),
+              ("j3", {"skills": ["b", "b"], "status": "odd"}, "u1")]
+    rows = [request(i, "/jobs/{id}", b, actor, "PATCH", job) for i, (job, b, actor) in enumerate(bodies, 1)]
+    outcomes, changed, _ = jobs.patch_jobs(log(spark, rows), table(spark, "jobs", old))
+    assert {i: r for i, (_, r) in _outcomes(outcomes).items()} == {
+        1: None, 2: None, 3: "forbidden", 4: "invalid body", 5: "invalid body", 6: "invalid body", 7: "invalid body", 8: "not found", 9: None}
+    got = {r.id: (r.title, r.description, r.budget, r.skills, r.status, r.updated_at.minute) for r in changed.collect()}
+    assert got == {"j1": ("Last title", "old", 9.0, ["a"], "open", 2), "j3": ("Old title", "old", 5.0, ["b", "b"], "odd", 9)}
