@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigspark.llm import bytescan
@@ -29,6 +30,7 @@ KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = BREAK
 #: Bytes of text in one row of the relation, and of stored rows that are read at a time.
 BLOCK_BYTES = 1 << 20
 ROW_GROUP_BYTES = 8 << 20
+ROWS_AT_A_TIME = 4
 OCCURRENCES = "lang string, vocabulary array<string>, piece array<int>, word array<int>"
 
 
@@ -119,6 +121,18 @@ def _counts(relation: DataFrame, size: int, frequent: Broadcast | None = None) -
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand few rows at a time to Python, since each row of the relation is large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROWS_AT_A_TIME)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, text_col: str = "text",
                      lang_col: str = "lang", max_filter_mb: int = 32) -> tuple[DataFrame, DataFrame]:
     """(phrases, totals): ``lang``, ``phrase``, ``size`` and ``n`` of every phrase of up to ``max_words``
@@ -137,8 +151,9 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, t
     frequent = None
     for size in range(1, max_words + 1):
         path = f"{folder}/frequent/{size}"
-        (_counts(relation, size, frequent).filter(F.col("n") >= min_count).withColumn("size", F.lit(size))
-         .write.parquet(path))
+        with _small_batches(spark):
+            (_counts(relation, size, frequent).filter(F.col("n") >= min_count).withColumn("size", F.lit(size))
+             .write.parquet(path))
         found = spark.read.schema(schema).parquet(path)
         if size < max_words:
             blocks = min(max(1, found.count() * BITS_PER_KEY // 64), (max_filter_mb << 20) // 8)
