@@ -9,6 +9,9 @@ keeps pair comparisons free of string copies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,24 @@ def numbered_bigrams(df: DataFrame, id_col: str = "id", text_col: str = "norm")
 def dice_from_tokens(tokens_a: Column, tokens_b: Column, n_a: Column, n_b: Column) -> Column:
     """2·|A ∩ B| / (|A| + |B|) for texts that both have bigrams."""
     return 2.0 * F.size(F.array_intersect(tokens_a, tokens_b)) / (n_a + n_b)
+
+
+#: 64-bit words of a signature.
+SIGNATURE_WORDS = 16
+
+
+def signature(tokens: str) -> list[Column]:
+    """Columns ``sig_0``, ``sig_1``, ...: a bitmap in which each token of the column sets one bit."""
+    return [F.expr(f"aggregate({tokens}, 0L, (bits, t) -> if(((t >> 6) & {SIGNATURE_WORDS - 1}) = {i}, "
+                   f"bits | shiftleft(1L, cast(t & 63 as int)), bits))").alias(f"sig_{i}") for i in range(SIGNATURE_WORDS)]
+
+
+def most_shared(a: str, b: str, n_a: Column, n_b: Column) -> Column:
+    """The most tokens that two texts can share, from signature columns with the suffixes ``a`` and ``b``.
+
+    Shared tokens set shared bits, except where two of them set the same one; that happens at most as
+    often as in either text alone."""
+    words = [(F.col(f"sig_{i}{a}"), F.col(f"sig_{i}{b}")) for i in range(SIGNATURE_WORDS)]
+    both = reduce(add, [F.bit_count(x.bitwiseAND(y)) for x, y in words])
+    repeated = [n - reduce(add, [F.bit_count(w[side]) for w in words]) for side, n in enumerate((n_a, n_b))]
+    return both + F.least(*repeated)

@@ -1,23 +1,23 @@
 """Similar-complaint pairs, greedy seed clustering and cluster summaries.
 
 Candidates are Open complaints without a cluster, blocked by (platform, category) exactly as
-stored. Pairs are found by a self-join on the block. A block with n candidates needs n(n−1)/2
-comparisons, so each block is spread over an S×S grid of salted cells (S grows with the block's
+stored. Pairs are found by a self-join on the block. A block with n candidates has n(n−1)/2 pairs,
+and about a third of them may be similar, so each block is spread over an S×S grid of salted cells (S grows with the block's
 size, computed in the plan): a candidate in bucket b joins the other side's bucket-b row of
 every cell in its row of the grid, each unordered pair meets in exactly one cell, and a block
-holding a large share of all complaints is compared by many tasks instead of one.
+holding a large share of all complaints is compared by many tasks instead of one. Signatures of 1024 bits bound what two texts can share, so that
+few dissimilar ones are compared token by token.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import stable_id
 from gigspark.session import checkpoint_root
-from gigspark.functions.similarity import (bigram_array, code_points, dice_from_tokens, normalized,
-                                           numbered_bigrams)
+from gigspark.functions.similarity import (SIGNATURE_WORDS, bigram_array, code_points, dice_from_tokens, most_shared,
+                                           normalized, numbered_bigrams, signature)
 
 BLOCK = ["platform", "category"]
 
@@ -44,24 +44,25 @@ def _equal_short_pairs(cand: DataFrame) -> DataFrame:
 def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
                        pairs_per_cell: int = 250_000) -> DataFrame:
     """All unordered candidate pairs of one block whose Dice similarity exceeds ``threshold``,
-    with ``id_a < id_b``. A lossless length filter, 2·min(a, b) > threshold·(a + b), skips pairs
-    that cannot reach the threshold before their tokens are intersected. Equal texts with
-    bigrams score 1 through their identical token multisets."""
+    with ``id_a < id_b``. Lengths and signatures bound the tokens that two texts share; only pairs that
+    can exceed the threshold have their tokens intersected, and no similar pair is missed. Equal texts
+    with bigrams score 1 through their identical token multisets."""
     cand = candidates(grievances)
-    tok = _with_tokens(cand)
+    tok = _with_tokens(cand).select("*", *signature("tokens"))
     per_cell = max(int(pairs_per_cell ** 0.5), 1)
     sizes = tok.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("block_n"))
     salted = (tok.join(F.broadcast(sizes), BLOCK)
               .withColumn("S", F.greatest(F.lit(1), F.ceil(F.col("block_n") / per_cell)).cast("int"))
               .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("S")).cast("int")))
-    cols = ["id", "tokens", "n_bigrams"]
+    cols = ["id", "tokens", "n_bigrams", *[f"sig_{i}" for i in range(SIGNATURE_WORDS)]]
     left = salted.select(*BLOCK, F.col("bucket").alias("row"),
                          F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("col"),
                          *[F.col(c).alias(f"{c}_a") for c in cols])
     right = salted.select(*BLOCK, F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("row"),
                           F.col("bucket").alias("col"), *[F.col(c).alias(f"{c}_b") for c in cols])
     na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
-    cond = (F.col("id_a") < F.col("id_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
+    cond = ((F.col("id_a") < F.col("id_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
+            & (2 * most_shared("_a", "_b", na, nb) > F.lit(threshold) * (na + nb)))
     pairs = left.join(right, BLOCK + ["row", "col"]).filter(cond)
     sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb)
     scored = (pairs.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
@@ -95,23 +96,6 @@ def similar_grievances_approx(grievances: DataFrame, threshold: float = 0.35,
     return verified.unionByName(_equal_short_pairs(cand))
 
 
-def _sweep_block(min_size: int):
-    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["created_at", "id"], kind="mergesort")
-        assigned: set[str] = set()
-        out = []
-        for sid, nbrs in zip(pdf["id"], pdf["later"]):
-            if sid in assigned:
-                continue
-            members = [m for m in (nbrs if nbrs is not None else []) if m not in assigned]
-            if 1 + len(members) >= min_size:
-                group = [sid] + members
-                assigned.update(group)
-                out.extend((m, sid, len(group)) for m in group)
-        return pd.DataFrame(out, columns=["id", "cluster_seed", "cluster_size"])
-    return sweep
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(id, component) for every node of an undirected edge list: the smallest id reachable,
     found by min-label propagation. Each round is a join and an aggregation; labels are
@@ -133,34 +117,59 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             return labels.withColumnRenamed("label", "component")
 
 
+def greedy_clusters(links: DataFrame, min_size: int) -> DataFrame:
+    """(id, seed) of every node that a greedy walk puts in a group.
+
+    ``links`` has one row per pair of similar nodes, ``src`` before ``dst`` in the order of the walk.
+    Walking in order, each free node gathers its free later neighbours if the group then has
+    ``min_size`` members. The result is found in rounds, each a few joins over the links that are left:
+
+    - a node without enough later neighbours left can't found a group, so its links go;
+    - a node is a seed for certain once no possible seed can take it and enough of its neighbours have
+      no earlier possible seed;
+    - a node whose earliest possible seed is certain belongs to it, and all its links go.
+
+    The earliest possible seed left is always settled, so every round makes progress; in practice few
+    rounds are needed, since dense groups vanish at once.
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    left = links.select("src", "dst").checkpoint()
+    seeds = left.select(F.col("src").alias("seed")).limit(0)
+    grouped = left.select(F.col("dst").alias("id"), F.col("src").alias("seed")).limit(0)
+    while True:
+        hopeless = (left.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < min_size - 1)
+                    .join(seeds, F.col("src") == F.col("seed"), "left_anti"))
+        left = left.join(hopeless, "src", "left_anti").checkpoint()
+        if left.isEmpty():
+            break
+        first = left.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("seed")).checkpoint()
+        certain = (first.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_size - 1)
+                   .join(first.select(F.col("id").alias("seed")), "seed", "left_anti").select("seed"))
+        seeds = seeds.unionByName(certain).distinct().checkpoint()
+        taken = first.join(seeds, "seed", "left_semi").select("id", "seed").checkpoint()
+        grouped = grouped.unionByName(taken)
+        gone = taken.select("id")
+        left = (left.join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti")
+                .join(gone.withColumnRenamed("id", "src"), "src", "left_anti").select("src", "dst"))
+    return grouped.unionByName(seeds.select(F.col("seed").alias("id"), "seed"))
+
+
 def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size: int = 3) -> DataFrame:
     """Greedy seed clustering per block in (created_at, id) order.
 
     Each unassigned candidate is a seed and gathers the later unassigned candidates similar to
-    it; a group of at least ``min_size`` becomes a cluster, otherwise nobody is assigned. Text
-    comparison stays in the distributed pair join; the ordered sweep (the only sequential step)
-    runs per connected component of the similarity graph (a seed only gathers its own
-    neighbours, so components are independent and the split does not change the result) over
-    each candidate's list of later neighbours; only candidates with a similar partner take part.
+    it; a group of at least ``min_size`` becomes a cluster, otherwise nobody is assigned.
     ``cluster_id`` is hashed from the seed id, so reruns agree.
     """
     pairs = similar_grievances(grievances, threshold)
-    order = grievances.select("id", "created_at")
-    oa = order.select(F.col("id").alias("id_a"), F.col("created_at").alias("ca"))
-    ob = order.select(F.col("id").alias("id_b"), F.col("created_at").alias("cb"))
-    e = pairs.join(oa, "id_a").join(ob, "id_b")
-    a_first = F.struct("ca", "id_a") < F.struct("cb", "id_b")
-    directed = e.select(*BLOCK, F.when(a_first, F.col("id_a")).otherwise(F.col("id_b")).alias("src"),
-                        F.when(a_first, F.col("id_b")).otherwise(F.col("id_a")).alias("dst"))
-    later = directed.groupBy(*BLOCK, "src").agg(F.collect_list("dst").alias("later"))
-    nodes = (directed.select(*BLOCK, F.col("src").alias("id"))
-             .unionByName(directed.select(*BLOCK, F.col("dst").alias("id"))).distinct())
-    comps = connected_components(directed)
-    nodes = (nodes.join(later.withColumnRenamed("src", "id"), BLOCK + ["id"], "left")
-             .join(order, "id").join(comps, "id"))
-    swept = nodes.groupBy("component").applyInPandas(
-        _sweep_block(min_size), "id string, cluster_seed string, cluster_size int")
-    return swept.withColumn("cluster_id", stable_id(F.lit("cluster"), F.col("cluster_seed")))
+    place = grievances.select("id", F.struct("created_at", "id").alias("place"))
+    a, b = (place.select(F.col("id").alias(f"id_{x}"), F.col("place").alias(x)) for x in "ab")
+    links = pairs.join(a, "id_a").join(b, "id_b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+    members = greedy_clusters(links, min_size).select(F.col("id.id").alias("id"), F.col("seed.id").alias("cluster_seed"))
+    sizes = members.groupBy("cluster_seed").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
+    return (members.join(sizes, "cluster_seed").select("id", "cluster_seed", "cluster_size")
+            .withColumn("cluster_id", stable_id(F.lit("cluster"), F.col("cluster_seed"))))
 
 
 def clustering_counts(assignments: DataFrame) -> DataFrame:

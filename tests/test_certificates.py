@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import shift, table
+from gigspark.operators import certificate_requests
 from gigspark.operators import certificates as cert
 from gigspark.sources.tables import Tables
 
@@ -70,3 +71,40 @@ def test_rollup_counts_confirmed_shift_once(spark):
         {"id": "q", "shift_id": "s0001", "image_url": "u", "status": "Confirmed", "created_at": dt.datetime(2024, 4, 3)}])
     r = cert.worker_month_platform_rollup(shifts, shots).collect()
     assert len(r) == 1 and r[0].shifts_count == 2 and r[0].verified_count == 1
+
+
+def test_requested_periods_match_certificates_of_that_period(spark, sf01):
+    t = Tables(spark, sf01)
+    periods = [("2024-01-10", "2024-03-20"), ("2024-03-01", "2024-03-31"), ("2024-02-29", "2024-04-28"), ("2023-05-01", "2023-05-01"),
+               ("1900-01-01", "2400-12-31"), ("2030-01-01", "2030-02-01")]
+    asked = spark.createDataFrame(periods, "`from` string, `to` string").crossJoin(t.users.select(F.col("id").alias("worker_id")))
+    got = certificate_requests.requested_certificates(asked, t.users, t.shifts, t.screenshots).checkpoint()
+    assert got.count() == len(periods) * t.users.count() and got.filter("status != 'issued'").isEmpty()
+    columns = ["worker_id", "totals", "per_platform", "monthly", "verification"]
+    for start, end in periods:
+        want = cert.income_certificates(t.users, t.user_roles, t.roles, t.shifts, t.screenshots, start=start, end=end).select(*columns)
+        own = got.filter((F.col("period_from") == start) & (F.col("period_to") == end)).select(*columns)
+        assert want.count() > 0 and want.exceptAll(own).isEmpty()
+
+
+def test_bad_requests_stop_no_others(spark):
+    users = table(spark, "users", [{"id": i} for i in "ab"])
+    shifts = table(spark, "shifts", [shift(1, "a", dt.date(2024, 1, 31)), shift(2, "a", dt.date(2024, 4, 29)), shift(3, "ghost")])
+    rows = [("a", None, None), ("a", None, dt.date(2024, 4, 29)), ("a", dt.date(2024, 5, 1), None), ("ghost", None, None),
+            ("ghost", dt.date(2025, 1, 1), None), (None, None, None), ("b", None, None)]
+    asked = spark.createDataFrame(rows, "worker_id string, `from` date, `to` date")
+    got = certificate_requests.requested_certificates(asked, users, shifts, table(spark, "screenshots", [])).collect()
+    assert {(r.worker_id, str(r.period_from), r.status, r.totals and r.totals.shifts_count) for r in got} == {
+        ("a", "2024-01-30", "issued", 2), ("a", "2024-05-01", "invalid period", None), ("ghost", "2024-01-30", "unknown worker", None),
+        ("ghost", "2025-01-01", "invalid period", None), (None, "2024-01-30", "unknown worker", None), ("b", "2024-01-30", "issued", 0)}
+    assert len(got) == 6 and all((r.monthly is None) == (r.status != "issued") for r in got)
+
+
+def test_certificate_shifts_with_own_periods(spark):
+    shifts = table(spark, "shifts", [shift(i, w, dt.date(2024, m, 1)) for i, (w, m) in enumerate([("a", 1), ("a", 4), ("b", 1), ("b", 4)])])
+    periods = spark.createDataFrame([("a", "2024-01-01", "2024-01-31")], "worker_id string, start string, end string")
+    rows = cert.certificate_shifts(shifts, table(spark, "screenshots", []), periods=periods).collect()
+    assert {(r.worker_id, r.shift_date.month) for r in rows} == {("a", 1), ("b", 4)}
+    wrong = spark.createDataFrame([("a", "2024-02-01", "2024-01-31")], "worker_id string, start string, end string")
+    with pytest.raises(Exception, match="starts after it ends"):
+        cert.certificate_shifts(shifts, table(spark, "screenshots", []), periods=wrong).collect()

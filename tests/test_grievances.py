@@ -149,3 +149,16 @@ def test_heavy_hitters_bounds(spark):
     true = Counter(names)
     assert all(true[k] - n / 200 <= v <= true[k] for k, v in out.items())
     assert all(true[k] > n / 200 for k in out)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.integers(4, 14), st.floats(0.1, 0.9), st.integers(2, 4), st.randoms(use_true_random=False))
+def test_rounds_group_like_a_walk(spark, n, density, min_size, rng):
+    links = [(i, j) for i in range(n) for j in range(i + 1, n) if rng.random() < density]
+    want = {}
+    for i in range(n):
+        free = [j for j in range(i + 1, n) if (i, j) in links and j not in want]
+        if i not in want and len(free) >= min_size - 1:
+            want |= {m: i for m in [i, *free]}
+    got = clustering.greedy_clusters(spark.createDataFrame(links, "src int, dst int"), min_size).collect()
+    assert {r.id: r.seed for r in got} == want and len(got) == len(want)
