@@ -231,6 +231,41 @@ def anomaly_report(df: DataFrame, key: Sequence[str] = ("worker_id",),
                     summary_text(F.col("total_shifts_analyzed"), F.size(anomalies)).alias("summary")))
 
 
+def closing_report(added: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per worker with new shifts: how many came by form and by CSV file, and how all their shifts, old
+    and new, now stand. ``added`` has worker_id, net_received and ``source`` ('form' or 'csv'); ``shifts``
+    is the table with these rows in it."""
+    new = added.groupBy("worker_id").agg(
+        F.count_if(F.col("source") == "form").alias("form_shifts"), F.count_if(F.col("source") == "csv").alias("csv_shifts"),
+        F.sum("net_received").cast("decimal(20,2)").alias("new_net"))
+    own = shifts.join(new.select("worker_id"), "worker_id", "left_semi")
+    stand = own.groupBy("worker_id").agg(F.count(F.lit(1)).alias("shifts_count"),
+                                         F.sum("net_received").cast("decimal(20,2)").alias("net_total"))
+    flagged = unusual_deduction(table_input(own)).groupBy("worker_id").agg(F.count(F.lit(1)).alias("flagged"))
+    return (new.join(stand, "worker_id").join(flagged, "worker_id", "left")
+            .select("worker_id", "form_shifts", "csv_shifts", "new_net", "shifts_count", "net_total",
+                    F.coalesce("flagged", F.lit(0)).cast("bigint").alias("unusual_deductions")))
+
+
+def findings_by_platform(df: DataFrame, recent_n: int = 3) -> DataFrame:
+    """How many findings of each rule rest on shifts of a platform and month. A finding counts once per
+    platform and month among its shifts: the flagged one, those of the recent week, or the last three."""
+    place = ["platform", F.date_format("shift_date", "yyyy-MM").alias("month")]
+    flagged = unusual_deduction(df, carry=["platform"]).select(F.lit("unusual_deduction").alias("rule"), *place)
+    week = F.trunc("shift_date", "week").alias("recent_week_start")
+    fell = (df.select("worker_id", week, *place)
+            .join(income_drop(df).select("worker_id", "recent_week_start"), ["worker_id", "recent_week_start"], "left_semi")
+            .select("worker_id", F.lit("income_drop").alias("rule"), "platform", "month").distinct())
+    last = Window.partitionBy("worker_id").orderBy(F.desc("shift_date"), F.desc("input_order"))
+    declined = (df.withColumn("rn", F.row_number().over(last)).filter(F.col("rn") <= recent_n)
+                .join(hourly_rate_decline(df).select("worker_id"), "worker_id", "left_semi")
+                .select("worker_id", F.lit("hourly_rate_decline").alias("rule"), *place).distinct())
+    rules = ("unusual_deduction", "income_drop", "hourly_rate_decline")
+    return (flagged.unionByName(fell.drop("worker_id")).unionByName(declined.drop("worker_id"))
+            .groupBy("platform", "month").agg(*[F.count_if(F.col("rule") == r).alias(r) for r in rules]))
+
+
+
 # Reference SQL (DuckDB dialect) for the three rules over the shifts table.
 
 UNUSUAL_DEDUCTION_SQL = """

@@ -27,6 +27,10 @@ def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.anomaly_report(an.table_input(Tables(spark, tables_dir).shifts))
 
 
+def findings_by_platform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.findings_by_platform(an.table_input(Tables(spark, tables_dir).shifts))
+
+
 def shift_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted shifts as typed rows; the ids of rejected requests are written as JSON."""
     rows, rejected = payloads.read_shift_payloads(Tables(spark, tables_dir).api_requests)

@@ -51,10 +51,19 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; raise SchemaMismatch if the file disagrees.
 
+    ``tables_dir`` may also be what a job wrote: a table that the job changed is read in its new state,
+    any other from the folder that the job itself started from. Jobs can so build on each other.
+
     Only the declared columns are selected, in declared order, so later projections prune the
     Parquet scan down to what each query reads.
     """
-    return conform_table(spark.read.parquet(table_path(tables_dir, name)), name)
+    folder = tables_dir.rstrip("/")
+    if not path_exists(spark, table_path(folder, name)):
+        if path_exists(spark, f"{folder}/{name}"):
+            return read_state(spark, f"{folder}/{name}", name)
+        if path_exists(spark, f"{folder}/_base"):
+            return load_table(spark, _base_dir(spark, folder), name)
+    return conform_table(spark.read.parquet(table_path(folder, name)), name)
 
 
 class Tables:
@@ -103,12 +112,23 @@ def read_deleted_keys(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/_deleted")
 
 
+def _write_base(spark: SparkSession, out_path: str, name: str, base_dir: str) -> None:
+    """Name the table that a change set extends, and for its folder the tables it started from."""
+    for folder in (out_path, out_path.rsplit("/", 1)[0]):
+        if not path_exists(spark, f"{folder}/_base"):
+            spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
+                .write.mode("errorifexists").json(f"{folder}/_base")
+
+
+def _base_dir(spark: SparkSession, path: str) -> str:
+    return spark.read.json(f"{path}/_base").first()["base"].rsplit("/", 1)[0]
+
+
 def write_added_rows(spark: SparkSession, rows: DataFrame, out_path: str, name: str, base_dir: str) -> str:
     """Write only the rows an append-only job adds, in the table's layout, with a manifest that
     names the base table they extend. The table's new state is the base plus these files."""
     write_table(rows, out_path, name)
-    spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
-        .write.mode("errorifexists").json(f"{out_path}/_base")
+    _write_base(spark, out_path, name, base_dir)
     return out_path
 
 
@@ -122,8 +142,7 @@ def write_changes(spark: SparkSession, upserts: DataFrame, out_path: str, name:
     spark.createDataFrame([(name,)], "table string").write.mode("errorifexists").json(f"{out_path}/_upsert")
     if deleted_keys is not None:
         deleted_keys.select(*key).distinct().write.mode("errorifexists").parquet(f"{out_path}/_deleted")
-    spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
-        .write.mode("errorifexists").json(f"{out_path}/_base")
+    _write_base(spark, out_path, name, base_dir)
     return out_path
 
 
@@ -138,8 +157,7 @@ def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:
     written = read_written_table(spark, out_path, name)
     if not path_exists(spark, f"{out_path}/_base"):
         return written
-    base_path = spark.read.json(f"{out_path}/_base").first()["base"]
-    base = load_table(spark, base_path.rsplit("/", 1)[0], name)
+    base = load_table(spark, _base_dir(spark, out_path), name)
     key = KEYS[name]
     if path_exists(spark, f"{out_path}/_deleted") or path_exists(spark, f"{out_path}/_upsert"):
         gone = written.select(*key)

@@ -100,3 +100,12 @@ def test_anomaly_report_order_and_summary(spark):
     assert types[:2] == ["unusual_deduction", "unusual_deduction"]
     assert [a.shift_id for a in rep["w1"].anomalies[:2]] == ["s0007", "s0008"]
     assert rep["w1"].summary.startswith("Analyzed 12 shifts and found ")
+
+
+def test_findings_count_for_each_platform_and_month(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [shift(i, "a", day + dt.timedelta(days=7 * i), platform="X") for i in range(9)]  # 20 % each, the last week poor
+    rows += [shift(20, "a", dt.date(2024, 3, 4), gross="10.00", ded="2.00", platform="X"),
+             shift(21, "a", dt.date(2024, 3, 5), gross="10.00", ded="9.00", platform="Y")]
+    got = an.findings_by_platform(an.table_input(table(spark, "shifts", rows))).collect()
+    assert {(r.platform, r.month): tuple(r)[2:] for r in got} == {("Y", "2024-03"): (1, 1, 1), ("X", "2024-03"): (0, 1, 1), ("X", "2024-02"): (0, 0, 1)}
