@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigspark.session import checkpoint_root
+
 ColumnOrName = Column | str
 
 # The reporting instant of the snapshot the jobs run against (UTC).
@@ -125,18 +128,21 @@ def stable_id(*cols: ColumnOrName) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def global_rank(df: DataFrame, bucket: Column, order_by: Sequence[str], rank_col: str = "seq") -> DataFrame:
-    """Dense 1-based rank of every row by ``order_by`` without a single-partition window.
+def global_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "seq") -> DataFrame:
+    """Dense 1-based rank of every row by ``order_by``, which must end in a unique key.
 
-    Rows are grouped into coarse, ordered buckets (``bucket`` must be monotone in the order,
-    e.g. the arrival second). Bucket sizes are counted, their running offsets computed over the
-    small bucket table, and each row's rank is its bucket offset plus its rank inside the bucket.
+    Rows are dealt over tasks by ranges of the order and numbered within each; a range's first rank is
+    the number of rows in the ranges before it. Only these counts, one per task, pass the driver. The
+    numbered rows are checkpointed, since a second run could cut the ranges elsewhere.
     """
-    b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_bucket", (F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
-    return (b.withColumn("_in", within).join(F.broadcast(offsets), "_bucket")
-            .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).cast("bigint"))
-            .drop("_bucket", "_in", "_off"))
+    checkpoint_root(df.sparkSession)
+    numbered = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+                .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    # The upper bits of the number tell the task, the lower 33 the row.
+    task = F.shiftright("_at", 33)
+    sizes = numbered.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n")).orderBy("task").collect()
+    first = dict(zip([r["task"] for r in sizes], accumulate([r["n"] for r in sizes], initial=1)))
+    offsets = df.sparkSession.createDataFrame(list(first.items()), "_task long, _first long")
+    return (numbered.withColumn("_task", task).join(F.broadcast(offsets), "_task")
+            .withColumn(rank_col, F.col("_first") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_task", "_at", "_first"))

@@ -50,22 +50,25 @@ def dice_from_tokens(tokens_a: Column, tokens_b: Column, n_a: Column, n_b: Colum
     return 2.0 * F.size(F.array_intersect(tokens_a, tokens_b)) / (n_a + n_b)
 
 
-#: 64-bit words of a signature.
-SIGNATURE_WORDS = 16
+#: 64-bit words of a signature. With over ten, the compiled join grows past what the JVM optimises.
+SIGNATURE_WORDS = 8
+SIGNATURE = [*[f"sig_{i}" for i in range(SIGNATURE_WORDS)], "repeats"]
 
 
-def signature(tokens: str) -> list[Column]:
-    """Columns ``sig_0``, ``sig_1``, ...: a bitmap in which each token of the column sets one bit."""
-    return [F.expr(f"aggregate({tokens}, 0L, (bits, t) -> if(((t >> 6) & {SIGNATURE_WORDS - 1}) = {i}, "
-                   f"bits | shiftleft(1L, cast(t & 63 as int)), bits))").alias(f"sig_{i}") for i in range(SIGNATURE_WORDS)]
+def with_signature(df: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Adds ``sig_0``, ``sig_1``, ..., a bitmap in which each token sets one bit, and ``repeats``, how many
+    tokens found their bit set already."""
+    words = [F.expr(f"coalesce(aggregate({tokens}, 0L, (bits, t) -> if(((t >> 6) & {SIGNATURE_WORDS - 1}) = {i}, "
+                    f"bits | shiftleft(1L, cast(t & 63 as int)), bits)), 0L)").alias(f"sig_{i}") for i in range(SIGNATURE_WORDS)]
+    marked = df.select("*", *words)
+    bits = reduce(add, [F.bit_count(f"sig_{i}") for i in range(SIGNATURE_WORDS)])
+    return marked.withColumn("repeats", F.coalesce(F.size(tokens), F.lit(0)) - bits)
 
 
-def most_shared(a: str, b: str, n_a: Column, n_b: Column) -> Column:
+def most_shared(a: str, b: str) -> Column:
     """The most tokens that two texts can share, from signature columns with the suffixes ``a`` and ``b``.
 
     Shared tokens set shared bits, except where two of them set the same one; that happens at most as
     often as in either text alone."""
-    words = [(F.col(f"sig_{i}{a}"), F.col(f"sig_{i}{b}")) for i in range(SIGNATURE_WORDS)]
-    both = reduce(add, [F.bit_count(x.bitwiseAND(y)) for x, y in words])
-    repeated = [n - reduce(add, [F.bit_count(w[side]) for w in words]) for side, n in enumerate((n_a, n_b))]
-    return both + F.least(*repeated)
+    both = [F.bit_count(F.col(f"sig_{i}{a}").bitwiseAND(F.col(f"sig_{i}{b}"))) for i in range(SIGNATURE_WORDS)]
+    return reduce(add, both) + F.least(f"repeats{a}", f"repeats{b}")

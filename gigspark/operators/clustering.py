@@ -1,12 +1,12 @@
 """Similar-complaint pairs, greedy seed clustering and cluster summaries.
 
 Candidates are Open complaints without a cluster, blocked by (platform, category) exactly as
-stored. Pairs are found by a self-join on the block. A block with n candidates has n(n−1)/2 pairs,
-and about a third of them may be similar, so each block is spread over an S×S grid of salted cells (S grows with the block's
-size, computed in the plan): a candidate in bucket b joins the other side's bucket-b row of
-every cell in its row of the grid, each unordered pair meets in exactly one cell, and a block
-holding a large share of all complaints is compared by many tasks instead of one. Signatures of 1024 bits bound what two texts can share, so that
-few dissimilar ones are compared token by token.
+stored. Pairs are found by a self-join on the block. Up to a third of a block's pairs are similar, so
+each block is spread over an S×S grid of salted cells (S grows with the block's size, computed in the
+plan): a candidate in bucket b joins the other side's bucket-b row of every cell in its row of the
+grid, each unordered pair meets in exactly one cell, and a block holding a large share of all
+complaints is compared by many tasks instead of one. Signatures of 512 bits bound what two texts can
+share, which spares many dissimilar ones a comparison token by token.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gigspark.functions.common import stable_id
 from gigspark.session import checkpoint_root
-from gigspark.functions.similarity import (SIGNATURE_WORDS, bigram_array, code_points, dice_from_tokens, most_shared,
-                                           normalized, numbered_bigrams, signature)
+from gigspark.functions.similarity import (SIGNATURE, bigram_array, code_points, dice_from_tokens, most_shared, normalized,
+                                           numbered_bigrams, with_signature)
 
 BLOCK = ["platform", "category"]
 
@@ -42,19 +42,21 @@ def _equal_short_pairs(cand: DataFrame) -> DataFrame:
 
 
 def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
-                       pairs_per_cell: int = 250_000) -> DataFrame:
+                       pairs_per_cell: int = 40_000) -> DataFrame:
     """All unordered candidate pairs of one block whose Dice similarity exceeds ``threshold``,
     with ``id_a < id_b``. Lengths and signatures bound the tokens that two texts share; only pairs that
     can exceed the threshold have their tokens intersected, and no similar pair is missed. Equal texts
     with bigrams score 1 through their identical token multisets."""
     cand = candidates(grievances)
-    tok = _with_tokens(cand).select("*", *signature("tokens"))
+    # Both sides of the join and the block sizes read the tokens, so they are made once.
+    checkpoint_root(grievances.sparkSession)
+    tok = with_signature(_with_tokens(cand)).checkpoint()
     per_cell = max(int(pairs_per_cell ** 0.5), 1)
     sizes = tok.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("block_n"))
     salted = (tok.join(F.broadcast(sizes), BLOCK)
               .withColumn("S", F.greatest(F.lit(1), F.ceil(F.col("block_n") / per_cell)).cast("int"))
               .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("S")).cast("int")))
-    cols = ["id", "tokens", "n_bigrams", *[f"sig_{i}" for i in range(SIGNATURE_WORDS)]]
+    cols = ["id", "tokens", "n_bigrams", *SIGNATURE]
     left = salted.select(*BLOCK, F.col("bucket").alias("row"),
                          F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("col"),
                          *[F.col(c).alias(f"{c}_a") for c in cols])
@@ -62,8 +64,9 @@ def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
                           F.col("bucket").alias("col"), *[F.col(c).alias(f"{c}_b") for c in cols])
     na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
     cond = ((F.col("id_a") < F.col("id_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
-            & (2 * most_shared("_a", "_b", na, nb) > F.lit(threshold) * (na + nb)))
-    pairs = left.join(right, BLOCK + ["row", "col"]).filter(cond)
+            & (2 * most_shared("_a", "_b") > F.lit(threshold) * (na + nb)))
+    cell = [*BLOCK, "row", "col"]
+    pairs = left.repartition(*cell).join(right, cell).filter(cond)
     sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb)
     scored = (pairs.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
               .filter(F.col("similarity") > F.lit(threshold)))

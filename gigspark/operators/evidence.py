@@ -83,12 +83,13 @@ def pending_queue(screenshots: DataFrame, shifts: DataFrame, limit: int = 50,
     """The verifiers' queue: Pending screenshots oldest first with the whole shift nested, and
     the number of Pending screenshots in all."""
     pending = screenshots.filter(F.col("status") == F.lit("Pending"))
+    known = pending.join(shifts.select(F.col("id").alias("shift_id")), "shift_id", "left_semi")
+    # The page is picked by the narrow rows; only its own shifts are fetched whole.
+    page = global_page(known, [F.col("created_at"), F.col("id")], offset, limit)
     s = shifts.select(F.col("id").alias("shift_id"), F.struct(*shifts.columns).alias("shift"))
-    joined = pending.join(s, "shift_id")
-    total = pending.count()
-    page = global_page(joined, [F.col("created_at"), F.col("id")], offset, limit)
-    return page.select("position", "id", "shift_id", "image_url", "status", "created_at", "shift",
-                       F.lit(total).cast("bigint").alias("total_pending"))
+    return s.join(F.broadcast(page), "shift_id").select(
+        "position", "id", "shift_id", "image_url", "status", "created_at", "shift",
+        pending.agg(F.count(F.lit(1))).scalar().alias("total_pending"))
 
 
 SHIFT_HISTORY_SQL = """

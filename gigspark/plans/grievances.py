@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gigspark.functions.common import SNAPSHOT_AS_OF
+from gigspark.operators import categories
 from gigspark.operators import clustering as cl
 from gigspark.operators import grievances as gr
 from gigspark.session import output_dir
@@ -46,6 +47,10 @@ def trending_tags_approx_report(spark: SparkSession, tables_dir: str) -> DataFra
     return gr.trending_tags_approx(Tables(spark, tables_dir).grievance_tags)
 
 
+def suggested_categories(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return categories.categorize_grievances(Tables(spark, tables_dir).grievances, as_of)
+
+
 def similar_grievance_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.35) -> DataFrame:
     return cl.similar_grievances(Tables(spark, tables_dir).grievances, threshold)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigspark.operators import jobs, people, quality
+from gigspark.operators import data_export, jobs, matching, people, quality
 from gigspark.session import output_dir
 from gigspark.sources.schemas import KEYS, SCHEMAS, SNAPSHOT_TABLES
 from gigspark.sources.tables import Tables, read_deleted_keys, read_written_table, write_changes
@@ -59,6 +59,22 @@ def erase_users_job(spark: SparkSession, tables_dir: str, user_ids: DataFrame |
     return spark.read.parquet(f"{out}/counts")
 
 
+def export_user_data_job(spark: SparkSession, tables_dir: str, user_ids: DataFrame | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write all records of the given users (column ``id``), by default of everyone, and return them.
+    ``data_export.hand_over`` takes a single user's part out of the result."""
+    t = Tables(spark, tables_dir)
+    out = out_dir or output_dir(spark, "export_user_data")
+    names = [*data_export.OWNER, *data_export.OWNED_THROUGH]
+    data_export.write_export(data_export.user_records({n: t[n] for n in names}, user_ids), f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
+def match_workers_to_jobs_job(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return matching.match_workers_to_jobs(t.jobs, t.user_profiles, t.applications, top)
+
+
 def browse_jobs_page(spark: SparkSession, tables_dir: str, status: str = "open", skip: int = 0,
                      limit: int = 20) -> DataFrame:
     return jobs.browse_jobs(Tables(spark, tables_dir).jobs, status, skip, limit)

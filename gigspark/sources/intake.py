@@ -21,8 +21,7 @@ def body_ok() -> F.Column:
 def request_log_intake(api_requests: DataFrame) -> DataFrame:
     """De-duplicated log with ``seq`` (arrival rank from 1), ``body_ok`` and ``lag_seconds``."""
     dedup = api_requests.dropDuplicates(["request_id"])
-    ranked = global_rank(dedup, F.date_trunc("second", F.col("received_at")),
-                         ["received_at", "request_id"])
+    ranked = global_rank(dedup, ["received_at", "request_id"])
     lag = F.when(F.col("sent_at").isNotNull(),
                  F.expr("(unix_micros(received_at) - unix_micros(sent_at)) div 1000000"))
     return ranked.select("request_id", "seq", "actor_id", "method", "route", "path_id",
@@ -36,7 +35,7 @@ SELECT request_id,
        CAST(row_number() OVER (ORDER BY received_at, request_id) AS BIGINT) AS seq,
        actor_id, method, route, path_id, received_at,
        CASE WHEN lower(content_type) LIKE 'text/csv%' THEN coalesce(length(body) > 0, false)
-            ELSE coalesce(json_valid(body) AND starts_with(ltrim(body, ' 	
+            ELSE coalesce(json_valid(body) AND starts_with(ltrim(body, ' 	
 '), '{'), false)
                  OR (method = 'DELETE' AND coalesce(length(body), 0) = 0) END AS body_ok,
        CASE WHEN sent_at IS NOT NULL THEN
