@@ -87,6 +87,12 @@ def round_half_even(c: ColumnOrName, scale: int) -> Column:
     return F.bround(c.cast("decimal(38,9)"), scale).cast("double")
 
 
+def compared_text(c: Column) -> Column:
+    """Free text as it is compared: lower case, single blanks inside and none around; Unicode's white space
+    counts as such."""
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
+
+
 def rank_within(partition_by: Sequence[ColumnOrName], order_by: Sequence[Column]) -> Column:
     """1-based rank of each row inside its partition; the order must end in a unique key."""
     return F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))

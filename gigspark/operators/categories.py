@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigspark.functions.common import as_of_ts
-
-
-def compared_category(category: Column) -> Column:
-    """Lower case, with single blanks inside and none around."""
-    return F.lower(F.trim(F.regexp_replace(category, r"(?U)\s+", " ")))
+from gigspark.functions.common import as_of_ts, compared_text
 
 
 def _words(text: Column) -> Column:
@@ -43,7 +38,7 @@ def categorize_grievances(grievances: DataFrame, as_of=None, learn_until_days: i
     """A suggestion for each complaint of the last ``learn_until_days`` days from its description alone,
     learned from all earlier ones. A text without a known word gets the most frequent category."""
     until = as_of_ts(as_of) - F.expr(f"interval {int(learn_until_days)} days")
-    g = grievances.select("id", "description", "created_at", compared_category(F.col("category")).alias("category"))
+    g = grievances.select("id", "description", "created_at", compared_text(F.col("category")).alias("category"))
     categories, weights = category_model(g.filter((F.col("created_at") <= until) & F.col("category").isNotNull()))
     later = g.filter(F.col("created_at") > until)
     # Equal texts are judged once.

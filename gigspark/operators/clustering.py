@@ -74,7 +74,7 @@ def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
 
 
 def similar_grievances_approx(grievances: DataFrame, threshold: float = 0.35,
-                              hashes: int = 24) -> DataFrame:
+                              hashes: int = 16) -> DataFrame:
     """Candidate pairs from MinHash signatures over bigram sets (a pair is a candidate when any
     of ``hashes`` min-hashes agree), then verified exactly: no false pairs; misses only pairs
     whose signatures never collide. Equal short texts are paired by an equality join."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import SNAPSHOT_AS_OF
-from gigspark.operators import market
+from gigspark.operators import market, pay_reports
 from gigspark.session import output_dir
 from gigspark.sources.tables import Tables
 
@@ -87,3 +87,27 @@ def market_report(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
 def platform_scorecard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return market.platform_scorecard(t.shifts, t.grievances)
+
+
+def worker_pay_standing_report(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_reports.worker_pay_standing(t.shifts, t.users, as_of)
+
+
+def complaint_evidence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_reports.complaint_evidence(t.grievances, t.shifts, t.screenshots)
+
+
+def suspect_shifts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_reports.suspect_shifts(t.shifts, t.screenshots)
+
+
+def open_pay_data_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the open data as CSV files with a header, for download, and return what they hold."""
+    t = Tables(spark, tables_dir)
+    path = out_dir or output_dir(spark, "open_pay_data")
+    figures = pay_reports.open_pay_data(t.shifts, t.users)
+    figures.write.option("header", True).csv(path)
+    return spark.read.schema(figures.schema).option("header", True).csv(path)
