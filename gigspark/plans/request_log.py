@@ -96,7 +96,7 @@ def apply_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def _with_earlier(spark: SparkSession, earlier: str, name: str, rows: DataFrame,
                   deleted: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Changes since the snapshot: those of the batches before, written in ``earlier``, and new ones."""
+    """New changes joined with those that an earlier batch wrote."""
     key = KEYS[name]
     before = read_written_table(spark, f"{earlier}/{name}", name)
     replaced = rows.select(*key)
@@ -106,6 +106,17 @@ def _with_earlier(spark: SparkSession, earlier: str, name: str, rows: DataFrame,
     return before.join(replaced.distinct(), key, "left_anti").select(*rows.columns).unionByName(rows), deleted
 
 
+def _merged_batches(n: int) -> tuple[int, list[int]]:
+    """On which batch the n-th builds (0 is the snapshot), and whose changes it takes in, latest first.
+
+    The n-th batch holds the changes of as many batches as the largest power of two that divides n."""
+    base, taken_in, i = n - (n & -n), [], n - 1
+    while i > base:
+        taken_in.append(i)
+        i -= i & -i
+    return base, taken_in
+
+
 def resume_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            stop_after: int | None = None, batch_hours: int = 6) -> DataFrame:
     """Apply the log in batches of ``batch_hours`` arrival hours, after the last finished batch.
@@ -114,6 +125,10 @@ def resume_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str |
     ``out_dir`` goes on. Every attempt at a batch writes to a folder of its own and ends with a
     marker, so one that was cut short is passed over and the batch applied anew. Returns the outcomes
     of all finished batches.
+
+    A batch writes its own changes on top of the state before it. Every second one also takes in the
+    changes of the batch before, every fourth those of the last three and so on, so that reading a state
+    merges few change sets and each change is written few times, however long the log.
     """
     t = Tables(spark, tables_dir)
     out = out_dir or output_dir(spark, "resume_request_log")
@@ -121,7 +136,7 @@ def resume_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str |
     log = t.api_requests.withColumn("batch", F.date_format(F.timestamp_seconds(start), "yyyyMMddHH"))
     state = {n: t[n] for n in SNAPSHOT_TABLES}
     result = spark.createDataFrame([], "request_id bigint, route string, outcome string, reason string, batch string")
-    earlier, applied = None, 0
+    attempts, applied = [tables_dir], 0
     for batch in [r["batch"] for r in log.select("batch").distinct().orderBy("batch").collect()]:
         for n in count():
             attempt = f"{out}/batch={batch}/attempt={n}"
@@ -133,13 +148,14 @@ def resume_request_log_job(spark: SparkSession, tables_dir: str, out_dir: str |
                 break
             outcomes, changes = apply_log(state, log.filter(F.col("batch") == batch).drop("batch"))
             outcomes.write.parquet(f"{attempt}/outcomes")
+            base, taken_in = _merged_batches(len(attempts))
             for name, (rows, deleted) in changes.items():
-                if earlier:
-                    rows, deleted = _with_earlier(spark, earlier, name, rows, deleted)
-                write_changes(spark, rows, f"{attempt}/{name}", name, tables_dir, deleted)
+                for i in taken_in:
+                    rows, deleted = _with_earlier(spark, attempts[i], name, rows, deleted)
+                write_changes(spark, rows, f"{attempt}/{name}", name, attempts[base], deleted)
             spark.createDataFrame([(batch,)], "batch string").write.json(f"{attempt}/finished")
             applied += 1
-        earlier = attempt
+        attempts.append(attempt)
         state |= {n: read_state(spark, f"{attempt}/{n}", n) for n in SNAPSHOT_TABLES if n != "roles"}
         result = result.unionByName(spark.read.parquet(f"{attempt}/outcomes").withColumn("batch", F.lit(batch)))
     return result

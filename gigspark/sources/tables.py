@@ -112,23 +112,41 @@ def read_deleted_keys(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/_deleted")
 
 
-def _write_base(spark: SparkSession, out_path: str, name: str, base_dir: str) -> None:
-    """Name the table that a change set extends, and for its folder the tables it started from."""
+def _file(spark: SparkSession, path: str):
+    """A path with its file system, as Spark itself reaches it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """A small file beside a table's data; its name begins with an underscore, so scans pass it over."""
+    fs, p = _file(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _write_base(spark: SparkSession, out_path: str, base_dir: str) -> None:
+    """Name the folder of tables that a change set extends, also for the tables that did not change."""
     for folder in (out_path, out_path.rsplit("/", 1)[0]):
         if not path_exists(spark, f"{folder}/_base"):
-            spark.createDataFrame([(name, table_path(base_dir, name))], "table string, base string").coalesce(1) \
-                .write.mode("errorifexists").json(f"{folder}/_base")
+            _write_note(spark, f"{folder}/_base", base_dir.rstrip("/"))
 
 
 def _base_dir(spark: SparkSession, path: str) -> str:
-    return spark.read.json(f"{path}/_base").first()["base"].rsplit("/", 1)[0]
+    fs, p = _file(spark, f"{path}/_base")
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def write_added_rows(spark: SparkSession, rows: DataFrame, out_path: str, name: str, base_dir: str) -> str:
     """Write only the rows an append-only job adds, in the table's layout, with a manifest that
     names the base table they extend. The table's new state is the base plus these files."""
     write_table(rows, out_path, name)
-    _write_base(spark, out_path, name, base_dir)
+    _write_base(spark, out_path, base_dir)
     return out_path
 
 
@@ -139,16 +157,16 @@ def write_changes(spark: SparkSession, upserts: DataFrame, out_path: str, name:
     the replaced or deleted keys, plus the upserts (``read_state``)."""
     key = KEYS[name]
     write_table(upserts, out_path, name)
-    spark.createDataFrame([(name,)], "table string").write.mode("errorifexists").json(f"{out_path}/_upsert")
+    _write_note(spark, f"{out_path}/_upsert")
     if deleted_keys is not None:
         deleted_keys.select(*key).distinct().write.mode("errorifexists").parquet(f"{out_path}/_deleted")
-    _write_base(spark, out_path, name, base_dir)
+    _write_base(spark, out_path, base_dir)
     return out_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file(spark, path)
+    return fs.exists(p)
 
 
 def read_state(spark: SparkSession, out_path: str, name: str) -> DataFrame:

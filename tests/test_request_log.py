@@ -4,6 +4,7 @@ import datetime as dt
 
 from builders import request, shift, table
 from gigspark.operators import evidence_writes, jobs
+from gigspark.plans import request_log
 from gigspark.plans.request_log import apply_request_log_job, resume_request_log_job
 from gigspark.sources.schemas import SNAPSHOT_TABLES
 from gigspark.sources.tables import read_state
@@ -68,3 +69,17 @@ def test_batches_and_restarts_change_nothing(spark, scratch):
         one, many = (read_state(spark, f, name).collect()
                      for f in (f"{scratch}/whole/state/{name}", f"{scratch}/parts/batch=2024042912/attempt=1/{name}"))
         assert sorted(one, key=str) == sorted(many, key=str)
+
+
+def test_few_change_sets_are_merged_however_many_batches():
+    for n in range(1, 300):
+        base, taken_in = request_log._merged_batches(n)
+        held, steps = set(), 0
+        while n:  # every batch is read exactly once
+            below, _ = request_log._merged_batches(n)
+            assert not held & set(range(below + 1, n + 1))
+            held |= set(range(below + 1, n + 1))
+            n, steps = below, steps + 1
+        assert held == set(range(1, max(held) + 1)) and steps <= 9
+        covered = {b for i in taken_in for b in range(request_log._merged_batches(i)[0] + 1, i + 1)}
+        assert covered == set(range(base + 1, max(held)))
