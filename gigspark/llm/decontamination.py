@@ -8,6 +8,7 @@ hold as many as the edit budget leaves are verified by banded alignment.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,7 +45,7 @@ class PassageIndex:
     places: np.ndarray  # of each gram in the text
     present: np.ndarray  # by hashed gram, whether any text has it
     least_shared: int  # q-grams that the allowed edits leave in any passage
-    words: list[tuple[int, bytes]]  # texts shorter than a gram
+    words: list[tuple[int, bytes]]  # texts shorter than a gram, which count between word edges only
 
 
 def allowed_edits(length: np.ndarray | int) -> np.ndarray | int:
@@ -159,10 +160,11 @@ def _search(index: PassageIndex, texts: pa.Array) -> list[list[dict]]:
     if index.words:
         body = data.tobytes()
         for item, word in index.words:
+            whole = re.compile(rb"(?<![0-9a-z])" + re.escape(word) + rb"(?![0-9a-z])")
             for d in range(len(texts)) if word in body else ():
-                at = body.find(word, starts[d], ends[d])
-                if at >= 0:
-                    found[d].append({"item_id": item, "start": int(at - starts[d]), "length": len(word), "edits": 0})
+                match = whole.search(body, starts[d], ends[d])
+                if match:
+                    found[d].append({"item_id": item, "start": int(match.start() - starts[d]), "length": len(word), "edits": 0})
     hits = np.flatnonzero(index.present[_slot(_grams(data))])
     # A match has so many hits within its length, so others are dropped before any look-up.
     reach = PASSAGE + MAX_EDITS
@@ -229,7 +231,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """One row per document and benchmark item of which it holds a passage: ``doc_id``, ``item_id``,
     ``start`` of the first one, ``n_passages`` and the fewest ``edits``. Clean documents have no row.
 
-    Repeated documents give repeated rows; other columns are ignored.
+    Rows with one id count as one document; other columns are ignored.
     """
     out = None
     for index in benchmark_indexes(benchmark):

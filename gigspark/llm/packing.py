@@ -27,12 +27,17 @@ class WordTokenizer:
     """Byte-pair ids of whole texts, as little-endian 32-bit integers.
 
     No token spans the gap before a word, so texts are cut at single spaces and the ids of each word
-    are remembered, up to ``max_words`` at a time.
+    are remembered, up to ``max_words`` at a time. The ids are those of ``tokenizer_file``; the words go
+    through the file of ranks beside it, which a faster encoder reads. A text that holds one of the
+    tokenizer's special tokens is encoded by the tokenizer itself.
     """
 
-    def __init__(self, ranks_file: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         import tiktoken
-        with open(ranks_file, "rb") as lines:
+        from tokenizers import Tokenizer
+        self._whole = Tokenizer.from_file(tokenizer_file)
+        self._special = re.compile("|".join(re.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()) or r"(?!)")
+        with open(tokenizer_file.removesuffix(".json") + ".tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
@@ -42,6 +47,8 @@ class WordTokenizer:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if self._special.search(text):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if UNSAFE.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
@@ -107,7 +114,7 @@ class Packer:
             yield current
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of documents in windows of ``capacity`` tokens, one row per piece.
 
@@ -116,7 +123,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     ``end_id``, which closes each document. A null or empty text is a document of that id alone.
     Documents longer than a window fill whole windows first. Repeated rows are packed like any others;
     other columns are ignored; an empty table gives no rows. Every task leaves one short window at
-    most. ``ranks_file`` must be readable on all executors.
+    most. ``tokenizer_file`` and the ``.tiktoken`` file beside it must be readable on all executors.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -141,7 +148,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
                                               ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            encode = encode or WordTokenizer(ranks_file)
+            encode = encode or WordTokenizer(tokenizer_file)
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encode(text or "") + end
                 tokens = len(ids) // 4

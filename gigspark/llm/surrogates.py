@@ -34,12 +34,13 @@ ENDINGS = {("latin", "male"): "n", ("latin", "female"): "a", ("cyrillic", "male"
 _TITLE_OF = {t: k for k, titles in TITLES.items() for t in titles}
 _NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 ENTITY = re.compile(
-    r"(?P<email>[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    r"(?P<email>(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]?\d{3,4}(?!\w))"
     r"|(?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     rf"|(?:\b(?P<title>{'|'.join(sorted(_TITLE_OF, key=len, reverse=True))})\.? )(?P<name>(?=[A-ZÀ-ÞА-Я]){_NAME}(?: (?=[A-ZÀ-ÞА-Я]){_NAME})?)")
+_CAPITALISED = re.compile(rf"(?<![^\W\d_])(?=[A-ZÀ-ÞА-Я]){_NAME}")
 #: What every entity has; texts without it are not searched.
 HINT = (r"\p{Nd}{3}|@|\p{Nd}\.\p{Nd}|\p{Nd}(?:[ -]?\p{Nd}){12}|[0-9a-f]{32}|[0-9A-F]{32}|"
         + "|".join(sorted(_TITLE_OF)))
@@ -82,14 +83,15 @@ def _titled(match: re.Match) -> tuple[str, str]:
     return _TITLE_OF[match["title"]]
 
 
-def entity_of(match: re.Match) -> tuple[str, str]:
-    """Kind and canonical form: spellings of one entity agree in it."""
+def entities_of(match: re.Match) -> list[tuple[str, str]]:
+    """Kind and canonical form: spellings of one entity agree in it. Each word of a name is an entity, so
+    that a person keeps their surname whether the first name is given or not."""
     kind = match.lastgroup
     if kind == "name":
-        return "name-" + "-".join(_titled(match)), match["name"].casefold()
+        return [("name-" + "-".join(_titled(match)), word) for word in match["name"].casefold().split(" ")]
     if kind in ("phone", "card"):
-        return kind, re.sub(r"\D", "", match[kind])
-    return kind, match[kind].lower()
+        return [(kind, re.sub(r"\D", "", match[kind]))]
+    return [(kind, match[kind].lower())]
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -110,13 +112,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         domain = _number(key, "domain", value.rpartition("@")[2])
         return f"{_letters(number, 12)}@{_letters(domain, 8)}.example"
     if kind == "secret":
-        return "".join(f"{_number(key, kind, value, attempt, i):064x}" for i in range(len(value) // 64 + 1))[:len(value)]
+        return "".join(f"{_number(key, kind, number, i):064x}" for i in range(len(value) // 64 + 1))[:len(value)]
     _, script, gender = kind.split("-")
-    words = []
-    for i, _ in enumerate(value.split(" ")):
-        part = number >> 40 * i
-        words.append("".join(SYLLABLES[script][part >> 4 * j & 15] for j in range(8)) + ENDINGS[script, gender])
-    return " ".join(words)
+    return "".join(SYLLABLES[script][number >> 4 * j & 15] for j in range(8)) + ENDINGS[script, gender]
 
 
 def _cased(text: str, like: str) -> str:
@@ -124,19 +122,33 @@ def _cased(text: str, like: str) -> str:
 
 
 def replaced(text: str, key: bytes, again: dict[tuple[str, str], int]) -> tuple[str, int]:
-    """The text with surrogates, and how many entities were replaced."""
-    def swap(match: re.Match) -> str:
-        kind, value = entity_of(match)
-        new, old = surrogate(key, kind, value, again.get((kind, value), 0)), match[match.lastgroup]
-        if kind in ("phone", "card"):
-            new = _refilled(old, new)
-        elif kind in ("email", "secret"):
-            new = new.upper() if old.isupper() else new
-        elif kind != "ip":
-            new = _cased(new, old)
-        return match[0][:match.start(match.lastgroup) - match.start()] + new
+    """The text with surrogates, and how many entities were replaced. A name that stands after a title once
+    is also replaced where the text has it without."""
+    names: dict[str, str] = {}
 
-    return ENTITY.subn(swap, text)
+    def swap(match: re.Match) -> str:
+        group, old = match.lastgroup, match[match.lastgroup]
+        new = [surrogate(key, kind, value, again.get((kind, value), 0)) for kind, value in entities_of(match)]
+        if group == "name":
+            new = [_cased(n, o) for n, o in zip(new, old.split(" "), strict=True)]
+            for o, n in zip(old.split(" "), new, strict=True):
+                names.setdefault(o, n)
+        elif group in ("phone", "card"):
+            new = [_refilled(old, new[0])]
+        elif group in ("email", "secret") and old.isupper():
+            new = [new[0].upper()]
+        return match[0][:match.start(group) - match.start()] + " ".join(new)
+
+    def swap_name(match: re.Match) -> str:
+        nonlocal count
+        word, end = match[0], ""
+        if word not in names:  # a genitive
+            word, end = re.fullmatch(r"(.*?)(['’]\w)?", word).groups("")
+        count += word in names
+        return names.get(word, word) + end
+
+    out, count = ENTITY.subn(swap, text)
+    return (_CAPITALISED.sub(swap_name, out) if names else out), count
 
 
 def _likely(texts: pa.Array) -> list[bool]:
@@ -152,7 +164,7 @@ def collisions(docs: DataFrame, key: bytes, text_col: str = "text") -> dict[tupl
     """
     @F.arrow_udf("array<struct<kind:string,value:string>>")
     def entities(texts: pa.Array) -> pa.Array:
-        rows = [sorted({entity_of(m) for m in ENTITY.finditer(t.as_py())}) if likely else []
+        rows = [sorted({e for m in ENTITY.finditer(t.as_py()) for e in entities_of(m)}) if likely else []
                 for t, likely in zip(texts, _likely(texts), strict=True)]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
         return pa.array([[{"kind": k, "value": v} for k, v in r if k in ("email", "secret") or k[:4] == "name"] for r in rows], kind)
@@ -181,7 +193,8 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     """``docs`` with the entities in its texts replaced; all else stays.
 
     E-mail addresses, IPv4 addresses, phone and card numbers, hexadecimal secrets of 32 digits or more
-    and names after a title are entities. Null texts stay null. ``count_col`` gets the number of
+    and names are entities. Names are found by a title (Mrs. Anna Smith), and then without it in the same
+    text (Smith, Anna); people who are never named with a title are not found. Null texts stay null. ``count_col`` gets the number of
     replacements, 0 for null; a column of that name is replaced.
     """
     secret = key.encode()

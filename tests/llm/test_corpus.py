@@ -4,11 +4,13 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from gigspark.llm import (decontamination, language, near_duplicates, packing, quality_model, quality_rules, queries,
                           repeated_passages, sharding, surrogates, url_filter)
@@ -22,7 +24,7 @@ def words(n, seed):
 
 
 def ranks():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def without_earlier(docs, size=50):
@@ -137,6 +139,12 @@ def test_banded_edits_match_the_full_table():
         assert got == row.min()
 
 
+def test_short_benchmark_texts_count_between_word_edges(spark):
+    docs = spark.createDataFrame([(1, "Yesterday it rained."), (2, "She said: Yes!"), (3, "yes"), (4, "eyes")], DOCS)
+    items = spark.createDataFrame([(7, "yes")], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.contaminated_documents(docs, items).collect()} == {2, 3}
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # All personal data here is made up for the test.
     text = ("Write to ann.lee@mail.example.com or ANN.LEE@MAIL.EXAMPLE.COM, call +1 (212) 555-0142, host 10.0.0.7, card "
@@ -166,10 +174,35 @@ def test_each_kind_of_personal_data_is_found_alone(spark):
     assert [alone[r.doc_id] for r in got if r.n == 0 or alone[r.doc_id] in r.text] == []
 
 
+def test_names_keep_their_surrogate_without_a_title():
+    # The people are made up.
+    text = "Mrs. Anna Smith called. Smith said so, and Anna's friend Mr Smith-Jones too. Smithers and smith stay."
+    new, n = surrogates.replaced(text, b"k", {})
+    first, last = re.search(r"Mrs\. (\w+) (\w+) called", new).groups()
+    assert n == 4 and f"called. {last} said so, and {first}'s friend Mr " in new and new.endswith("too. Smithers and smith stay.")
+    assert "Smith-Jones" not in new and surrogates.replaced("Mrs. Smith", b"k", {})[0] == f"Mrs. {last}"
+
+
+def test_long_words_take_linear_time():
+    for text in ("a" * 1_000_000, "ab-_9" * 200_000, "a@" * 300_000, "1" * 31 + "." * 500_000, "a@" + "b." * 300_000 + "1"):
+        began = time.perf_counter()
+        surrogates.replaced(text, b"k", {})
+        assert time.perf_counter() - began < 3
+
+
 def test_permutation_is_one_to_one():
     assert sorted(surrogates.permuted(b"k", "ip", i, 1000) for i in range(1000)) == list(range(1000))
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    whole, fast = Tokenizer.from_file(ranks()), packing.WordTokenizer(ranks())
+    rng = random.Random(4)
+    parts = [" ", "  ", "\n", "\t", "a", "It's", "don't", "É", "ß", "123", "4567", "!?", "...", "\u00a0", "\U0001f600", "中文", "<|endoftext|>", "<|end", "x" * 40]
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        assert np.frombuffer(fast(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_keeps_every_token_once(spark, odd_docs):
     tokenizer = packing.WordTokenizer(ranks())
     rows = [(i, words(i * 13 % 900, i)) for i in range(60)]
