@@ -17,8 +17,13 @@ from gigspark.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write each document's identified language to ``lang``; drop documents without any letters."""
-    found = docs.withColumn("lang", language.identify(docs, language.fit(docs))["lang"])
+    """Write each document's identified language to ``lang``; drop documents without any letters.
+
+    If no document has a language to learn from, ``lang`` stays empty."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("lang", language.identify(docs, model)["lang"])
     return found.filter(F.col("lang") != language.UNDETERMINED)
 
 
@@ -42,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them in windows of 1024 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
