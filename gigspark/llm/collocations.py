@@ -27,9 +27,8 @@ WORD, BLANK, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
 KINDS[[0x20, 0x09]] = BLANK
 KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = BREAK
-#: Bytes of text in one row of the relation, and of stored rows that are read at a time.
+#: Bytes of text in one row of the relation, and how many of these large rows are read at a time.
 BLOCK_BYTES = 1 << 20
-ROW_GROUP_BYTES = 8 << 20
 ROWS_AT_A_TIME = 4
 OCCURRENCES = "lang string, vocabulary array<string>, piece array<int>, word array<int>"
 
@@ -144,7 +143,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, t
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
-    (word_occurrences(docs, text_col, lang_col).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    (word_occurrences(docs, text_col, lang_col).write.option("parquet.block.row.count.limit", ROWS_AT_A_TIME)
      .parquet(f"{folder}/occurrences"))
     relation = spark.read.schema(OCCURRENCES).parquet(f"{folder}/occurrences")
     schema = "lang string, phrase string, n long, size int"
