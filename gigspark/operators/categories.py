@@ -24,7 +24,8 @@ def _exact(c: Column) -> Column:
 def category_model(labelled: DataFrame, smoothing: float = 0.1) -> tuple[DataFrame, DataFrame]:
     """(categories, weights) from rows of ``category`` and ``description``. A text's score for a category is
     ``base``, plus ``unseen`` for each of its words, plus ``more`` for each word seen in the category."""
-    seen = labelled.select("category", F.explode(_words(F.col("description"))).alias("word")).groupBy("category", "word").agg(F.count(F.lit(1)).alias("n"))
+    seen = (labelled.select("category", F.explode(_words(F.col("description"))).alias("word"))
+            .groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")))
     size = seen.agg(F.count_distinct("word")).scalar()
     sums = seen.groupBy("category").agg(F.sum("n").alias("words"))
     unseen = F.log(F.lit(smoothing)) - F.log(F.coalesce("words", F.lit(0)) + smoothing * size + smoothing)
@@ -43,7 +44,8 @@ def categorize_grievances(grievances: DataFrame, as_of=None, learn_until_days: i
     later = g.filter(F.col("created_at") > until)
     # Equal texts are judged once.
     texts = later.select("description").distinct().withColumn("words", _words(F.col("description")))
-    scores = (texts.select("description", F.size("words").alias("n_words"), F.explode("words").alias("word")).join(weights, "word")
+    scores = (texts.select("description", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+              .join(weights, "word")
               .select("description", "n_words", F.inline("weights"))
               .groupBy("description", "n_words", "category").agg(F.sum("more").alias("more"))
               .join(categories, "category")
@@ -51,4 +53,5 @@ def categorize_grievances(grievances: DataFrame, as_of=None, learn_until_days: i
     best = scores.groupBy("description").agg(F.min(F.struct((-F.col("score")).alias("s"), "category")).alias("best"))
     usual = categories.agg(F.min(F.struct((-F.col("texts")).alias("t"), "category"))["category"]).scalar()
     return (later.join(best, "description", "left")
-            .select("id", F.col("category").alias("filed_category"), F.coalesce("best.category", usual).alias("suggested_category")))
+            .select("id", F.col("category").alias("filed_category"),
+                    F.coalesce("best.category", usual).alias("suggested_category")))

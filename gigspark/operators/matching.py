@@ -20,10 +20,12 @@ def compared_skills(skills: Column) -> Column:
 def match_workers_to_jobs(jobs: DataFrame, profiles: DataFrame, applications: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` profiles per open job by number of shared skills, then rating, then id, without the
     job's owner and its applicants."""
-    wanted = (jobs.filter(F.col("status") == "open").select(F.col("id").alias("job_id"), "owner_id", compared_skills(F.col("skills")).alias("needs"))
+    wanted = (jobs.filter(F.col("status") == "open")
+              .select(F.col("id").alias("job_id"), "owner_id", compared_skills(F.col("skills")).alias("needs"))
               .filter(F.size("needs") > 0))
     barred = (wanted.select("job_id", F.col("owner_id").alias("worker_id"))
-              .unionByName(applications.join(wanted, "job_id", "left_semi").select("job_id", F.col("applicant_id").alias("worker_id")))
+              .unionByName(applications.join(wanted, "job_id", "left_semi")
+                           .select("job_id", F.col("applicant_id").alias("worker_id")))
               .filter("worker_id is not null").distinct())
     # Whoever is barred can push a candidate down by one place at most.
     reach = wanted.join(barred.groupBy("job_id").agg(F.count(F.lit(1)).alias("barred")), "job_id", "left").select(
@@ -32,7 +34,8 @@ def match_workers_to_jobs(jobs: DataFrame, profiles: DataFrame, applications: Da
     most = needs.agg(F.max("reach")).first()[0] or top
 
     best = Window.partitionBy("offers").orderBy(F.desc("rating"), "worker_id")
-    offers = profiles.select(F.col("id").alias("worker_id"), "rating", compared_skills(F.col("skills")).alias("offers")).filter(F.size("offers") > 0)
+    offers = (profiles.select(F.col("id").alias("worker_id"), "rating", compared_skills(F.col("skills")).alias("offers"))
+              .filter(F.size("offers") > 0))
     members = offers.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most)
     sets = members.groupBy("offers").agg(F.count(F.lit(1)).alias("members"))
 
@@ -45,8 +48,10 @@ def match_workers_to_jobs(jobs: DataFrame, profiles: DataFrame, applications: Da
              .filter(F.col("above") < F.col("reach")).select("needs", "offers", "reach", "shared"))
     order = [F.desc("shared"), F.desc("rating"), "worker_id"]
     fitting = (pairs.join(members, "offers").filter(F.col("place") <= F.col("reach"))
-               .withColumn("place", F.row_number().over(Window.partitionBy("needs").orderBy(*order))).filter(F.col("place") <= most)
-               .drop("reach"))
-    return (reach.join(fitting, "needs").filter(F.col("place") <= F.col("reach")).join(barred, ["job_id", "worker_id"], "left_anti")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("job_id").orderBy("place"))).filter(F.col("rank") <= top)
+               .withColumn("place", F.row_number().over(Window.partitionBy("needs").orderBy(*order)))
+               .filter(F.col("place") <= most).drop("reach"))
+    return (reach.join(fitting, "needs").filter(F.col("place") <= F.col("reach"))
+            .join(barred, ["job_id", "worker_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("job_id").orderBy("place")))
+            .filter(F.col("rank") <= top)
             .select("job_id", "rank", "worker_id", F.array_intersect("needs", "offers").alias("shared_skills"), "rating"))

@@ -22,7 +22,8 @@ def nightly_shift_close(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or output_dir(spark, "nightly_shift_close")
     record_shifts_job(spark, tables_dir, f"{out}/form")
     import_shift_csv_job(spark, f"{out}/form", out)
-    form, csv = (read_written_table(spark, f"{path}/shifts", "shifts").select("worker_id", "net_received", F.lit(source).alias("source"))
+    form, csv = (read_written_table(spark, f"{path}/shifts", "shifts")
+                 .select("worker_id", "net_received", F.lit(source).alias("source"))
                  for source, path in (("form", f"{out}/form"), ("csv", out)))
     report = anomalies.closing_report(form.unionByName(csv), load_table(spark, out, "shifts"))
     report.write.parquet(f"{out}/closing")
