@@ -20,12 +20,12 @@ from gigspark.sources.schemas import SCHEMAS
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files in ``source_dir`` read as a stream with the declared schema
-    (files named ``<name>.parquet`` or ``<name>-*.parquet``)."""
-    reader = (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet"))
+    """A table's Parquet files in ``source_dir`` read as a stream with the declared schema: files named
+    ``<name>.parquet`` or ``<name>-*.parquet``, or the files in a folder of such a name."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _write_partials(stream: DataFrame, aggregate, checkpoint: str, sink: str, available_now: bool = True,

@@ -6,7 +6,9 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from builders import shift, table
 from gigspark.operators import anomalies as an
+from gigspark.plans import streams
 from gigspark.sources.tables import Tables
 from gigspark.streaming import jobs as sj
 
@@ -73,3 +75,9 @@ def test_tag_hours_restart(spark, sf01, scratch):
     want = df.groupBy("tag_name", F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("uses"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_commission_trends_of_a_table_stored_as_a_folder(spark, scratch):
+    table(spark, "shifts", [shift(i) for i in range(4)]).repartition(2).write.parquet(f"{scratch}/shifts.parquet")
+    [row] = streams.stream_commission_trends_job(spark, scratch, f"{scratch}/state").collect()
+    assert (row.platform, row.shift_count, row.rated_count, row.commission_sum) == ("Zipride", 4, 4, 80.0)
