@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from builders import shift, table
+from builders import T0, shift, table
 from gigspark.operators import anomalies as an
 from gigspark.plans import streams
 from gigspark.sources.tables import Tables
@@ -81,3 +81,10 @@ def test_commission_trends_of_a_table_stored_as_a_folder(spark, scratch):
     table(spark, "shifts", [shift(i) for i in range(4)]).repartition(2).write.parquet(f"{scratch}/shifts.parquet")
     [row] = streams.stream_commission_trends_job(spark, scratch, f"{scratch}/state").collect()
     assert (row.platform, row.shift_count, row.rated_count, row.commission_sum) == ("Zipride", 4, 4, 80.0)
+
+
+def test_tag_hours_of_a_table_stored_as_a_folder(spark, scratch):
+    rows = [{"id": f"t{i}", "grievance_id": "g1", "tag_name": "late pay", "created_at": T0} for i in range(3)]
+    table(spark, "grievance_tags", rows).repartition(2).write.parquet(f"{scratch}/grievance_tags.parquet")
+    [row] = streams.stream_trending_tag_volume_job(spark, scratch, f"{scratch}/state").collect()
+    assert (row.tag_name, row.hour, row.uses) == ("late pay", T0, 3)
