@@ -88,3 +88,10 @@ def test_tag_hours_of_a_table_stored_as_a_folder(spark, scratch):
     table(spark, "grievance_tags", rows).repartition(2).write.parquet(f"{scratch}/grievance_tags.parquet")
     [row] = streams.stream_trending_tag_volume_job(spark, scratch, f"{scratch}/state").collect()
     assert (row.tag_name, row.hour, row.uses) == ("late pay", T0, 3)
+
+
+def test_top_complaints_of_a_table_stored_as_a_folder(spark, scratch):
+    rows = [{"id": f"g{i}", "category": "pay", "platform": "Zipride", "created_at": T0} for i in range(3)]
+    table(spark, "grievances", rows).repartition(2).write.parquet(f"{scratch}/grievances.parquet")
+    [row] = streams.stream_top_complaints_job(spark, scratch, f"{scratch}/state").collect()
+    assert (row.category, row.platform, row.day, row.complaint_count) == ("pay", "Zipride", T0.date(), 3)
