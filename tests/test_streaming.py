@@ -95,3 +95,10 @@ def test_top_complaints_of_a_table_stored_as_a_folder(spark, scratch):
     table(spark, "grievances", rows).repartition(2).write.parquet(f"{scratch}/grievances.parquet")
     [row] = streams.stream_top_complaints_job(spark, scratch, f"{scratch}/state").collect()
     assert (row.category, row.platform, row.day, row.complaint_count) == ("pay", "Zipride", T0.date(), 3)
+
+
+def test_unusual_deduction_of_a_table_stored_as_a_folder(spark, scratch):
+    rows = [shift(i, ded="60.00" if i == 9 else "20.00") for i in range(10)]
+    table(spark, "shifts", rows).repartition(2).write.parquet(f"{scratch}/shifts.parquet")
+    [row] = streams.stream_unusual_deduction_job(spark, scratch, f"{scratch}/state").collect()
+    assert (row.shift_id, row.observed_commission_pct, row.average_commission_pct) == ("s0009", 60.0, 24.0)
