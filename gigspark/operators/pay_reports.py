@@ -55,11 +55,13 @@ def complaint_evidence(grievances: DataFrame, shifts: DataFrame, screenshots: Da
     filed = grievances.select(F.col("id").alias("grievance_id"), "worker_id", place, F.to_date("created_at").alias("date"))
 
     def window(asked: DataFrame, keys: list[str], found: DataFrame) -> DataFrame:
-        """Sums over the days before each distinct date, which is one row per day and not per shift."""
-        spread = asked.select(*keys, "date").distinct().withColumn(
-            "day", F.explode(F.sequence(F.date_sub("date", days), F.col("date"))))
+        """Sums over the days up to each distinct date, in one pass over the days of each key."""
         sums = [c for c in found.columns if c not in [*keys, "day"]]
-        return spread.join(found, [*keys, "day"]).groupBy(*keys, "date").agg(*[F.sum(c).alias(c) for c in sums])
+        dates = asked.select(*keys, F.col("date").alias("day")).distinct().withColumn("asked", F.lit(True))
+        days_before = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-days, Window.currentRow)
+        return (found.unionByName(dates, allowMissingColumns=True).dropna(subset=[*keys, "day"])
+                .select(*keys, F.col("day").alias("date"), "asked", *[F.sum(c).over(days_before).alias(c) for c in sums])
+                .filter("asked").drop("asked"))
 
     everyone = daily.groupBy("place", "day").agg(
         F.sum("rates").alias("all_rates"), F.sum("n_rates").alias("n_all_rates"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from builders import shift, table
 from gigspark.functions.common import clamp_days
-from gigspark.operators import market
+from gigspark.operators import market, pay_reports
 
 
 def _users(spark, zones):
@@ -72,3 +72,16 @@ def test_top_complaints_window_counts_time_of_day(spark):
          "is_anonymous": False, "created_at": dt.datetime(2024, 4, 22, 12, 0, 1)}])
     out = market.top_complaints(g).collect()
     assert out[0].complaint_count == 1
+
+
+def test_complaint_evidence_sums_days_without_a_row_per_complaint_and_day(spark, capsys):
+    shifts = table(spark, "shifts", [shift(i, worker=w, date=d) for i, (w, d) in enumerate(
+        [("w1", dt.date(2024, 3, 1)), ("w1", dt.date(2024, 3, 2)), ("w1", dt.date(2024, 4, 1)), ("w1", dt.date(2024, 4, 2)),
+         ("w2", dt.date(2024, 3, 9))])])
+    filed = table(spark, "grievances", [{"id": i, "worker_id": w, "platform": "zipride", "created_at": dt.datetime(2024, 4, 1, 9)}
+                                        for i, w in [("g1", "w1"), ("g2", "w3")]])
+    found = pay_reports.complaint_evidence(filed, shifts, table(spark, "screenshots", []))
+    got = {r.grievance_id: (r.shifts_count, float(r.net_total), r.commission_pct, r.others_commission_pct) for r in found.collect()}
+    assert got == {"g1": (2, 160.0, 20.0, 20.0), "g2": (0, 0.0, None, 20.0)}
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
