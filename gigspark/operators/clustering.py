@@ -11,10 +11,10 @@ share, which spares many dissimilar ones a comparison token by token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigspark.functions.common import stable_id
+from gigspark.functions.common import global_rank, stable_id
 from gigspark.session import checkpoint_root
 from gigspark.functions.similarity import (SIGNATURE, bigram_array, code_points, dice_from_tokens, most_shared, normalized,
                                            numbered_bigrams, with_signature)
@@ -137,18 +137,57 @@ def greedy_clusters(links: DataFrame, min_size: int) -> DataFrame:
     return grouped.unionByName(seeds.select(F.col("seed").alias("id"), "seed"))
 
 
-def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size: int = 3) -> DataFrame:
+def _members_to_place(grievances: DataFrame) -> DataFrame:
+    """Candidates with their tokens and their place in the order of the walk. Those that can found a cluster are
+    marked: of equal texts only the first, since whatever is free for a later one was free for it too."""
+    cand = global_rank(candidates(grievances).distinct(), ["created_at", "id"], "place")
+    founders = cand.groupBy(*BLOCK, "norm").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("founder"))
+    # A text without bigrams has itself as its only token, so it is similar to equal texts alone.
+    short = (cand.filter(F.length("norm") < 2)
+             .select("place", F.array(F.xxhash64("norm", F.lit(0))).alias("tokens"), F.lit(1).cast("long").alias("n_bigrams")))
+    tokens = numbered_bigrams(cand, "place").unionByName(short)
+    return with_signature(cand.select("id", "place", *BLOCK).join(tokens, "place").join(founders, "place", "left"))
+
+
+def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size: int = 3,
+                       founders_at_a_time: int = 32) -> DataFrame:
     """Greedy seed clustering per block in (created_at, id) order.
 
     Each unassigned candidate is a seed and gathers the later unassigned candidates similar to
     it; a group of at least ``min_size`` becomes a cluster, otherwise nobody is assigned.
     ``cluster_id`` is hashed from the seed id, so reruns agree.
+
+    The walk goes on in every block at once by a few possible founders, which are compared with all free
+    candidates after them. So only the links of these few are held, not those of all similar pairs. Where
+    links are rare, more founders are taken at a time.
     """
-    pairs = similar_grievances(grievances, threshold)
-    place = grievances.select("id", F.struct("created_at", "id").alias("place"))
-    a, b = (place.select(F.col("id").alias(f"id_{x}"), F.col("place").alias(x)) for x in "ab")
-    links = pairs.join(a, "id_a").join(b, "id_b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-    members = greedy_clusters(links, min_size).select(F.col("id.id").alias("id"), F.col("seed.id").alias("cluster_seed"))
+    checkpoint_root(grievances.sparkSession)
+    free = _members_to_place(grievances).checkpoint()
+    ids = free.select("place", "id")
+    cols = ["place", "tokens", "n_bigrams", *SIGNATURE]
+    na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
+    similar = ((F.col("place_a") < F.col("place_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
+               & (2 * most_shared("_a", "_b") > F.lit(threshold) * (na + nb)))
+    found = free.select(F.col("place").alias("id"), F.col("place").alias("seed")).limit(0)
+    while True:
+        next_in_block = Window.partitionBy(*BLOCK).orderBy("place")
+        founders = (free.filter("founder").select(*BLOCK, "place").withColumn("turn", F.row_number().over(next_in_block))
+                    .filter(F.col("turn") <= founders_at_a_time).select("place").checkpoint())
+        if founders.isEmpty():
+            break
+        left = free.join(founders, "place", "left_semi").select(*BLOCK, *[F.col(c).alias(f"{c}_a") for c in cols])
+        right = free.select(*BLOCK, *[F.col(c).alias(f"{c}_b") for c in cols])
+        links = (right.join(left, BLOCK).filter(similar)
+                 .filter(dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb) > F.lit(threshold))
+                 .select(F.col("place_a").alias("src"), F.col("place_b").alias("dst")).checkpoint())
+        members = greedy_clusters(links, min_size)
+        found = found.unionByName(members)
+        if links.count() < free.count():
+            founders_at_a_time *= 4
+        gone = members.select(F.col("id").alias("place")).unionByName(founders).distinct()
+        free = free.join(gone, "place", "left_anti").checkpoint()
+    seeds = ids.select(F.col("place").alias("seed"), F.col("id").alias("cluster_seed"))
+    members = found.withColumnRenamed("id", "place").join(ids, "place").join(seeds, "seed").select("id", "cluster_seed")
     sizes = members.groupBy("cluster_seed").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return (members.join(sizes, "cluster_seed").select("id", "cluster_seed", "cluster_size")
             .withColumn("cluster_id", stable_id(F.lit("cluster"), F.col("cluster_seed"))))

@@ -98,6 +98,16 @@ def test_greedy_clustering_matches_sequential_sweep(spark):
     assert got == sweep_model(texts)
 
 
+def test_clustering_holds_the_links_of_few_founders_only(spark, monkeypatch):
+    texts = ["late payment again", "late payment again!", "zz top", "zz", "", "late payment", "zz top", "x", "", "x", " "] * 2
+    held = []
+    walk = clustering.greedy_clusters
+    monkeypatch.setattr(clustering, "greedy_clusters", lambda links, n: held.append(links.count()) or walk(links, n))
+    found = clustering.cluster_grievances(_complaints(spark, texts), founders_at_a_time=1).collect()
+    assert {r.id: (r.cluster_seed, r.cluster_size) for r in found} == sweep_model(texts)
+    assert max(held) < len(texts)
+
+
 def test_second_run_creates_nothing(spark):
     texts = ["late payment again", "late payment again!", "late payment again?", "late payment", "zzz"]
     g = _complaints(spark, texts)
