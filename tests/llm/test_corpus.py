@@ -64,6 +64,16 @@ def test_long_rules_of_one_character_are_compared_to_their_end(spark):
     assert {r.doc_id: bytes(r.kept) for r in got} == without_earlier(docs)
 
 
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    # Each text is similar to the next one only, while all share most of their words.
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(words[:150] + words[150 + 14 * i:200 + 14 * i]), None) for i in range(24)]
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 1)
+    monkeypatch.setattr(near_duplicates, "SKETCHES", 1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0}
+
+
 def test_near_duplicates_form_classes(spark):
     base = [words(150, i) for i in range(4)]
     edited = base[0].split()
