@@ -74,6 +74,25 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
     assert {r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0}
 
 
+def test_classes_of_a_large_group_are_joined_by_few_links():
+    rng, base = random.Random(5), [f"w{i}" for i in range(150)]
+    texts = [" ".join(w if rng.random() > 0.025 else f"edit{rng.random()}" for w in base) for _ in range(60)]
+    runs, at = near_duplicates.labelled_runs(pa.array(texts))
+    own = [runs[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+    def joined(pairs):
+        label = list(range(60))
+        for a, b in pairs:
+            label = [label[a] if x == label[b] else x for x in label]
+        return [label.index(x) for x in label]
+
+    similar = [(a, b) for a in range(60) for b in range(a) if near_duplicates.aligned_share(own[a], own[b]) >= near_duplicates.SIMILARITY]
+    cell = pa.table({"text": texts * 2, "class": [*range(60)] * 2, "apart": [True] * 60 + [False] * 60})
+    links = list(zip(*near_duplicates._linked_classes(cell).to_pydict().values(), strict=True))
+    assert joined(links) == joined(similar) and len(set(joined(similar))) > 1
+    assert len(links) < 60 < len(similar)
+
+
 def test_near_duplicates_form_classes(spark):
     base = [words(150, i) for i in range(4)]
     edited = base[0].split()
