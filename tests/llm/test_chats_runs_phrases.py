@@ -158,3 +158,12 @@ def test_phrases_match_brute_force(spark, monkeypatch, max_words, full):
 def test_no_phrases(spark, odd_docs):
     assert collocations.collocations(odd_docs.withColumn("lang", F.lit(None).cast("string"))).count() == 0
     assert collocations.collocations(odd_docs.withColumn("lang", F.lit("en")).limit(0)).count() == 0
+
+
+def test_blocks_of_text_are_counted_together():
+    """A phrase that two blocks share leaves the task once, whatever its words' numbers are in each."""
+    first = np.array([70, 50, 2**64 - 1], np.uint64), np.array([[0, 1, 0], [1, 2, 1]], np.int32)
+    second = np.array([50, 70], np.uint64), np.array([[1, 0], [0, 0]], np.int32)
+    phrases, counts = collocations._distinct([first, second])
+    got = {tuple(map(int, p)): int(n) for p, n in zip(phrases.T, counts)}
+    assert got == {(70, 50): 3, (50, 2**64 - 1): 1, (50, 50): 1} and len(counts) == 3
