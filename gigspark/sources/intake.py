@@ -18,15 +18,15 @@ def body_ok() -> F.Column:
             .otherwise(json_obj | ((F.col("method") == F.lit("DELETE")) & empty)))
 
 
-def request_log_intake(api_requests: DataFrame) -> DataFrame:
-    """De-duplicated log with ``seq`` (arrival rank from 1), ``body_ok`` and ``lag_seconds``."""
+def request_log_intake(api_requests: DataFrame, with_body: bool = False) -> DataFrame:
+    """De-duplicated log with ``seq`` (arrival rank from 1), ``body_ok`` and ``lag_seconds``, and ``body`` if asked for."""
     dedup = api_requests.dropDuplicates(["request_id"])
     ranked = global_rank(dedup, ["received_at", "request_id"])
     lag = F.when(F.col("sent_at").isNotNull(),
                  F.expr("(unix_micros(received_at) - unix_micros(sent_at)) div 1000000"))
     return ranked.select("request_id", "seq", "actor_id", "method", "route", "path_id",
                          "received_at", body_ok().alias("body_ok"),
-                         lag.cast("bigint").alias("lag_seconds"))
+                         lag.cast("bigint").alias("lag_seconds"), *["body"][:with_body])
 
 
 REQUEST_LOG_INTAKE_SQL = """

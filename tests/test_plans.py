@@ -2,6 +2,7 @@
 
 import pytest
 
+from gigspark.functions.common import global_rank
 from gigspark.plans import anomalies as pa
 from gigspark.plans import certificates as pc
 from gigspark.plans import evidence as pe
@@ -41,3 +42,10 @@ def test_no_python_in_hot_path(spark, sf01, job):
 
 def test_pages_limit_rows_before_shuffle(spark, sf01):
     assert "WindowGroupLimit" in plan(pe.shift_history_pages(spark, sf01))
+
+
+def test_ranks_need_no_broadcast(spark):
+    ranked = global_rank(spark.range(50, 0, -1), ["id"], "place")
+    assert "Broadcast" not in plan(ranked)
+    assert sorted(map(tuple, ranked.collect())) == [(i, i) for i in range(1, 51)]
+    assert global_rank(spark.range(0), ["id"]).count() == 0
