@@ -35,14 +35,16 @@ def bigram_array(chars: Column) -> Column:
 
 def numbered_bigrams(df: DataFrame, id_col: str = "id", text_col: str = "norm") -> DataFrame:
     """(id, tokens, n_bigrams) per row with at least two characters: the bigram multiset as
-    hashed (bigram, occurrence) tokens. Repeats are counted with a hash aggregation."""
-    chars = df.select(id_col, code_points(F.col(text_col)).alias("chars"))
+    hashed (bigram, occurrence) tokens. Repeats are counted with a hash aggregation. Texts are dealt over
+    tasks by their id first, so that only they are moved and not their bigrams. The tokens take far more room than the texts, so joins with them
+    are not to send them to every task."""
+    chars = df.select(id_col, text_col).repartition(id_col).select(id_col, code_points(F.col(text_col)).alias("chars"))
     exploded = chars.select(id_col, F.explode(bigram_array(F.col("chars"))).alias("bg"))
     counts = exploded.groupBy(id_col, "bg").agg(F.count(F.lit(1)).alias("k"))
     tokens = counts.select(id_col, "k", F.transform(F.sequence(F.lit(1), F.col("k").cast("int")),
                                                     lambda j: F.xxhash64(F.col("bg"), j)).alias("t"))
     return tokens.groupBy(id_col).agg(F.flatten(F.collect_list("t")).alias("tokens"),
-                                      F.sum("k").alias("n_bigrams"))
+                                      F.sum("k").alias("n_bigrams")).hint("merge")
 
 
 def dice_from_tokens(tokens_a: Column, tokens_b: Column, n_a: Column, n_b: Column) -> Column:

@@ -142,11 +142,21 @@ def _members_to_place(grievances: DataFrame) -> DataFrame:
     marked: of equal texts only the first, since whatever is free for a later one was free for it too."""
     cand = global_rank(candidates(grievances).distinct(), ["created_at", "id"], "place")
     founders = cand.groupBy(*BLOCK, "norm").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("founder"))
+    marked = cand.join(founders, "place", "left")
+    known = marked.select("id", "place", *BLOCK, "founder")
     # A text without bigrams has itself as its only token, so it is similar to equal texts alone.
-    short = (cand.filter(F.length("norm") < 2)
-             .select("place", F.array(F.xxhash64("norm", F.lit(0))).alias("tokens"), F.lit(1).cast("long").alias("n_bigrams")))
-    tokens = numbered_bigrams(cand, "place").unionByName(short)
-    return with_signature(cand.select("id", "place", *BLOCK).join(tokens, "place").join(founders, "place", "left"))
+    short = (marked.filter(F.length("norm") < 2)
+             .select(*known.columns, F.array(F.xxhash64("norm", F.lit(0))).alias("tokens"), F.lit(1).cast("long").alias("n_bigrams")))
+    return with_signature(known.join(numbered_bigrams(cand, "place"), "place").unionByName(short))
+
+
+#: Rows of numbers, and of texts with their tokens, that are sent to all tasks instead of moving what they are joined to.
+MOST_NUMBERS, MOST_TEXTS = 1_000_000, 10_000
+
+
+def _sent_whole(rows: DataFrame, most: int = MOST_NUMBERS) -> DataFrame:
+    """Checkpointed ``rows``, marked to be sent to all tasks if they are few."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size: int = 3,
@@ -162,8 +172,10 @@ def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size:
     links are rare, more founders are taken at a time.
     """
     checkpoint_root(grievances.sparkSession)
-    free = _members_to_place(grievances).checkpoint()
+    stored = free = _members_to_place(grievances).checkpoint()
+    held = free.count()
     ids = free.select("place", "id")
+    settled = free.select("place").limit(0)
     cols = ["place", "tokens", "n_bigrams", *SIGNATURE]
     na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
     similar = ((F.col("place_a") < F.col("place_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
@@ -175,17 +187,21 @@ def cluster_grievances(grievances: DataFrame, threshold: float = 0.35, min_size:
                     .filter(F.col("turn") <= founders_at_a_time).select("place").checkpoint())
         if founders.isEmpty():
             break
-        left = free.join(founders, "place", "left_semi").select(*BLOCK, *[F.col(c).alias(f"{c}_a") for c in cols])
+        left = free.join(_sent_whole(founders), "place", "left_semi").select(*BLOCK, *[F.col(c).alias(f"{c}_a") for c in cols])
         right = free.select(*BLOCK, *[F.col(c).alias(f"{c}_b") for c in cols])
-        links = (right.join(left, BLOCK).filter(similar)
+        links = (right.join(_sent_whole(left.checkpoint(), MOST_TEXTS), BLOCK).filter(similar)
                  .filter(dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb) > F.lit(threshold))
                  .select(F.col("place_a").alias("src"), F.col("place_b").alias("dst")).checkpoint())
         members = greedy_clusters(links, min_size)
         found = found.unionByName(members)
         if links.count() < free.count():
             founders_at_a_time *= 4
-        gone = members.select(F.col("id").alias("place")).unionByName(founders).distinct()
-        free = free.join(gone, "place", "left_anti").checkpoint()
+        settled = settled.unionByName(members.select(F.col("id").alias("place"))).unionByName(founders).distinct().checkpoint()
+        free = stored.join(_sent_whole(settled), "place", "left_anti")
+        # The texts are written anew only once half of them are settled.
+        if 2 * settled.count() >= held:
+            stored = free = free.checkpoint()
+            held, settled = free.count(), settled.limit(0)
     seeds = ids.select(F.col("place").alias("seed"), F.col("id").alias("cluster_seed"))
     members = found.withColumnRenamed("id", "place").join(ids, "place").join(seeds, "seed").select("id", "cluster_seed")
     sizes = members.groupBy("cluster_seed").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))

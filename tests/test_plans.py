@@ -3,6 +3,7 @@
 import pytest
 
 from gigspark.functions.common import global_rank
+from gigspark.functions.similarity import numbered_bigrams
 from gigspark.plans import anomalies as pa
 from gigspark.plans import certificates as pc
 from gigspark.plans import evidence as pe
@@ -49,3 +50,10 @@ def test_ranks_need_no_broadcast(spark):
     assert "Broadcast" not in plan(ranked)
     assert sorted(map(tuple, ranked.collect())) == [(i, i) for i in range(1, 51)]
     assert global_rank(spark.range(0), ["id"]).count() == 0
+
+
+def test_bigrams_are_counted_where_their_text_is(spark):
+    texts = spark.createDataFrame([("a", "abab"), ("b", "xy")], "id string, norm string")
+    tokens = numbered_bigrams(texts)
+    assert plan(tokens).count("Arguments: hashpartitioning") == 1
+    assert {r.id: (len(set(r.tokens)), r.n_bigrams) for r in tokens.collect()} == {"a": (3, 3), "b": (1, 1)}
