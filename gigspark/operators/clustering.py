@@ -1,32 +1,108 @@
 """Similar-complaint pairs, greedy seed clustering and cluster summaries.
 
 Candidates are Open complaints without a cluster, blocked by (platform, category) exactly as
-stored. Pairs are found by a self-join on the block. Up to a third of a block's pairs are similar, so
-each block is spread over an S×S grid of salted cells (S grows with the block's size, computed in the
-plan): a candidate in bucket b joins the other side's bucket-b row of every cell in its row of the
-grid, each unordered pair meets in exactly one cell, and a block holding a large share of all
-complaints is compared by many tasks instead of one. Signatures of 512 bits bound what two texts can
-share, which spares many dissimilar ones a comparison token by token.
+stored. Up to a third of a block's pairs are similar, so an index on tokens would spare little. Instead
+each block is dealt into buckets, of which any two meet in one cell of a grid: each unordered pair is
+compared in exactly one cell, and a block holding a large share of all complaints is compared by many
+tasks. Only texts move to the cells, where the bigrams that all pairs share are counted at once; pairs
+are handed on in small batches and never collected or shuffled.
+
+Clustering compares a few texts at a time with all others. There, signatures of 512 bits bound what two
+texts can share, which spares many dissimilar ones a comparison token by token.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigspark.functions.common import global_rank, stable_id
+from gigspark.functions.overlaps import bigram_tokens, numbered, shared_counts
 from gigspark.session import checkpoint_root
 from gigspark.functions.similarity import (SIGNATURE, bigram_array, code_points, dice_from_tokens, most_shared, normalized,
                                            numbered_bigrams, with_signature)
 
 BLOCK = ["platform", "category"]
 
+#: Text of a bucket, pairs of a task and tasks of a comparison; texts whose similar ones are handed on in one batch.
+CHARS_PER_BUCKET, PAIRS_PER_TASK, MOST_TASKS, TEXTS_AT_A_TIME = 2_000_000, 1_000_000, 10_000, 64
+
 
 def candidates(grievances: DataFrame) -> DataFrame:
     return (grievances.filter((F.col("status") == F.lit("Open")) & F.col("cluster_id").isNull())
             .select("id", *BLOCK, "created_at", normalized(F.col("description")).alias("norm")))
 
 
+def _dealt(cand: DataFrame, per_bucket: int) -> tuple[DataFrame, int]:
+    """Candidates in the cells of their block's grid, and the number of tasks that compare them."""
+    known = cand.dropna(subset=["id", *BLOCK, "norm"])
+    n, chars = F.count(F.lit(1)), F.sum(F.length("norm"))
+    sizes = known.groupBy(*BLOCK).agg(n.cast("double").alias("n"),
+                                      F.ceil(F.greatest(n / per_bucket, chars / CHARS_PER_BUCKET, F.lit(1))).cast("int").alias("buckets"))
+    cells, pairs = sizes.agg(F.sum(F.col("buckets") * (F.col("buckets") + 1) / 2), F.sum(F.col("n") * F.col("n") / 2)).first()
+    last = F.coalesce("buckets", F.lit(1)) - 1
+    # Only blocks of several buckets are looked up, which are few.
+    dealt = (known.join(F.broadcast(sizes.filter("buckets > 1").drop("n")), BLOCK, "left")
+             .withColumn("bucket", F.pmod(F.xxhash64("id"), last + 1).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+             .withColumn("row", F.least("bucket", "other")).withColumn("col", F.greatest("bucket", "other")))
+    return dealt, int(max(1, min(cells or 1, (pairs or 0) / PAIRS_PER_TASK, MOST_TASKS)))
+
+
+def _similar_pairs(cand: DataFrame, threshold: float, per_bucket: int) -> DataFrame:
+    """All pairs of one block over the threshold; of those with ``marks``, only pairs that agree in one of them."""
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        platform, category, row, col = key
+        cell = pa.Table.from_batches(batches).combine_chunks()
+        ids = cell["id"].combine_chunks()
+        order = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)
+        bucket = cell["bucket"].to_numpy()
+        a, b = np.flatnonzero(bucket == row.as_py()), np.flatnonzero(bucket == col.as_py())
+        agree = None
+        if "marks" in cell.column_names:
+            marks = numbered(pc.list_flatten(cell["marks"]).to_numpy()).astype(np.int32).reshape(len(ids), -1).T
+            agree = np.zeros((len(a), len(b)), bool)
+            for mark in marks:
+                agree |= mark[a][:, None] == mark[b]
+            met_a, met_b = agree.any(axis=1), agree.any(axis=0)
+            a, b, agree = a[met_a], b[met_b], agree[met_a][:, met_b]
+        texts, tokens = bigram_tokens(cell["norm"].combine_chunks())
+        size = np.bincount(texts, minlength=len(ids))
+        sides = []
+        for side in (a, b):
+            place = np.full(len(ids), -1)
+            place[side] = np.arange(len(side))
+            mine = place[texts] >= 0
+            sides += [place[texts[mine]], tokens[mine], len(side)]
+        shared = shared_counts(*sides)
+        for start in range(0, len(a), TEXTS_AT_A_TIME):
+            some = slice(start, start + TEXTS_AT_A_TIME)
+            score = 2.0 * shared[some] / (size[a[some]][:, None] + size[b])
+            similar = score > threshold
+            if agree is not None:
+                similar &= agree[some]
+            if row == col:
+                similar &= order[a[some]][:, None] < order[b]
+            x, y = similar.nonzero()
+            left, right = a[some][x], b[y]
+            swap = order[left] > order[right]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(platform, len(x)), pa.repeat(category, len(x)), ids.take(pa.array(np.where(swap, right, left))),
+                 ids.take(pa.array(np.where(swap, left, right))), pa.array(score[x, y])],
+                ["platform", "category", "id_a", "id_b", "similarity"])
+
+    dealt, tasks = _dealt(cand, per_bucket)
+    cell = [*BLOCK, "row", "col"]
+    columns = [*cell, "id", "norm", "bucket", *(["marks"] if "marks" in cand.columns else [])]
+    return (dealt.select(*columns).repartition(tasks, *cell).groupBy(*cell)
+            .applyInArrow(compare, "platform string, category string, id_a string, id_b string, similarity double"))
+
+
 def _with_tokens(cand: DataFrame) -> DataFrame:
     """Candidates that have bigrams, with their token arrays (no text carried on)."""
     return cand.select("id", *BLOCK).join(numbered_bigrams(cand), "id")
@@ -74,29 +150,17 @@ def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
 
 
 def similar_grievances_approx(grievances: DataFrame, threshold: float = 0.35,
-                              hashes: int = 16) -> DataFrame:
+                              hashes: int = 16, pairs_per_cell: int = 16_000_000) -> DataFrame:
     """Candidate pairs from MinHash signatures over bigram sets (a pair is a candidate when any
     of ``hashes`` min-hashes agree), then verified exactly: no false pairs; misses only pairs
-    whose signatures never collide. Equal short texts are paired by an equality join."""
-    cand = candidates(grievances)
-    bigrams = (cand.select("id", *BLOCK, code_points(F.col("norm")).alias("chars"))
-               .select("id", *BLOCK, bigram_array(F.col("chars")).alias("bg")))
-    sig = bigrams.select("id", *BLOCK, F.posexplode(F.transform(
+    whose signatures never collide. Signatures are compared where the texts are, so no list of candidate
+    pairs is moved or stored."""
+    chars = candidates(grievances).dropna(subset=["norm"]).withColumn("chars", code_points(F.col("norm")))
+    bigrams = chars.withColumn("bg", F.coalesce(bigram_array(F.col("chars")), F.array("norm")))
+    marked = bigrams.withColumn("marks", F.transform(
         F.sequence(F.lit(0), F.lit(hashes - 1)),
-        lambda s: F.array_min(F.transform(F.col("bg"), lambda x: F.xxhash64(s, x))))).alias("h", "mh"))
-    sig = sig.filter(F.col("mh").isNotNull())
-    a = sig.select(*BLOCK, "h", "mh", F.col("id").alias("id_a"))
-    b = sig.select(*BLOCK, "h", "mh", F.col("id").alias("id_b"))
-    pairs = (a.join(b, BLOCK + ["h", "mh"]).filter(F.col("id_a") < F.col("id_b"))
-             .select(*BLOCK, "id_a", "id_b").distinct())
-    feats = numbered_bigrams(cand)
-    fa = feats.select(*[F.col(c).alias(f"{c}_a") for c in feats.columns])
-    fb = feats.select(*[F.col(c).alias(f"{c}_b") for c in feats.columns])
-    j = pairs.join(fa, "id_a").join(fb, "id_b")
-    sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), F.col("n_bigrams_a"), F.col("n_bigrams_b"))
-    verified = (j.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
-                .filter(F.col("similarity") > F.lit(threshold)))
-    return verified.unionByName(_equal_short_pairs(cand))
+        lambda s: F.array_min(F.transform(F.col("bg"), lambda x: F.xxhash64(s, x))))).drop("chars", "bg")
+    return _similar_pairs(marked, threshold, max(int(pairs_per_cell ** 0.5), 1))
 
 
 def greedy_clusters(links: DataFrame, min_size: int) -> DataFrame:

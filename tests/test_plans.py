@@ -1,9 +1,13 @@
 """Plan shape: filters reach the Parquet scan, no Cartesian products, Python only where meant."""
 
+import datetime as dt
+
 import pytest
 
+from builders import table
 from gigspark.functions.common import global_rank
 from gigspark.functions.similarity import numbered_bigrams
+from gigspark.operators import clustering
 from gigspark.plans import anomalies as pa
 from gigspark.plans import certificates as pc
 from gigspark.plans import evidence as pe
@@ -16,6 +20,24 @@ def plan(df):
     return df._jdf.queryExecution().explainString(mode)
 
 
+def most_rows(df):
+    """The result's rows, and the most rows that any step of the executed plan made."""
+    rows, made, steps = df.collect(), [0], [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+        steps += [getattr(step, inner)()] if inner else [step.children().apply(i) for i in range(step.children().size())]
+        if step.metrics().contains("numOutputRows"):
+            made.append(step.metrics().apply("numOutputRows").value())
+    return rows, max(made)
+
+
+def complaints(spark, texts):
+    return table(spark, "grievances", [{"id": f"g{i:03d}", "worker_id": "w", "platform": "P", "category": "C", "description": t, "status": "Open",
+                                        "is_anonymous": False, "created_at": dt.datetime(2024, 1, 1)} for i, t in enumerate(texts)])
+
+
 def test_date_window_pushed_to_scan(spark, sf01):
     p = plan(pm.city_median_report(spark, sf01))
     assert "PushedFilters: [IsNotNull(shift_date), GreaterThan(shift_date,2024-02-29)" in p
@@ -57,3 +79,9 @@ def test_bigrams_are_counted_where_their_text_is(spark):
     tokens = numbered_bigrams(texts)
     assert plan(tokens).count("Arguments: hashpartitioning") == 1
     assert {r.id: (len(set(r.tokens)), r.n_bigrams) for r in tokens.collect()} == {"a": (3, 3), "b": (1, 1)}
+
+
+def test_approximate_search_lists_each_pair_once(spark):
+    # Pairs agree in many hashes, and are not listed once for each.
+    rows, made = most_rows(clustering.similar_grievances_approx(complaints(spark, [f"late payment again in week {i}" for i in range(100)])))
+    assert made <= len(rows) == 100 * 99 // 2
