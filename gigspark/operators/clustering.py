@@ -103,50 +103,11 @@ def _similar_pairs(cand: DataFrame, threshold: float, per_bucket: int) -> DataFr
             .applyInArrow(compare, "platform string, category string, id_a string, id_b string, similarity double"))
 
 
-def _with_tokens(cand: DataFrame) -> DataFrame:
-    """Candidates that have bigrams, with their token arrays (no text carried on)."""
-    return cand.select("id", *BLOCK).join(numbered_bigrams(cand), "id")
-
-
-def _equal_short_pairs(cand: DataFrame) -> DataFrame:
-    """Texts under two characters have no bigrams; they are similar only to an equal text."""
-    short = cand.filter(F.length("norm") < 2).select("id", *BLOCK, "norm")
-    a = short.select(*BLOCK, "norm", F.col("id").alias("id_a"))
-    b = short.select(*BLOCK, "norm", F.col("id").alias("id_b"))
-    return (a.join(b, BLOCK + ["norm"]).filter(F.col("id_a") < F.col("id_b"))
-            .select(*BLOCK, "id_a", "id_b", F.lit(1.0).alias("similarity")))
-
-
 def similar_grievances(grievances: DataFrame, threshold: float = 0.35,
-                       pairs_per_cell: int = 40_000) -> DataFrame:
+                       pairs_per_cell: int = 16_000_000) -> DataFrame:
     """All unordered candidate pairs of one block whose Dice similarity exceeds ``threshold``,
-    with ``id_a < id_b``. Lengths and signatures bound the tokens that two texts share; only pairs that
-    can exceed the threshold have their tokens intersected, and no similar pair is missed. Equal texts
-    with bigrams score 1 through their identical token multisets."""
-    cand = candidates(grievances)
-    # Both sides of the join and the block sizes read the tokens, so they are made once.
-    checkpoint_root(grievances.sparkSession)
-    tok = with_signature(_with_tokens(cand)).checkpoint()
-    per_cell = max(int(pairs_per_cell ** 0.5), 1)
-    sizes = tok.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("block_n"))
-    salted = (tok.join(F.broadcast(sizes), BLOCK)
-              .withColumn("S", F.greatest(F.lit(1), F.ceil(F.col("block_n") / per_cell)).cast("int"))
-              .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("S")).cast("int")))
-    cols = ["id", "tokens", "n_bigrams", *SIGNATURE]
-    left = salted.select(*BLOCK, F.col("bucket").alias("row"),
-                         F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("col"),
-                         *[F.col(c).alias(f"{c}_a") for c in cols])
-    right = salted.select(*BLOCK, F.explode(F.sequence(F.lit(0), F.col("S") - 1)).alias("row"),
-                          F.col("bucket").alias("col"), *[F.col(c).alias(f"{c}_b") for c in cols])
-    na, nb = F.col("n_bigrams_a"), F.col("n_bigrams_b")
-    cond = ((F.col("id_a") < F.col("id_b")) & (2 * F.least(na, nb) > F.lit(threshold) * (na + nb))
-            & (2 * most_shared("_a", "_b") > F.lit(threshold) * (na + nb)))
-    cell = [*BLOCK, "row", "col"]
-    pairs = left.repartition(*cell).join(right, cell).filter(cond)
-    sim = dice_from_tokens(F.col("tokens_a"), F.col("tokens_b"), na, nb)
-    scored = (pairs.select(*BLOCK, "id_a", "id_b", sim.alias("similarity"))
-              .filter(F.col("similarity") > F.lit(threshold)))
-    return scored.unionByName(_equal_short_pairs(cand))
+    with ``id_a < id_b``. Texts under two characters are similar only to equal ones."""
+    return _similar_pairs(candidates(grievances), threshold, max(int(pairs_per_cell ** 0.5), 1))
 
 
 def similar_grievances_approx(grievances: DataFrame, threshold: float = 0.35,

@@ -85,3 +85,11 @@ def test_approximate_search_lists_each_pair_once(spark):
     # Pairs agree in many hashes, and are not listed once for each.
     rows, made = most_rows(clustering.similar_grievances_approx(complaints(spark, [f"late payment again in week {i}" for i in range(100)])))
     assert made <= len(rows) == 100 * 99 // 2
+
+
+def test_similar_texts_are_counted_together(spark):
+    # Their tokens are not intersected pair by pair.
+    similar = clustering.similar_grievances(complaints(spark, [f"late payment again in week {i}" for i in range(100)]))
+    assert "array_intersect" not in plan(similar)
+    rows, made = most_rows(similar)
+    assert made <= len(rows) == 100 * 99 // 2
