@@ -7,7 +7,7 @@ import pytest
 from builders import table
 from gigspark.functions.common import global_rank
 from gigspark.functions.similarity import numbered_bigrams
-from gigspark.operators import clustering
+from gigspark.operators import clustering, matching
 from gigspark.plans import anomalies as pa
 from gigspark.plans import certificates as pc
 from gigspark.plans import evidence as pe
@@ -93,3 +93,11 @@ def test_similar_texts_are_counted_together(spark):
     assert "array_intersect" not in plan(similar)
     rows, made = most_rows(similar)
     assert made <= len(rows) == 100 * 99 // 2
+
+
+def test_matching_does_not_list_all_pairs_of_skill_sets(spark):
+    jobs = [{"id": f"j{i}", "owner_id": "o", "skills": ["driving", f"need {i}"], "status": "open"} for i in range(60)]
+    profiles = [{"id": f"w{i:03d}", "skills": ["driving", f"offer {i}"], "rating": i / 100} for i in range(300)]
+    rows, made = most_rows(matching.match_workers_to_jobs(table(spark, "jobs", jobs), table(spark, "user_profiles", profiles), table(spark, "applications", [])))
+    assert len(rows) == 600 and {r.worker_id for r in rows if r["rank"] == 1} == {"w299"}
+    assert made < 60 * 300 / 10
